@@ -235,3 +235,11 @@ FROM (SELECT vault_id, {COINS_SQL} FROM (
         FROM vault_entries) d WHERE rn = 1) t
 GROUP BY vault_id
 """
+
+# The first delivery of every entry id, by arrival time, then vault id, content and booking time.
+FIRST_DELIVERIES_SQL = """
+SELECT entry_id, vault_id, content, booked_at, loaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY entry_id
+      ORDER BY loaded_at NULLS FIRST, vault_id NULLS FIRST, content NULLS FIRST, booked_at NULLS FIRST) AS rn
+  FROM vault_entries) d WHERE rn = 1
+"""

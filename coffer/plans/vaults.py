@@ -105,6 +105,11 @@ TOP_LOCATION_GOLD_SQL = leaders_sql("location", "gold")
 TOP_LOCATION_SILVER_SQL = leaders_sql("location", "silver")
 TOP_LOCATION_EURO_SQL = leaders_sql("location", "euro")
 
+# Location leaders of all three coins in one table: coin, location, total.
+LOCATION_LEADERS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS coin, location, {c} AS total FROM ({leaders_sql('location', c)}) t" for c in COINS
+)
+
 
 def top_name_row_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The by-name rule that matches single vault rows against the largest per-name sum."""

@@ -55,7 +55,9 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", order_by: list[str] | No
 
     With ``order_by`` the rows are range-partitioned and sorted in parallel; with
     ``single_part`` the sorted partitions are then concatenated, in order, into one part.
-    Nulls are written as unquoted empty fields and empty strings as ``""``.
+    Nulls are written as unquoted empty fields and empty strings as ``""``. The CSV
+    writer skips a row whose every field is null, so such rows do not survive a CSV
+    round trip; tables with a non-null column are unaffected.
     """
     out = df
     if order_by:

@@ -8,15 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(df: DataFrame, key: str = "vault_id", rsd: float = 0.005, name: str = "vaults") -> DataFrame:
-    """One row: a HyperLogLog++ estimate of distinct ``key`` values, plus one if a null is present.
+def approx_distinct(df: DataFrame, key: str = "vault_id", rsd: float = 0.02, buckets: int = 64, name: str = "vaults") -> DataFrame:
+    """One row: an estimate of distinct ``key`` values, plus one if a null is present.
 
-    The sketch is merged from per-partition sketches, so the estimate does not depend
-    on row order or on repeated rows; ``rsd`` is its relative standard deviation.
+    Keys are split by a Murmur3 hash (independent of the sketch's own xxHash64) into
+    ``buckets`` disjoint sets; each set gets its own
+    HyperLogLog++ sketch of relative standard deviation ``rsd``, and the estimates are
+    summed. Independent sketches average out, so the sum's relative error is about
+    ``rsd / sqrt(buckets)`` (0.25% by default), while each task holds only ``buckets``
+    small sketches and the sketches are merged per bucket in parallel rather than in
+    one task. Sketches do not depend on row order or repeated rows.
     """
-    return df.agg(
-        (F.approx_count_distinct(key, rsd) + F.max(F.col(key).isNull().cast("int"))).cast("double").alias(name)
-    ).select(F.coalesce(F.col(name), F.lit(0.0)).alias(name))
+    bucket = F.pmod(F.hash(F.col(key)), F.lit(buckets)).alias("_bucket")
+    per_bucket = (
+        df.where(F.col(key).isNotNull())
+        .select(bucket, F.col(key))
+        .groupBy("_bucket")
+        .agg(F.approx_count_distinct(key, rsd).alias("_n"))
+    )
+    nulls = df.agg(F.max(F.col(key).isNull().cast("long")).alias("_null")).scalar()
+    return per_bucket.agg(
+        (F.coalesce(F.sum("_n"), F.lit(0)) + F.coalesce(nulls, F.lit(0))).cast("double").alias(name)
+    )
 
 
 def approx_quantiles(df: DataFrame, value: str, qs: Sequence[float] = (0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:

@@ -12,7 +12,7 @@ from coffer.sources import tables
 
 def approx_distinct_vaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct vault ids (null counting as one), within about 2%."""
-    return approx.approx_distinct(tables.entries(spark, tables_dir), "vault_id", rsd=0.005)
+    return approx.approx_distinct(tables.entries(spark, tables_dir), "vault_id")
 
 
 def approx_wealth_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """The whole ledger job: Avro copies, the balances export and the eleven answers in one row.
 
-The answers are one row of uncorrelated scalar subqueries over shared intermediates
-(balances, the join to the master, name and location totals). Catalyst plans each
-subquery once and reuses identical exchanges, so the ledger is scanned and shuffled
-for balances once per distinct intermediate rather than once per answer.
+The ledger is scanned once for balances, which are written as a Parquet table in
+the session's shared folder; the export and every answer read that checkpoint.
+Balances joined to the master are checkpointed once too, the six leader labels are
+computed as one small table and pivoted into columns, and the one-row answer reads
+those small results. No step scans the ledger twice, and no step depends on a cache
+that a lost executor would take with it.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from coffer.functions.text import COINS
 from coffer.functions.valuation import value_in_euro, value_in_gold, value_in_silver
-from coffer.operators import aggregate, balances, enrich
+from coffer.operators import balances, enrich, ranking
 from coffer.operators.aggregate import label_list
 from coffer.plans.sql import BALANCES_SQL, JOINED_SQL, totals_sql
 from coffer.session import fresh_dir
@@ -26,34 +28,68 @@ REPORT_COLUMNS = (
 )
 
 
-def answers(ledger: DataFrame, master: DataFrame) -> DataFrame:
-    """The eleven answers for a ledger (vault_id, content) and a master (vault_id, name, location).
+def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
+    """``df`` computed once, written as a Parquet table in the shared folder and read back.
 
-    Wealth covers every balance, unmatched and null vaults included. Location leaders
-    are the locations with the largest summed coin; name leaders follow the job's
-    row-match rule (joined rows whose own coin equals the largest per-name sum).
-    Labels are sorted, null written as ``null`` and joined by commas.
+    Unlike ``Dataset.checkpoint``, which computes its input once to count it and again
+    to save it, the write computes it once; readers then prune its columns.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def ledger_balances(ledger: DataFrame) -> DataFrame:
+    """Checkpointed per-vault balances with the number of notes, from one scan of the ledger."""
+    return checkpointed(balances.vault_balances(ledger.select("vault_id", "content"), with_entries=True), "balances")
+
+
+def leader_labels(joined: DataFrame) -> DataFrame:
+    """Six rows (column, labels): the name leaders by the job's row-match rule and the location leaders.
+
+    Labels are sorted by code point, null written as ``null``, joined by commas; no
+    leader gives the empty string.
     """
-    spark = ledger.sparkSession
-    bal = balances.vault_balances(ledger.select("vault_id", "content"))
-    joined = enrich.join_master(bal, master.select("vault_id", "name", "location"), fields=("name", "location"))
     by_name = enrich.totals_by(joined, "name")
     by_loc = enrich.totals_by(joined, "location")
-    sums = bal.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in COINS])
-    cols = [
-        aggregate.record_count(ledger).scalar().alias("records"),
-        aggregate.distinct_key_count(ledger).scalar().alias("vaults"),
-        sums.select(value_in_gold()).scalar().alias("wealth_gold"),
-        sums.select(value_in_silver()).scalar().alias("wealth_silver"),
-        sums.select(value_in_euro()).scalar().alias("wealth_euro"),
-    ]
-    for c in COINS:
-        m = by_name.select(F.max(c)).scalar()
-        cols.append(joined.where(F.col(c) == m).agg(label_list("name")).scalar().alias(f"top_name_{c}"))
-    for c in COINS:
-        m = by_loc.select(F.max(c)).scalar()
-        cols.append(by_loc.where(F.col(c) == m).agg(label_list("location")).scalar().alias(f"top_location_{c}"))
-    return spark.range(1).select(*cols)
+    names = ranking.row_match_leaders(joined, by_name).select(F.concat(F.lit("top_name_"), "coin").alias("column"), F.col("name").alias("label"))
+    loc_long = ranking.unpivot_coins(by_loc, ["location"])
+    loc_max = loc_long.groupBy("coin").agg(F.max("total").alias("_m"))
+    locs = (
+        loc_long.join(F.broadcast(loc_max), "coin")
+        .where(F.col("total") == F.col("_m"))
+        .select(F.concat(F.lit("top_location_"), "coin").alias("column"), F.col("location").alias("label"))
+    )
+    found = names.unionByName(locs).groupBy("column").agg(label_list("label").alias("labels"))
+    cells = F.array(*[F.lit(f"top_{g}_{c}") for g in ("name", "location") for c in COINS])
+    skeleton = joined.sparkSession.range(1).select(F.explode(cells).alias("column"))
+    return skeleton.join(F.broadcast(found), "column", "left").select("column", F.coalesce("labels", F.lit("")).alias("labels"))
+
+
+def answers_from_balances(bal: DataFrame, master: DataFrame) -> DataFrame:
+    """The eleven answers from balances with entries (vault_id, gold, silver, euro, entries) and a master.
+
+    Wealth covers every balance, unmatched and null vaults included; leaders use the
+    inner join with every master record of the same vault.
+    """
+    joined = checkpointed(enrich.join_master(bal.select("vault_id", *COINS), master.select("vault_id", "name", "location"), fields=("name", "location")), "joined")
+    columns = [f"top_{g}_{c}" for g in ("name", "location") for c in COINS]
+    labels = leader_labels(joined).groupBy().pivot("column", columns).agg(F.first("labels"))
+    overall = bal.agg(
+        F.coalesce(F.sum("entries"), F.lit(0)).alias("records"),
+        F.count(F.lit(1)).alias("vaults"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in COINS],
+    ).select(
+        "records", "vaults",
+        value_in_gold().alias("wealth_gold"), value_in_silver().alias("wealth_silver"), value_in_euro().alias("wealth_euro"),
+    )
+    return labels.select(*[overall.select(c).scalar().alias(c) for c in REPORT_COLUMNS[:5]], *columns)
+
+
+def answers(ledger: DataFrame, master: DataFrame) -> DataFrame:
+    """The eleven answers for a ledger (vault_id, content) and a master (vault_id, name, location)."""
+    return answers_from_balances(ledger_balances(ledger), master)
 
 
 def run_job(ledger: DataFrame, master: DataFrame, out_dir: str) -> DataFrame:
@@ -64,9 +100,9 @@ def run_job(ledger: DataFrame, master: DataFrame, out_dir: str) -> DataFrame:
     """
     files.write_avro(ledger, f"{out_dir}/ledger.avro")
     files.write_avro(master, f"{out_dir}/master.avro")
-    bal = balances.vault_balances(ledger.select("vault_id", "content"))
-    files.write_csv(bal, f"{out_dir}/balances.csv", order_by=[F.col("vault_id").asc_nulls_first()])
-    return answers(ledger, master)
+    bal = ledger_balances(ledger)
+    files.write_csv(bal.select("vault_id", *COINS), f"{out_dir}/balances.csv", order_by=[F.col("vault_id").asc_nulls_first()])
+    return answers_from_balances(bal, master)
 
 
 def full_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def deduper(path: str, lookback: str | None = None) -> Callable[[DataFrame, int]
         spark = batch.sparkSession
         firsts = first_per_entry(batch, ARRIVAL_ORDER)
         try:
-            kept = spark.read.parquet(path).where(F.col("batch_id") < F.lit(batch_id))
+            kept = spark.read.schema(KEPT_SCHEMA).parquet(path).where(F.col("batch_id") < F.lit(batch_id))
             if lookback is not None:
                 earliest = batch.agg(F.min("loaded_at")).scalar()
                 kept = kept.where(F.col("loaded_at") >= earliest - F.expr(f"INTERVAL {lookback}"))
@@ -58,5 +58,9 @@ def start_dedup(entries: DataFrame, path: str, checkpoint: str, lookback: str |
     )
 
 
+KEPT_SCHEMA = "entry_id BIGINT, vault_id BIGINT, content STRING, booked_at TIMESTAMP, loaded_at TIMESTAMP, batch_id BIGINT"
+
+
 def kept_rows(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("entry_id", "vault_id", "content", "booked_at", "loaded_at")
+    """The deduplicated ledger: one row per entry id, its first arrival."""
+    return spark.read.schema(KEPT_SCHEMA).parquet(path).select("entry_id", "vault_id", "content", "booked_at", "loaded_at")

@@ -51,30 +51,28 @@ def shared_names(master: DataFrame, key: str = "vault_id") -> DataFrame:
 def ledger_profile(entries: DataFrame, master: DataFrame, key: str = "vault_id") -> DataFrame:
     """One row of quality figures: rows, distinct rows and entries, nulls, blank notes, late rows, unknown vaults.
 
-    Each distinct count is its own aggregate joined in as a scalar subquery, so none of
-    them multiplies the input rows the way several ``count(DISTINCT)`` in one aggregate
-    would.
+    Identical rows are grouped first (a partial aggregate collapses exact repeats
+    before the shuffle); every figure but one is then an aggregate over the groups,
+    weighted by their sizes, with the distinct entry ids counted in the same
+    aggregate. Unknown-vault rows come from a second scan that reads only the vault
+    id, counted per vault and anti-joined with the master's ids.
     """
+    cols = ["entry_id", key, "content", "booked_at", "loaded_at"]
+    grouped = entries.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     late = (F.unix_micros("loaded_at") - F.unix_micros("booked_at")) > F.lit(_MICROS_PER_HOUR)
     blank = F.col("content").isNotNull() & (F.trim(F.col("content")) == F.lit(""))
-    distinct_rows = entries.distinct().agg(F.count(F.lit(1))).scalar()
-    distinct_entries = entries.select("entry_id").distinct().agg(F.count(F.lit(1))).scalar()
-    known = master.select(key).distinct()
-    unknown = entries.where(F.col(key).isNotNull()).select(key).join(known, key, "left_anti").agg(F.count(F.lit(1))).scalar()
-    base = entries.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col(key).isNull()).alias("null_vault"),
-        F.count_if(F.col("content").isNull()).alias("null_content"),
-        F.count_if(blank).alias("blank_content"),
-        F.count_if(late).alias("late_rows"),
-    )
-    return base.select(
-        "rows",
-        distinct_rows.alias("distinct_rows"),
-        distinct_entries.alias("distinct_entries"),
-        "null_vault",
-        "null_content",
-        "blank_content",
-        "late_rows",
-        unknown.alias("unknown_vault_rows"),
-    )
+
+    def weighted(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("bigint")
+
+    per_vault = entries.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    unknown = per_vault.join(master.select(key), key, "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint")).scalar()
+    return grouped.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_distinct("entry_id").alias("distinct_entries"),
+        weighted(F.col(key).isNull()).alias("null_vault"),
+        weighted(F.col("content").isNull()).alias("null_content"),
+        weighted(blank).alias("blank_content"),
+        weighted(late).alias("late_rows"),
+    ).select("rows", "distinct_rows", "distinct_entries", "null_vault", "null_content", "blank_content", "late_rows", unknown.alias("unknown_vault_rows"))

@@ -9,6 +9,7 @@ from coffer.functions.text import COINS
 from coffer.functions import valuation
 from coffer.operators import aggregate, balances
 from coffer.operators.ranking import equals_max
+from coffer.operators.stage import stage
 from coffer.plans.sql import BALANCES_SQL, COINS_SQL, coin_sql
 from coffer.sources import tables
 
@@ -96,7 +97,7 @@ BALANCES_PREVIEW_SQL = f"SELECT * FROM ({BALANCES_SQL}) b ORDER BY vault_id NULL
 
 def filter_equals_scalar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balances whose gold equals the largest gold of any vault, all ties kept."""
-    return equals_max(vault_balances(spark, tables_dir), "gold")
+    return equals_max(stage(vault_balances(spark, tables_dir), "balances"), "gold")
 
 
 FILTER_EQUALS_SCALAR_SQL = f"""

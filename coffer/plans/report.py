@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from coffer.functions.text import COINS
 from coffer.functions.valuation import value_in_euro, value_in_gold, value_in_silver
 from coffer.operators import balances, enrich, ranking
+from coffer.operators.stage import stage
 from coffer.operators.aggregate import label_list
 from coffer.plans.sql import BALANCES_SQL, JOINED_SQL, totals_sql
 from coffer.session import fresh_dir
@@ -28,21 +29,9 @@ REPORT_COLUMNS = (
 )
 
 
-def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
-    """``df`` computed once, written as a Parquet table in the shared folder and read back.
-
-    Unlike ``Dataset.checkpoint``, which computes its input once to count it and again
-    to save it, the write computes it once; readers then prune its columns.
-    """
-    spark = df.sparkSession
-    path = fresh_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def ledger_balances(ledger: DataFrame) -> DataFrame:
     """Checkpointed per-vault balances with the number of notes, from one scan of the ledger."""
-    return checkpointed(balances.vault_balances(ledger.select("vault_id", "content"), with_entries=True), "balances")
+    return stage(balances.vault_balances(ledger.select("vault_id", "content"), with_entries=True), "balances")
 
 
 def leader_labels(joined: DataFrame) -> DataFrame:
@@ -73,7 +62,7 @@ def answers_from_balances(bal: DataFrame, master: DataFrame) -> DataFrame:
     Wealth covers every balance, unmatched and null vaults included; leaders use the
     inner join with every master record of the same vault.
     """
-    joined = checkpointed(enrich.join_master(bal.select("vault_id", *COINS), master.select("vault_id", "name", "location"), fields=("name", "location")), "joined")
+    joined = stage(enrich.join_master(bal.select("vault_id", *COINS), master.select("vault_id", "name", "location"), fields=("name", "location")), "joined")
     columns = [f"top_{g}_{c}" for g in ("name", "location") for c in COINS]
     labels = leader_labels(joined).groupBy().pivot("column", columns).agg(F.first("labels"))
     overall = bal.agg(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coffer.functions.text import COINS
 from coffer.functions.valuation import value_in_euro, value_in_gold, value_in_silver, value_key_euro
 from coffer.operators import aggregate, balances, enrich, quality, ranking
+from coffer.operators.stage import stage
 from coffer.plans.sql import BALANCES_SQL, COINS_SQL, JOINED_SQL, leaders_sql, totals_sql
 from coffer.sources import tables
 
@@ -17,8 +18,13 @@ def _joined(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.join_master(b, tables.master(spark, tables_dir))
 
 
+def _staged_joined(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balances joined to the master, written once for plans that read them several times."""
+    return stage(_joined(spark, tables_dir), "joined")
+
+
 def _long_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    j = _joined(spark, tables_dir)
+    j = _staged_joined(spark, tables_dir)
     return ranking.group_totals_long(enrich.totals_by(j, "name"), enrich.totals_by(j, "location"))
 
 
@@ -65,7 +71,7 @@ MAX_GROUP_TOTAL_SQL = "\nUNION ALL\n".join(
 
 
 def _leaders(spark: SparkSession, tables_dir: str, group: str, coin: str) -> DataFrame:
-    return ranking.leaders(enrich.totals_by(_joined(spark, tables_dir), group), group, coin)
+    return ranking.leaders(stage(enrich.totals_by(_joined(spark, tables_dir), group), "totals"), group, coin)
 
 
 def top_name_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +119,7 @@ LOCATION_LEADERS_SQL = "\nUNION ALL\n".join(
 
 def top_name_row_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The by-name rule that matches single vault rows against the largest per-name sum."""
-    j = _joined(spark, tables_dir)
+    j = _staged_joined(spark, tables_dir)
     return ranking.row_match_leaders(j, enrich.totals_by(j, "name"))
 
 
@@ -143,8 +149,8 @@ LEADERS_REPORT_SQL = (
 
 def location_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every location ranked by each coin's total; equal totals share a rank."""
-    j = _joined(spark, tables_dir)
-    long = ranking.unpivot_coins(enrich.totals_by(j, "location"), ["location"])
+    totals = stage(enrich.totals_by(_joined(spark, tables_dir), "location"), "totals")
+    long = ranking.unpivot_coins(totals, ["location"])
     return ranking.rank_groups(long, "location")
 
 
@@ -176,7 +182,7 @@ FROM ({totals_sql('location')}) t
 def wealth_topk_vaults(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` richest vaults by value in euro, ties at the boundary kept."""
     b = balances.vault_balances(tables.entries(spark, tables_dir)).where(F.col("vault_id").isNotNull())
-    keyed = b.select("vault_id", value_key_euro().alias("_key"), value_in_euro().alias("value_euro"))
+    keyed = stage(b.select("vault_id", value_key_euro().alias("_key"), value_in_euro().alias("value_euro")), "valued")
     return ranking.top_k_with_ties(keyed, "_key", k).select("vault_id", "value_euro", "rank")
 
 

@@ -58,6 +58,13 @@ def daily_flow(entries: DataFrame, key: str = "vault_id", text: str = "content",
     return counted.groupBy(key, "day").agg(F.count(F.lit(1)).alias("entries"), *_sums(COINS))
 
 
+def monthly_flow(entries: DataFrame, key: str = "vault_id", text: str = "content", event_time: str = "booked_at") -> DataFrame:
+    """Per key and UTC booking month (its first day): entries, gold, silver and euro."""
+    month = F.trunc(utc_day(event_time), "month").alias("month")
+    counted = entries.select(key, month, *coin_columns(text))
+    return counted.groupBy(key, "month").agg(F.count(F.lit(1)).alias("entries"), *_sums(COINS))
+
+
 def token_balances(entries: DataFrame, tokens: Sequence[str], key: str = "vault_id", text: str = "content") -> DataFrame:
     """Per key and token: occurrences of the token summed over all notes, 0 if none.
 

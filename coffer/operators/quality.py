@@ -48,6 +48,25 @@ def shared_names(master: DataFrame, key: str = "vault_id") -> DataFrame:
     )
 
 
+def resent_conflicts(entries: DataFrame, entry: str = "entry_id") -> DataFrame:
+    """Entry ids delivered more than once whose copies disagree in vault, content or booking time.
+
+    Per entry id: deliveries (rows), versions (distinct vault_id, content, booked_at,
+    a null equal to a null), and the first and last arrival. Only ids with two or
+    more versions are kept; plain repeats and faithful re-sends are not conflicts.
+    """
+    return (
+        entries.groupBy(entry)
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.count_distinct(F.struct("vault_id", "content", "booked_at")).alias("versions"),
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
+        .where(F.col("versions") >= 2)
+    )
+
+
 def ledger_profile(entries: DataFrame, master: DataFrame, key: str = "vault_id") -> DataFrame:
     """One row of quality figures: rows, distinct rows and entries, nulls, blank notes, late rows, unknown vaults.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coffer.functions.text import COINS
 from coffer.functions.valuation import value_in_euro, value_in_gold, value_in_silver, value_key_euro
 from coffer.operators import aggregate, balances, enrich, quality, ranking
+from coffer.operators.merge import latest_record
 from coffer.operators.stage import stage
 from coffer.plans.sql import BALANCES_SQL, COINS_SQL, JOINED_SQL, leaders_sql, totals_sql
 from coffer.sources import tables
@@ -276,3 +277,52 @@ SELECT count(*) AS rows,
        count(*) FILTER (WHERE vault_id IS NOT NULL AND vault_id NOT IN (SELECT vault_id FROM vault_master)) AS unknown_vault_rows
 FROM vault_entries
 """
+
+
+def resent_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entry ids whose deliveries disagree in vault, content or booking time."""
+    return quality.resent_conflicts(tables.entries(spark, tables_dir))
+
+
+RESENT_CONFLICTS_SQL = """
+SELECT entry_id, count(*) AS deliveries,
+       count(DISTINCT (coalesce(CAST(vault_id AS VARCHAR), '<n>') || '|' || CAST(vault_id IS NULL AS VARCHAR) || '|'
+             || coalesce(content, '<n>') || '|' || CAST(content IS NULL AS VARCHAR) || '|'
+             || CAST(epoch_us(booked_at) AS VARCHAR))) AS versions,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM vault_entries GROUP BY entry_id
+HAVING count(DISTINCT (coalesce(CAST(vault_id AS VARCHAR), '<n>') || '|' || CAST(vault_id IS NULL AS VARCHAR) || '|'
+             || coalesce(content, '<n>') || '|' || CAST(content IS NULL AS VARCHAR) || '|'
+             || CAST(epoch_us(booked_at) AS VARCHAR))) >= 2
+"""
+
+
+def location_monthly_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coins deposited per location and booking month, each vault placed by its current master record.
+
+    Vault-month sums are taken first, so the join sees one row per vault and month;
+    the current record (latest issue, ties to the smallest name then location) gives
+    each vault exactly one location, so nothing is counted twice.
+    """
+    flow = balances.monthly_flow(tables.entries(spark, tables_dir))
+    current = latest_record(tables.master(spark, tables_dir), "vault_id", "updated_at", ("name", "location"))
+    joined = flow.join(current.select("vault_id", "location"), "vault_id", "inner")
+    return joined.groupBy("location", "month").agg(
+        F.sum("entries").alias("entries"), *[F.sum(c).alias(c) for c in COINS]
+    )
+
+
+LOCATION_MONTHLY_FLOW_SQL = f"""
+WITH cur AS (
+  SELECT vault_id, location FROM (
+    SELECT *, row_number() OVER (PARTITION BY vault_id
+        ORDER BY updated_at DESC, name ASC NULLS LAST, location ASC NULLS LAST) AS rn
+    FROM vault_master) t WHERE rn = 1),
+f AS (
+  SELECT vault_id, CAST(date_trunc('month', DATE '1970-01-01' + CAST(epoch_us(booked_at) // 86400000000 AS INTEGER)) AS DATE) AS month,
+         {COINS_SQL} FROM vault_entries)
+SELECT c.location, f.month, count(*) AS entries, CAST(sum(gold) AS BIGINT) AS gold,
+       CAST(sum(silver) AS BIGINT) AS silver, CAST(sum(euro) AS BIGINT) AS euro
+FROM f JOIN cur c ON f.vault_id = c.vault_id
+GROUP BY c.location, f.month
+"""

@@ -43,6 +43,8 @@ PAIRS = {
     "duplicate_master_ids": (vaults.duplicate_master_ids, vaults.DUPLICATE_MASTER_IDS_SQL),
     "name_collisions": (vaults.name_collisions, vaults.NAME_COLLISIONS_SQL),
     "ledger_profile": (vaults.ledger_profile, vaults.LEDGER_PROFILE_SQL),
+    "resent_conflicts": (vaults.resent_conflicts, vaults.RESENT_CONFLICTS_SQL),
+    "location_monthly_flow": (vaults.location_monthly_flow, vaults.LOCATION_MONTHLY_FLOW_SQL),
     "full_report": (report.full_report, report.FULL_REPORT_SQL),
     "balances_export": (report.balances_export, report.BALANCES_EXPORT_SQL),
     "master_upsert": (upserts.master_upsert, upserts.MASTER_UPSERT_SQL),

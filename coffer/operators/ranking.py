@@ -75,7 +75,7 @@ def leaders_report(long_totals: DataFrame, groupings: Sequence[str] = GROUPINGS,
 
 
 def row_match_leaders(joined: DataFrame, name_totals: DataFrame, coins: Sequence[str] = COINS) -> DataFrame:
-    """The job's by-name rule: joined rows whose own coin equals the largest per-name sum.
+    """The report's by-name rule: joined rows whose own coin equals the largest per-name sum.
 
     For each coin, m is the largest name total; every joined row (one per vault and
     master record) whose single balance equals m is listed as coin, name, vault_id,

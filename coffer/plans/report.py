@@ -35,7 +35,7 @@ def ledger_balances(ledger: DataFrame) -> DataFrame:
 
 
 def leader_labels(joined: DataFrame) -> DataFrame:
-    """Six rows (column, labels): the name leaders by the job's row-match rule and the location leaders.
+    """Six rows (column, labels): the name leaders by the report's row-match rule and the location leaders.
 
     Labels are sorted by code point, null written as ``null``, joined by commas; no
     leader gives the empty string.

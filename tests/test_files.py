@@ -129,6 +129,7 @@ def test_csv_scan_keeps_repeated_header_and_pads_short_lines(spark, landed):
     assert ("4", "") in [tuple(r) for r in got] and ("3", None) in [tuple(r) for r in got]
 
 
+# Made-up master rows with awkward text for the round trips.
 ODD = [
     (1, "plain", "North", dt.datetime(2026, 1, 1, 0, 0, 0, 1)),
     (2, "", " outer ", dt.datetime(2026, 2, 3, 4, 5, 6, 789012)),

@@ -10,6 +10,7 @@ from coffer.operators import aggregate, balances, enrich, quality, ranking
 from coffer.plans.report import answers
 from tests.conftest import rows
 
+# Made-up ledger notes and vaults for the test.
 LEDGER = [
     (1, "gold gold silver"),
     (1, "goldeuro"),

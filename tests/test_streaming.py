@@ -13,6 +13,7 @@ SCHEMA = "entry_id BIGINT, vault_id BIGINT, content STRING, booked_at TIMESTAMP,
 
 
 def _batches():
+    """Made-up deliveries: a repeat, a re-send a day later, a note booked a month late."""
     t = dt.datetime(2026, 1, 1)
     h = dt.timedelta(hours=1)
     return [

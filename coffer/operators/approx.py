@@ -32,11 +32,12 @@ def approx_distinct(df: DataFrame, key: str = "vault_id", rsd: float = 0.02, buc
     )
 
 
-def approx_quantiles(df: DataFrame, value: str, qs: Sequence[float] = (0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:
+def approx_quantiles(df: DataFrame, value: str, qs: Sequence[float] = (0.5, 0.9, 0.99), accuracy: int = 1_000) -> DataFrame:
     """One row per q: q and an approximate q-quantile of ``value`` (rank error about 1/accuracy).
 
-    ``percentile_approx`` merges per-partition quantile summaries; the result is always
-    one of the input values.
+    ``percentile_approx`` merges per-partition quantile summaries in one final task;
+    their size grows with ``accuracy``, so it is kept at the precision needed (the
+    default 1000 gives 0.1% rank error). The result is always one of the input values.
     """
     qs = [float(q) for q in qs]
     est = df.agg(F.percentile_approx(value, F.array(*[F.lit(q) for q in qs]), accuracy).alias("_v"))
@@ -49,7 +50,7 @@ def hot_keys(df: DataFrame, key: str = "vault_id", share: float = 0.01, sample_r
 
     Candidates come from a uniform sample of about ``sample_rows`` rows: a key is a
     candidate if it holds at least half of ``share`` of the sample, so at most
-    ``2 / share`` candidates exist (the proven bound that lets them be broadcast).
+    ``max(2 / share, 200)`` candidates exist (the bound that lets them be broadcast).
     Their exact counts are then taken in one more pass, and keys under ``share`` of
     the rows are dropped. Inputs smaller than the sample are read in full.
     """

@@ -2,8 +2,11 @@
 
 A token's count in a text is the number of non-overlapping, case-sensitive occurrences
 found scanning left to right. ``replace`` removes exactly those occurrences, so the
-count is the drop in length divided by the token's length. Both functions run inside
-whole-stage codegen; no Python runs per row.
+count is the drop in size divided by the token's size. Sizes are taken in UTF-8 bytes:
+``octet_length`` is constant time where ``length`` walks the string to count
+characters, and because UTF-8 is self-synchronizing a byte match of a whole token
+always starts and ends on character boundaries, so the count is the same. Both
+functions run inside whole-stage codegen; no Python runs per row.
 """
 
 from __future__ import annotations
@@ -34,10 +37,11 @@ def substring_count(text: Column | str, token: str) -> Column:
     """
     _check_token(token)
     c = _as_column(text)
-    removed = F.length(c) - F.length(F.replace(c, F.lit(token), F.lit("")))
-    if len(token) == 1:
+    size = len(token.encode("utf-8"))
+    removed = F.octet_length(c) - F.octet_length(F.replace(c, F.lit(token), F.lit("")))
+    if size == 1:
         return removed.cast("int")
-    return (removed / F.lit(len(token))).cast("int")
+    return (removed / F.lit(size)).cast("int")
 
 
 def token_columns(text: Column | str, tokens: Sequence[str], names: Iterable[str] | None = None) -> list[Column]:

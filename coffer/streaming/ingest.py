@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,9 +29,12 @@ def loader(kind: str, table: str, quarantine: str, sep: str = ",") -> Callable[[
     header, columns = _KINDS[kind]
 
     def load(files: DataFrame, batch_id: int) -> None:
-        checked = delimited.validate_records(delimited.lines_of(files), header, columns, sep)
-        _write(delimited.valid_records(checked, columns), table)
-        _write(delimited.bad_records(checked), quarantine)
+        checked = delimited.validate_records(delimited.lines_of(files), header, columns, sep).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _write(delimited.valid_records(checked, columns), table)
+            _write(delimited.bad_records(checked), quarantine)
+        finally:
+            checked.unpersist()
 
     return load
 

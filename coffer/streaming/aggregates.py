@@ -48,6 +48,17 @@ def hourly_flow(entries: DataFrame, lateness: str = "42 days") -> DataFrame:
     return agg.select("vault_id", F.col("w.start").alias("hour"), "entries", *COINS)
 
 
+# Entries and coins per vault and UTC booking hour over a whole ledger table.
+HOURLY_FLOW_SQL = """
+SELECT vault_id, to_timestamp(hour_s) AS hour, count(*) AS entries,
+       CAST(sum(coalesce((length(content) - length(replace(content, 'gold', ''))) // 4, 0)) AS BIGINT) AS gold,
+       CAST(sum(coalesce((length(content) - length(replace(content, 'silver', ''))) // 6, 0)) AS BIGINT) AS silver,
+       CAST(sum(coalesce((length(content) - length(replace(content, 'euro', ''))) // 4, 0)) AS BIGINT) AS euro
+FROM (SELECT *, epoch_us(booked_at) // 3600000000 * 3600 AS hour_s FROM vault_entries) t
+GROUP BY vault_id, hour_s
+"""
+
+
 def start_hourly_flow(entries: DataFrame, out_path: str, checkpoint: str, lateness: str = "42 days", trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
     """Keep hourly inflow current in the changelog at ``out_path``; late rows update their booking hour."""
     return _start(hourly_flow(entries, lateness), out_path, checkpoint, trigger, name)

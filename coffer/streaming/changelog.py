@@ -4,6 +4,10 @@ A streaming aggregation in update mode emits, per micro-batch, the new value of
 key the batch changed. Those rows are written under ``batch_id=<n>`` with dynamic
 partition overwrite, so a replayed batch replaces its own partition and nothing else.
 The current table is, per key, the row of the highest batch id.
+
+``compact`` writes the current table as a snapshot tagged with the last batch it
+covers; later reads start from the newest snapshot and read only the batches after
+it, which partition pruning skips to. Batches are never rewritten or removed.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coffer.operators.merge import VersionedTable
+
 
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each batch's rows to the changelog at ``path``."""
@@ -29,9 +35,36 @@ def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _snapshots(path: str) -> VersionedTable:
+    return VersionedTable(f"{path.rstrip('/')}_compacted")
+
+
+def _latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], F.col("_v.batch_id").alias("batch_id"))
+
+
+def _with_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    log = spark.read.parquet(path)
+    snaps = _snapshots(path)
+    commits = snaps.commits(spark)
+    if not commits:
+        return log
+    upto = int(commits[-1][1].removeprefix("upto-"))
+    return snaps.current(spark).unionByName(log.where(F.col("batch_id") > F.lit(upto)))
+
+
 def current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """Per key (nulls are keys too), the values written by the latest batch."""
+    return _latest(_with_snapshot(spark, path), keys).drop("batch_id")
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> bool:
+    """Snapshot the current table; False if no batch arrived since the last snapshot."""
     log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    upto = log.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return False
+    snapshot = _latest(_with_snapshot(spark, path).where(F.col("batch_id") <= F.lit(upto)), keys)
+    return _snapshots(path).commit(snapshot, f"upto-{upto}")

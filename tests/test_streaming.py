@@ -43,6 +43,26 @@ def test_stream_balances_equal_batch(spark, tmp_path):
     assert rows(changelog.current(spark, out, ["vault_id"])) == rows(balances.vault_balances(full))
 
 
+def test_compacted_changelog_reads_the_same(spark, tmp_path):
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    watched = tmp_path / "watched"
+    full = None
+    for n, batch in enumerate(_batches()):
+        full = batch if full is None else full + batch
+        spark.createDataFrame(batch, SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"stage{n}"))
+        for i, p in enumerate(sorted((tmp_path / f"stage{n}").glob("part-*.parquet"))):
+            watched.mkdir(exist_ok=True)
+            p.rename(watched / f"b{n}-{i}.parquet")
+        aggregates.start_balances(spark.readStream.schema(SCHEMA).parquet(str(watched)), out, ck).awaitTermination()
+        if n == 1:
+            assert changelog.compact(spark, out, ["vault_id"])
+            assert not changelog.compact(spark, out, ["vault_id"])
+    expected = rows(balances.vault_balances(spark.createDataFrame(full, SCHEMA)))
+    assert rows(changelog.current(spark, out, ["vault_id"])) == expected
+    assert changelog.compact(spark, out, ["vault_id"])
+    assert rows(changelog.current(spark, out, ["vault_id"])) == expected
+
+
 def test_stream_hourly_keeps_late_rows(spark, tmp_path):
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     full = _drive(spark, tmp_path, lambda s: aggregates.start_hourly_flow(s, out, ck))

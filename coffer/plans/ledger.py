@@ -14,7 +14,7 @@ from coffer.plans.sql import BALANCES_SQL, COINS_SQL, coin_sql
 from coffer.sources import tables
 
 # Booking time at which balances_as_of and the upsert cutoff are taken.
-AS_OF = "2026-04-01 00:00:00"
+AS_OF = "2026-04-01T00:00:00Z"
 
 # Tokens of the custom-token balance: a coin, a word that contains a coin, a sign and an emoji.
 CUSTOM_TOKENS = ("gold", "coin", "€", "\U0001fa99")

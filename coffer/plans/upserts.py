@@ -46,7 +46,7 @@ def master_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The vault dimension built from master records merged newest batch first, then the older one, then again."""
     table = VersionedTable(fresh_dir(spark, "master_upsert"))
     m = tables.master(spark, tables_dir)
-    cutoff = F.lit("2026-02-01 00:00:00").cast("timestamp")
+    cutoff = F.lit("2026-02-01T00:00:00Z").cast("timestamp")
     merge_master(table, m.where(F.col("updated_at") >= cutoff), "issued-from-2026-02-01")
     merge_master(table, m.where(F.col("updated_at") < cutoff), "issued-before-2026-02-01")
     merge_master(table, m, "all-records-again")

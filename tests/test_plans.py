@@ -24,3 +24,19 @@ def test_as_of_filter_reaches_the_scan(spark, data_dir):
 def test_leaders_use_no_python_and_no_cross_product(spark, data_dir):
     plan = _plan(vaults.leaders_report(spark, os.path.join(data_dir, "sf0.01")))
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
+
+
+def test_time_cuts_do_not_depend_on_the_session_zone(spark, data_dir):
+    tables_dir = os.path.join(data_dir, "sf0.01")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = sorted(map(tuple, ledger.balances_as_of(spark, tables_dir).collect()), key=repr)
+        days_utc = ledger.daily_vault_flow(spark, tables_dir).groupBy("day").count().orderBy("day").collect()
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        other = sorted(map(tuple, ledger.balances_as_of(spark, tables_dir).collect()), key=repr)
+        days_other = ledger.daily_vault_flow(spark, tables_dir).groupBy("day").count().orderBy("day").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert utc == other
+    assert days_utc == days_other

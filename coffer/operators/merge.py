@@ -6,7 +6,7 @@ path). Readers take the version the log names last. A batch id already in the lo
 is skipped, so re-running a batch after a stop counts nothing twice; a version
 written but never logged is ignored. Old versions stay readable until removed by
 whoever owns the storage. The log holds one small row per batch and is the only
-thing read on the driver.
+thing read on the driver. A table has one writer at a time.
 """
 
 from __future__ import annotations

@@ -95,7 +95,8 @@ def rank_groups(long_totals: DataFrame, group: str, partition: str = "coin") ->
 
     Equal totals share a rank and the next rank skips. The rank is computed over the
     distinct totals of each partition and joined back, so rows with equal totals are
-    sorted once.
+    sorted once. Each partition's distinct totals are ranked in one task, so this is
+    meant for groupings with few groups, such as locations.
     """
     distinct = long_totals.groupBy(partition, "total").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(partition).orderBy(F.col("total").desc()).rowsBetween(Window.unboundedPreceding, -1)

@@ -17,19 +17,16 @@ def approx_distinct(df: DataFrame, key: str = "vault_id", rsd: float = 0.02, buc
     summed. Independent sketches average out, so the sum's relative error is about
     ``rsd / sqrt(buckets)`` (0.25% by default), while each task holds only ``buckets``
     small sketches and the sketches are merged per bucket in parallel rather than in
-    one task. Sketches do not depend on row order or repeated rows.
+    one task. A null key hashes to one fixed bucket, which counts it once. Sketches
+    do not depend on row order or repeated rows.
     """
     bucket = F.pmod(F.hash(F.col(key)), F.lit(buckets)).alias("_bucket")
     per_bucket = (
-        df.where(F.col(key).isNotNull())
-        .select(bucket, F.col(key))
+        df.select(bucket, F.col(key))
         .groupBy("_bucket")
-        .agg(F.approx_count_distinct(key, rsd).alias("_n"))
-    )
-    nulls = df.agg(F.max(F.col(key).isNull().cast("long")).alias("_null")).scalar()
-    return per_bucket.agg(
-        (F.coalesce(F.sum("_n"), F.lit(0)) + F.coalesce(nulls, F.lit(0))).cast("double").alias(name)
+        .agg((F.approx_count_distinct(key, rsd) + F.max(F.col(key).isNull().cast("long"))).alias("_n"))
     )
+    return per_bucket.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("double").alias(name))
 
 
 def approx_quantiles(df: DataFrame, value: str, qs: Sequence[float] = (0.5, 0.9, 0.99), accuracy: int = 1_000) -> DataFrame:

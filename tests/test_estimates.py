@@ -61,3 +61,11 @@ def test_busiest_vaults_bounds(spark, tables_dir):
     assert all(counts[k] >= 0.009 * total for k in got)
     assert all(abs(got[k] - counts[k]) <= 0.001 * total for k in got)
     assert 1007 in got
+
+
+def test_distinct_counts_null_once_and_empty_is_zero(spark):
+    from coffer.operators.approx import approx_distinct
+
+    df = spark.createDataFrame([(1,), (2,), (None,), (None,), (2,)], "vault_id BIGINT")
+    assert approx_distinct(df).first()[0] == 3.0
+    assert approx_distinct(df.limit(0)).first()[0] == 0.0

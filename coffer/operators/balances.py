@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coffer.functions.text import COINS, coin_columns, substring_count, token_columns
@@ -58,6 +58,40 @@ def daily_flow(entries: DataFrame, key: str = "vault_id", text: str = "content",
     return counted.groupBy(key, "day").agg(F.count(F.lit(1)).alias("entries"), *_sums(COINS))
 
 
+def running_balances(daily: DataFrame, key: str = "vault_id") -> DataFrame:
+    """Per key and day of a daily flow: coins deposited up to and including that day.
+
+    The window is partitioned by key over that key's days, which are at most the days
+    of the booking span, so even the busiest vault is a small window partition.
+    """
+    w = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select(key, "day", *[F.sum(c).over(w).alias(c) for c in COINS])
+
+
+# Arrival delay buckets: upper bounds in microseconds after booking, and their labels.
+DELAY_BUCKETS: tuple[tuple[int | None, str], ...] = (
+    (3_600_000_000, "within an hour"),
+    (86_400_000_000, "within a day"),
+    (604_800_000_000, "within a week"),
+    (None, "later"),
+)
+
+
+def delay_profile(entries: DataFrame, event_time: str = "booked_at", arrival: str = "loaded_at") -> DataFrame:
+    """Rows per UTC booking day and arrival delay bucket (delay = arrival minus booking)."""
+    delay = F.unix_micros(arrival) - F.unix_micros(event_time)
+    bucket = None
+    for bound, label in DELAY_BUCKETS:
+        if bound is None:
+            bucket = bucket.otherwise(F.lit(label)) if bucket is not None else F.lit(label)
+        else:
+            cond = delay <= F.lit(bound)
+            bucket = F.when(cond, F.lit(label)) if bucket is None else bucket.when(cond, F.lit(label))
+    return entries.select(utc_day(event_time).alias("day"), bucket.alias("delay")).groupBy("day", "delay").agg(
+        F.count(F.lit(1)).alias("entries")
+    )
+
+
 def monthly_flow(entries: DataFrame, key: str = "vault_id", text: str = "content", event_time: str = "booked_at") -> DataFrame:
     """Per key and UTC booking month (its first day): entries, gold, silver and euro."""
     month = F.trunc(utc_day(event_time), "month").alias("month")

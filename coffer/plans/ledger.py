@@ -244,3 +244,33 @@ SELECT entry_id, vault_id, content, booked_at, loaded_at FROM (
       ORDER BY loaded_at NULLS FIRST, vault_id NULLS FIRST, content NULLS FIRST, booked_at NULLS FIRST) AS rn
   FROM vault_entries) d WHERE rn = 1
 """
+
+
+def vault_running_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vault's cumulative gold, silver and euro at the end of every booking day it had entries."""
+    return balances.running_balances(balances.daily_flow(tables.entries(spark, tables_dir)))
+
+
+VAULT_RUNNING_BALANCE_SQL = f"""
+SELECT vault_id, day,
+       CAST(sum(gold) OVER w AS BIGINT) AS gold, CAST(sum(silver) OVER w AS BIGINT) AS silver,
+       CAST(sum(euro) OVER w AS BIGINT) AS euro
+FROM ({DAILY_VAULT_FLOW_SQL}) d
+WINDOW w AS (PARTITION BY vault_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
+def arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows per booking day by how long after booking they arrived."""
+    return balances.delay_profile(tables.entries(spark, tables_dir))
+
+
+ARRIVAL_DELAY_PROFILE_SQL = """
+SELECT CAST(DATE '1970-01-01' + CAST(epoch_us(booked_at) // 86400000000 AS INTEGER) AS DATE) AS day,
+       CASE WHEN epoch_us(loaded_at) - epoch_us(booked_at) <= 3600000000 THEN 'within an hour'
+            WHEN epoch_us(loaded_at) - epoch_us(booked_at) <= 86400000000 THEN 'within a day'
+            WHEN epoch_us(loaded_at) - epoch_us(booked_at) <= 604800000000 THEN 'within a week'
+            ELSE 'later' END AS delay,
+       count(*) AS entries
+FROM vault_entries GROUP BY 1, 2
+"""

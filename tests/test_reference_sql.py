@@ -25,6 +25,8 @@ PAIRS = {
     "daily_vault_flow": (ledger.daily_vault_flow, ledger.DAILY_VAULT_FLOW_SQL),
     "balances_as_of": (ledger.balances_as_of, ledger.BALANCES_AS_OF_SQL),
     "custom_token_balances": (ledger.custom_token_balances, ledger.CUSTOM_TOKEN_BALANCES_SQL),
+    "vault_running_balance": (ledger.vault_running_balance, ledger.VAULT_RUNNING_BALANCE_SQL),
+    "arrival_delay_profile": (ledger.arrival_delay_profile, ledger.ARRIVAL_DELAY_PROFILE_SQL),
     "balances_distinct_entries": (ledger.balances_distinct_entries, ledger.BALANCES_DISTINCT_ENTRIES_SQL),
     "join_master": (vaults.join_master, vaults.JOIN_MASTER_SQL),
     "totals_by_name": (vaults.totals_by_name, vaults.TOTALS_BY_NAME_SQL),

@@ -48,8 +48,10 @@ def hot_keys(df: DataFrame, key: str = "vault_id", share: float = 0.01, sample_r
     Candidates come from a uniform sample of about ``sample_rows`` rows: a key is a
     candidate if it holds at least half of ``share`` of the sample, so at most
     ``max(2 / share, 200)`` candidates exist (the bound that lets them be broadcast).
-    Their exact counts are then taken in one more pass, and keys under ``share`` of
-    the rows are dropped. Inputs smaller than the sample are read in full.
+    The candidate floor uses the expected sample size, which is enough since it sits
+    at half the threshold. Their exact counts are then taken in one more pass, and
+    keys under ``share`` of the rows are dropped. Inputs smaller than the sample are
+    read in full.
     """
     if not 0 < share < 1:
         raise ValueError("share must lie strictly between 0 and 1")
@@ -58,8 +60,7 @@ def hot_keys(df: DataFrame, key: str = "vault_id", share: float = 0.01, sample_r
         return df.select(F.col(key), F.lit(0).cast("bigint").alias("entries")).limit(0)
     fraction = min(1.0, sample_rows / total)
     sample = df.select(key) if fraction >= 1.0 else df.select(key).sample(False, fraction, seed)
-    sampled = sample.count()
-    floor = max(1, int(sampled * share / 2))
+    floor = max(1, int(total * fraction * share / 2))
     candidates = sample.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") >= floor).select(key)
     exact = df.select(key).join(F.broadcast(candidates), key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("entries"))
     return exact.where(F.col("entries") >= F.lit(share * total))

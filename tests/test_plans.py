@@ -40,3 +40,11 @@ def test_time_cuts_do_not_depend_on_the_session_zone(spark, data_dir):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert utc == other
     assert days_utc == days_other
+
+
+def test_command_line_lists_every_plan():
+    from coffer.__main__ import available
+
+    names = available()
+    assert {"vault_balances", "leaders_report", "full_report", "balances_upsert", "approx_busiest_vaults"} <= set(names)
+    assert all(fn.__code__.co_varnames[:2] == ("spark", "tables_dir") for fn in names.values())

@@ -23,6 +23,9 @@ from coffer.operators.balances import first_per_entry
 
 ARRIVAL_ORDER = ("loaded_at", "vault_id", "content", "booked_at")
 
+# Layout of the deduplicated table: the kept row and the batch that wrote it.
+KEPT_SCHEMA = "entry_id BIGINT, vault_id BIGINT, content STRING, booked_at TIMESTAMP, loaded_at TIMESTAMP, batch_id BIGINT"
+
 
 def deduper(path: str, lookback: str | None = None) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -58,9 +61,6 @@ def start_dedup(entries: DataFrame, path: str, checkpoint: str, lookback: str |
     )
 
 
-KEPT_SCHEMA = "entry_id BIGINT, vault_id BIGINT, content STRING, booked_at TIMESTAMP, loaded_at TIMESTAMP, batch_id BIGINT"
-
-
 def kept_rows(spark, path: str) -> DataFrame:
     """The deduplicated ledger: one row per entry id, its first arrival."""
     return spark.read.schema(KEPT_SCHEMA).parquet(path).select("entry_id", "vault_id", "content", "booked_at", "loaded_at")

@@ -51,10 +51,13 @@ class VersionedTable:
             return None
         return spark.read.parquet(log[-1][2])
 
-    def commit(self, df: DataFrame, batch: str) -> bool:
-        """Write ``df`` as the next version for ``batch``; False if the batch was merged before."""
+    def commit(self, df: DataFrame, batch: str, log: list[tuple[int, str, str]] | None = None) -> bool:
+        """Write ``df`` as the next version for ``batch``; False if the batch was merged before.
+
+        ``log`` is the commit log as read by the caller, to avoid reading it again.
+        """
         spark = df.sparkSession
-        log = self.commits(spark)
+        log = self.commits(spark) if log is None else log
         if batch in {b for _, b, _ in log}:
             return False
         version = (log[-1][0] + 1) if log else 1
@@ -71,14 +74,15 @@ def merge_sums(table: VersionedTable, batch_df: DataFrame, batch: str, key: str,
     Null is one key. Returns False (and changes nothing) if ``batch`` was merged before.
     """
     spark = batch_df.sparkSession
-    if batch in table.merged_batches(spark):
+    log = table.commits(spark)
+    if batch in {b for _, b, _ in log}:
         return False
     incoming = batch_df.groupBy(key).agg(*[F.sum(m).alias(m) for m in measures])
-    current = table.current(spark)
+    current = spark.read.parquet(log[-1][2]) if log else None
     merged = incoming if current is None else current.select(key, *measures).unionByName(incoming).groupBy(key).agg(
         *[F.sum(m).alias(m) for m in measures]
     )
-    return table.commit(merged, batch)
+    return table.commit(merged, batch, log)
 
 
 def latest_record(df: DataFrame, key: str, stamp: str, tie_break: Sequence[str]) -> DataFrame:
@@ -100,8 +104,8 @@ def latest_record(df: DataFrame, key: str, stamp: str, tie_break: Sequence[str])
 def merge_latest(table: VersionedTable, batch_df: DataFrame, batch: str, key: str, stamp: str, tie_break: Sequence[str]) -> bool:
     """Merge records so that, per key, the latest ``stamp`` wins; an older record never replaces a newer one."""
     spark = batch_df.sparkSession
-    if batch in table.merged_batches(spark):
+    log = table.commits(spark)
+    if batch in {b for _, b, _ in log}:
         return False
-    current = table.current(spark)
-    both = batch_df if current is None else current.select(*batch_df.columns).unionByName(batch_df)
-    return table.commit(latest_record(both, key, stamp, tie_break), batch)
+    both = batch_df if not log else spark.read.parquet(log[-1][2]).select(*batch_df.columns).unionByName(batch_df)
+    return table.commit(latest_record(both, key, stamp, tie_break), batch, log)

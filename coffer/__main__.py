@@ -1,7 +1,7 @@
 """Run one query over a tables folder and write or show its result.
 
-    spark-submit --py-files coffer.zip -m coffer vault_balances /data/ledger --output /out/balances --format parquet
     python -m coffer leaders_report /data/ledger --show 20
+    spark-submit --py-files coffer.zip coffer/__main__.py vault_balances /data/ledger --output /out/balances
 """
 
 from __future__ import annotations

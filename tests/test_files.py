@@ -172,3 +172,13 @@ def test_bind_schema(spark):
         delimited.bind_schema(df.drop("content"), record)
     with pytest.raises(ValueError, match="vault_id"):
         delimited.bind_schema(spark.createDataFrame([(1.5, "a")], "vault_id DOUBLE, content STRING"), record)
+
+
+def test_master_table_round_trips(spark, data_dir, tmp_path):
+    import os
+
+    from coffer.sources import tables
+
+    m = tables.master(spark, os.path.join(data_dir, "sf0.01"))
+    assert rows(jobs.csv_round_trip(m, str(tmp_path / "csv"))) == rows(m)
+    assert rows(jobs.avro_round_trip(m, str(tmp_path / "avro"))) == rows(m)

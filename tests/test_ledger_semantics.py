@@ -148,3 +148,12 @@ def test_quality_views(spark, ledger, master):
     assert rows(quality.repeated_keys(dup.withColumn("updated_at", F.lit(None).cast("timestamp")))) == [(1, 2, 2, 2)]
     names = quality.shared_names(master).collect()
     assert [(r.name, r.vaults, list(r.vault_ids)) for r in names] == [("ash", 2, [1, 2])]
+
+
+def test_pairs_flatten_to_the_join(ledger, master):
+    bal = balances.vault_balances(ledger)
+    pairs = enrich.paired(bal, master)
+    assert [f.name for f in pairs.schema.fields] == ["balance", "master"]
+    flat = rows(enrich.flatten_pairs(pairs))
+    assert flat == rows(enrich.join_master(bal, master, fields=("name", "location")))
+    assert all(r.balance.vault_id == r.master.vault_id for r in pairs.collect())

@@ -12,7 +12,6 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coffer.sources import delimited
@@ -29,7 +28,8 @@ def loader(kind: str, table: str, quarantine: str, sep: str = ",") -> Callable[[
     header, columns = _KINDS[kind]
 
     def load(files: DataFrame, batch_id: int) -> None:
-        checked = delimited.validate_records(delimited.lines_of(files), header, columns, sep).persist(StorageLevel.MEMORY_AND_DISK)
+        lines = delimited.number_lines(files)
+        checked = delimited.validate_records(lines, header, columns, sep).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             _write(delimited.valid_records(checked, columns), table)
             _write(delimited.bad_records(checked), quarantine)
@@ -50,13 +50,12 @@ def start_file_ingest(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Ingest each ``kind`` file landing in ``watched`` into ``table`` and ``quarantine``."""
-    files = (
+    files = delimited.file_lines(
         spark.readStream.format("text")
         .schema("value STRING")
-        .option("wholetext", "true")
+        .option("lineSep", "\n")
         .option("maxFilesPerTrigger", files_per_batch)
         .load(watched)
-        .select(F.col("_metadata.file_path").alias("path"), "value")
     )
     return (
         files.writeStream.foreachBatch(loader(kind, table, quarantine))

@@ -182,3 +182,21 @@ def test_master_table_round_trips(spark, data_dir, tmp_path):
     m = tables.master(spark, os.path.join(data_dir, "sf0.01"))
     assert rows(jobs.csv_round_trip(m, str(tmp_path / "csv"))) == rows(m)
     assert rows(jobs.avro_round_trip(m, str(tmp_path / "avro"))) == rows(m)
+
+
+def test_line_numbers_survive_split_files(spark, tmp_path):
+    # Made-up file of numbered lines, read in splits far smaller than the file.
+    body = [f"{i},note {i} {'x' * (i % 37)}" for i in range(1, 3001)]
+    (tmp_path / "big").mkdir()
+    (tmp_path / "big" / "one.csv").write_text("\n".join(body) + "\n", encoding="utf-8")
+    (tmp_path / "big" / "two.csv").write_text("a\n\nb\n", encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        got = delimited.read_lines(spark, str(tmp_path / "big"), name_segments=1)
+        assert got.rdd.getNumPartitions() > 10
+        result = rows(got)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = [("one.csv", i + 1, line) for i, line in enumerate(body)] + [("two.csv", 1, "a"), ("two.csv", 2, ""), ("two.csv", 3, "b")]
+    assert result == sorted(want, key=repr)

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coffer.session import shared_dir
+
 # Spark ships the Avro file format inside spark-sql; its short name needs the
 # separate spark-avro package, the class name does not.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -53,15 +55,20 @@ def read_csv(spark: SparkSession, path: str | list[str], sep: str = ",", schema=
 def write_csv(df: DataFrame, path: str, sep: str = ",", order_by: list[str] | None = None, single_part: bool = True) -> None:
     """Write ``df`` as a CSV directory with a header, replacing what is at ``path``.
 
-    With ``order_by`` the rows are range-partitioned and sorted in parallel; with
-    ``single_part`` the sorted partitions are then concatenated, in order, into one part.
-    Nulls are written as unquoted empty fields and empty strings as ``""``. The CSV
-    writer skips a row whose every field is null, so such rows do not survive a CSV
-    round trip; tables with a non-null column are unaffected.
+    With ``order_by`` the rows are range-partitioned and sorted in parallel. With
+    ``single_part`` as well, the sorted partitions are first saved as a reliable
+    checkpoint in the shared folder, so that the one task writing the part only
+    concatenates them in order; without that step ``coalesce(1)`` would pull the sort
+    itself into that task. Nulls are written as unquoted empty fields and empty
+    strings as ``""``. The CSV writer skips a row whose every field is null, so such
+    rows do not survive a CSV round trip; tables with a non-null column are unaffected.
     """
     out = df
     if order_by:
         out = out.orderBy(*order_by)
+        if single_part:
+            shared_dir(df.sparkSession)
+            out = out.checkpoint(eager=True)
     if single_part:
         out = out.coalesce(1)
     (

@@ -30,7 +30,7 @@ REPORT_COLUMNS = (
 
 
 def ledger_balances(ledger: DataFrame) -> DataFrame:
-    """Checkpointed per-vault balances with the number of notes, from one scan of the ledger."""
+    """Per-vault balances with the number of notes, from one scan of the ledger, staged as Parquet."""
     return stage(balances.vault_balances(ledger.select("vault_id", "content"), with_entries=True), "balances")
 
 

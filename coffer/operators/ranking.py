@@ -90,17 +90,33 @@ def row_match_leaders(joined: DataFrame, name_totals: DataFrame, coins: Sequence
     )
 
 
-def rank_groups(long_totals: DataFrame, group: str, partition: str = "coin") -> DataFrame:
+def rank_groups(long_totals: DataFrame, group: str, partition: str = "coin", buckets: int = 64) -> DataFrame:
     """rank = 1 + the number of groups with a strictly larger total in the same partition.
 
-    Equal totals share a rank and the next rank skips. The rank is computed over the
-    distinct totals of each partition and joined back, so rows with equal totals are
-    sorted once. Each partition's distinct totals are ranked in one task, so this is
-    meant for groupings with few groups, such as locations.
+    Equal totals share a rank and the next rank skips. Ranks are computed over the
+    distinct totals of each partition (with how many groups hold each), so heavy ties
+    are one row. The distinct totals are cut into up to ``buckets`` value ranges at
+    approximate quantiles (at most ``buckets - 1`` cut points per partition, which is
+    what gets broadcast); each range is ranked by its own window task, and a range's
+    offset is the number of groups in the ranges above it. No window holds a whole
+    partition, so the rank stays parallel however many groups there are.
     """
     distinct = long_totals.groupBy(partition, "total").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(partition).orderBy(F.col("total").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = distinct.select(partition, "total", (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias("rank"))
+    fractions = [i / buckets for i in range(1, buckets)]
+    cuts = distinct.groupBy(partition).agg(
+        F.percentile_approx("total", F.array(*[F.lit(f) for f in fractions]), 1000).alias("_cuts")
+    )
+    placed = distinct.join(F.broadcast(cuts), partition).select(
+        partition, "total", "_n", F.size(F.filter("_cuts", lambda c: c > F.col("total"))).alias("_b")
+    )
+    per_bucket = placed.groupBy(partition, "_b").agg(F.sum("_n").alias("_bn"))
+    above = Window.partitionBy(partition).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(partition, "_b", F.coalesce(F.sum("_bn").over(above), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy(partition, "_b").orderBy(F.col("total").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = placed.join(F.broadcast(offsets), [partition, "_b"]).select(
+        partition, "total",
+        (F.col("_off") + F.coalesce(F.sum("_n").over(inside), F.lit(0)) + 1).cast("int").alias("rank"),
+    )
     return long_totals.join(ranks, [partition, "total"]).select(group, partition, "total", "rank")
 
 

@@ -157,3 +157,14 @@ def test_pairs_flatten_to_the_join(ledger, master):
     flat = rows(enrich.flatten_pairs(pairs))
     assert flat == rows(enrich.join_master(bal, master, fields=("name", "location")))
     assert all(r.balance.vault_id == r.master.vault_id for r in pairs.collect())
+
+
+def test_rank_groups_matches_brute_force_with_many_groups(spark):
+    import random
+
+    rnd = random.Random(7)
+    data = [(f"g{i}", c, rnd.choice([0, 0, 1, 2, 5, 5, 9, rnd.randint(0, 10_000)])) for i in range(3000) for c in ("gold", "euro")]
+    long = spark.createDataFrame(data, "location STRING, coin STRING, total BIGINT")
+    got = {(r.location, r.coin): r.rank for r in ranking.rank_groups(long, "location", buckets=16).collect()}
+    for g, c, t in data:
+        assert got[(g, c)] == 1 + sum(1 for _, c2, t2 in data if c2 == c and t2 > t)

@@ -3,8 +3,8 @@
 The largest total is found with a global ``max`` (a partial aggregate on every
 partition, then one row) and used as an uncorrelated scalar subquery or as a
 broadcast of at most one row per (grouping, coin), a bound fixed by the query
-rather than by the data. No window spans the whole table: ranks are computed over
-the distinct totals that can matter, which are few by construction.
+rather than by the data. No window spans the whole table: group ranks are computed
+per value range of the distinct totals, and top-k ranks over at most k distinct keys.
 """
 
 from __future__ import annotations

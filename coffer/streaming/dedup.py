@@ -2,8 +2,11 @@
 
 Per micro-batch, copies within the batch collapse to the first by arrival order
 (``loaded_at``, then vault id, content and booking time, nulls first); entry ids
-already kept by an earlier batch are removed with an anti-join against the kept
-table, and the rest is written under ``batch_id=<n>``. A replayed batch compares only
+already kept by an earlier batch are removed, and the rest is written under
+``batch_id=<n>``. The kept table is only scanned and semi-joined with the batch's
+ids (the small side, which adaptive execution broadcasts when its measured size
+allows), and the batch is then anti-joined with those few seen ids, so no batch
+shuffles the whole kept table. A replayed batch compares only
 with earlier batches and overwrites its own partition, so it neither loses nor
 repeats rows. With ``lookback`` the anti-join reads only kept rows that arrived
 within that interval before the batch, which bounds the work when copies are known
@@ -31,16 +34,18 @@ def deduper(path: str, lookback: str | None = None) -> Callable[[DataFrame, int]
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         firsts = first_per_entry(batch, ARRIVAL_ORDER)
+        fresh = firsts
         try:
             kept = spark.read.schema(KEPT_SCHEMA).parquet(path).where(F.col("batch_id") < F.lit(batch_id))
             if lookback is not None:
-                earliest = batch.agg(F.min("loaded_at")).scalar()
+                earliest = firsts.agg(F.min("loaded_at")).scalar()
                 kept = kept.where(F.col("loaded_at") >= earliest - F.expr(f"INTERVAL {lookback}"))
-            firsts = firsts.join(kept.select("entry_id"), "entry_id", "left_anti")
+            seen = kept.select("entry_id").join(firsts.select("entry_id"), "entry_id", "left_semi")
+            fresh = firsts.join(seen, "entry_id", "left_anti")
         except AnalysisException:
             pass
         (
-            firsts.select("entry_id", "vault_id", "content", "booked_at", "loaded_at")
+            fresh.select("entry_id", "vault_id", "content", "booked_at", "loaded_at")
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -48,3 +48,21 @@ def test_command_line_lists_every_plan():
     names = available()
     assert {"vault_balances", "leaders_report", "full_report", "balances_upsert", "approx_busiest_vaults"} <= set(names)
     assert all(fn.__code__.co_varnames[:2] == ("spark", "tables_dir") for fn in names.values())
+
+
+def test_command_line_writes_each_format(spark, data_dir, tmp_path):
+    from coffer.__main__ import main
+    from coffer.sources import files
+
+    tables_dir = os.path.join(data_dir, "sf0.001")
+    expected = sorted(map(tuple, ledger.vault_balances(spark, tables_dir).collect()), key=repr)
+    for fmt in ("parquet", "csv", "avro"):
+        out = str(tmp_path / fmt)
+        assert main(["vault_balances", tables_dir, "--output", out, "--format", fmt]) == 0
+        if fmt == "parquet":
+            back = spark.read.parquet(out)
+        elif fmt == "avro":
+            back = files.read_avro(spark, out)
+        else:
+            back = files.read_csv(spark, out, schema="vault_id BIGINT, gold BIGINT, silver BIGINT, euro BIGINT")
+        assert sorted(map(tuple, back.collect()), key=repr) == expected

@@ -45,14 +45,14 @@ def _latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], F.col("_v.batch_id").alias("batch_id"))
 
 
-def _with_snapshot(spark: SparkSession, path: str) -> DataFrame:
+def _with_snapshot(spark: SparkSession, path: str, commits=None) -> DataFrame:
     log = spark.read.parquet(path)
     snaps = _snapshots(path)
-    commits = snaps.commits(spark)
+    commits = snaps.commits(spark) if commits is None else commits
     if not commits:
         return log
     upto = int(commits[-1][1].removeprefix("upto-"))
-    return snaps.current(spark).unionByName(log.where(F.col("batch_id") > F.lit(upto)))
+    return spark.read.parquet(commits[-1][2]).unionByName(log.where(F.col("batch_id") > F.lit(upto)))
 
 
 def current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
@@ -62,9 +62,10 @@ def current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
 
 def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> bool:
     """Snapshot the current table; False if no batch arrived since the last snapshot."""
-    log = spark.read.parquet(path)
-    upto = log.agg(F.max("batch_id")).first()[0]
-    if upto is None:
+    upto = spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
+    snaps = _snapshots(path)
+    commits = snaps.commits(spark)
+    if upto is None or f"upto-{upto}" in {b for _, b, _ in commits}:
         return False
-    snapshot = _latest(_with_snapshot(spark, path).where(F.col("batch_id") <= F.lit(upto)), keys)
-    return _snapshots(path).commit(snapshot, f"upto-{upto}")
+    snapshot = _latest(_with_snapshot(spark, path, commits).where(F.col("batch_id") <= F.lit(upto)), keys)
+    return snaps.commit(snapshot, f"upto-{upto}", commits)

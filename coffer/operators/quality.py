@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -67,6 +67,28 @@ def resent_conflicts(entries: DataFrame, entry: str = "entry_id") -> DataFrame:
     )
 
 
+def master_changes(master: DataFrame, key: str = "vault_id") -> DataFrame:
+    """Per key, every record whose name or location differs from the key's previous record.
+
+    Records are ordered by ``updated_at``, then name and location with nulls last;
+    nulls compare equal to nulls. The window is per key, over that key's master
+    records only.
+    """
+    order = Window.partitionBy(key).orderBy(
+        F.col("updated_at"), F.col("name").asc_nulls_last(), F.col("location").asc_nulls_last()
+    )
+    with_prev = master.select(
+        key, "updated_at", "name", "location",
+        F.lag("name").over(order).alias("old_name"),
+        F.lag("location").over(order).alias("old_location"),
+        F.row_number().over(order).alias("_seq"),
+    )
+    changed = (F.col("_seq") > 1) & (~F.col("name").eqNullSafe(F.col("old_name")) | ~F.col("location").eqNullSafe(F.col("old_location")))
+    return with_prev.where(changed).select(
+        key, "updated_at", "old_name", F.col("name").alias("new_name"), "old_location", F.col("location").alias("new_location")
+    )
+
+
 def ledger_profile(entries: DataFrame, master: DataFrame, key: str = "vault_id") -> DataFrame:
     """One row of quality figures: rows, distinct rows and entries, nulls, blank notes, late rows, unknown vaults.
 

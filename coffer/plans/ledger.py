@@ -274,3 +274,24 @@ SELECT CAST(DATE '1970-01-01' + CAST(epoch_us(booked_at) // 86400000000 AS INTEG
        count(*) AS entries
 FROM vault_entries GROUP BY 1, 2
 """
+
+
+def vault_wealth_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vault's cumulative coins and their value in euro at the end of every booking month with entries."""
+    monthly = balances.monthly_flow(tables.entries(spark, tables_dir)).withColumnRenamed("month", "day")
+    running = balances.running_balances(monthly).withColumnRenamed("day", "month")
+    return running.select("vault_id", "month", *COINS, valuation.value_in_euro().alias("value_euro"))
+
+
+VAULT_WEALTH_HISTORY_SQL = f"""
+SELECT vault_id, month, gold, silver, euro,
+       CAST(gold AS DOUBLE) * CAST(52.0 AS DOUBLE) + CAST(silver AS DOUBLE) * CAST(5.2 AS DOUBLE) + CAST(euro AS DOUBLE) AS value_euro
+FROM (
+  SELECT vault_id, month,
+         CAST(sum(g) OVER w AS BIGINT) AS gold, CAST(sum(s) OVER w AS BIGINT) AS silver, CAST(sum(e) OVER w AS BIGINT) AS euro
+  FROM (SELECT vault_id, month, sum(gold) AS g, sum(silver) AS s, sum(euro) AS e FROM (
+          SELECT vault_id,
+                 CAST(date_trunc('month', DATE '1970-01-01' + CAST(epoch_us(booked_at) // 86400000000 AS INTEGER)) AS DATE) AS month,
+                 {COINS_SQL} FROM vault_entries) t GROUP BY vault_id, month) m
+  WINDOW w AS (PARTITION BY vault_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) r
+"""

@@ -326,3 +326,17 @@ SELECT c.location, f.month, count(*) AS entries, CAST(sum(gold) AS BIGINT) AS go
 FROM f JOIN cur c ON f.vault_id = c.vault_id
 GROUP BY c.location, f.month
 """
+
+
+def master_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name or location changes between consecutive master records of each vault."""
+    return quality.master_changes(tables.master(spark, tables_dir))
+
+
+MASTER_CHANGES_SQL = """
+SELECT vault_id, updated_at, old_name, name AS new_name, old_location, location AS new_location FROM (
+  SELECT *, lag(name) OVER w AS old_name, lag(location) OVER w AS old_location, row_number() OVER w AS seq
+  FROM vault_master
+  WINDOW w AS (PARTITION BY vault_id ORDER BY updated_at, name ASC NULLS LAST, location ASC NULLS LAST)) t
+WHERE seq > 1 AND (name IS DISTINCT FROM old_name OR location IS DISTINCT FROM old_location)
+"""

@@ -27,6 +27,8 @@ PAIRS = {
     "custom_token_balances": (ledger.custom_token_balances, ledger.CUSTOM_TOKEN_BALANCES_SQL),
     "vault_running_balance": (ledger.vault_running_balance, ledger.VAULT_RUNNING_BALANCE_SQL),
     "arrival_delay_profile": (ledger.arrival_delay_profile, ledger.ARRIVAL_DELAY_PROFILE_SQL),
+    "vault_wealth_history": (ledger.vault_wealth_history, ledger.VAULT_WEALTH_HISTORY_SQL),
+    "master_changes": (vaults.master_changes, vaults.MASTER_CHANGES_SQL),
     "balances_distinct_entries": (ledger.balances_distinct_entries, ledger.BALANCES_DISTINCT_ENTRIES_SQL),
     "join_master": (vaults.join_master, vaults.JOIN_MASTER_SQL),
     "totals_by_name": (vaults.totals_by_name, vaults.TOTALS_BY_NAME_SQL),

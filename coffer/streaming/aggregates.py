@@ -16,11 +16,30 @@ from coffer.functions.text import COINS, coin_columns
 from coffer.streaming.changelog import batch_writer
 
 
-def _start(agg: DataFrame, out_path: str, checkpoint: str, trigger: dict | None, name: str | None) -> StreamingQuery:
+def _start(agg: DataFrame, out_path: str, checkpoint: str, trigger: dict | None, name: str | None, state_partitions: int | None) -> StreamingQuery:
     writer = agg.writeStream.outputMode("update").foreachBatch(batch_writer(out_path)).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    writer = writer.trigger(**(trigger or {"availableNow": True}))
+    return start_with_partitions(writer, agg.sparkSession, state_partitions)
+
+
+def start_with_partitions(writer, spark, state_partitions: int | None) -> StreamingQuery:
+    """Start a stream whose state is split into ``state_partitions`` partitions.
+
+    A stateful query takes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when it first starts and keeps it in its
+    checkpoint; adaptive execution does not resize it. The setting is changed only
+    while the query starts (the query copies the session then) and restored after.
+    """
+    if state_partitions is None:
+        return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def running_balances(entries: DataFrame) -> DataFrame:
@@ -29,9 +48,12 @@ def running_balances(entries: DataFrame) -> DataFrame:
     return counted.groupBy("vault_id").agg(*[F.sum(c).alias(c) for c in COINS])
 
 
-def start_balances(entries: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+def start_balances(
+    entries: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None, name: str | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Keep per-vault balances current in the changelog at ``out_path``."""
-    return _start(running_balances(entries), out_path, checkpoint, trigger, name)
+    return _start(running_balances(entries), out_path, checkpoint, trigger, name, state_partitions)
 
 
 def hourly_flow(entries: DataFrame, lateness: str = "42 days") -> DataFrame:
@@ -59,6 +81,9 @@ GROUP BY vault_id, hour_s
 """
 
 
-def start_hourly_flow(entries: DataFrame, out_path: str, checkpoint: str, lateness: str = "42 days", trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+def start_hourly_flow(
+    entries: DataFrame, out_path: str, checkpoint: str, lateness: str = "42 days", trigger: dict | None = None,
+    name: str | None = None, state_partitions: int | None = None,
+) -> StreamingQuery:
     """Keep hourly inflow current in the changelog at ``out_path``; late rows update their booking hour."""
-    return _start(hourly_flow(entries, lateness), out_path, checkpoint, trigger, name)
+    return _start(hourly_flow(entries, lateness), out_path, checkpoint, trigger, name, state_partitions)

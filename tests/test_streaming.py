@@ -98,3 +98,15 @@ def test_stream_file_ingest(spark, tmp_path):
     got = rows(spark.read.parquet(str(out / "t")).select("vault_id", "content", "file_name", "line_no"))
     assert got == [(1, "gold", "ledger/f0.csv", 2), (2, "a, b", "ledger/f1.csv", 2)]
     assert spark.read.parquet(str(out / "q")).count() == 2
+
+
+def test_state_partitions_apply_to_the_query_only(spark, tmp_path):
+    watched = tmp_path / "w"
+    spark.createDataFrame(_batches()[0], SCHEMA).coalesce(1).write.parquet(str(watched))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    q = aggregates.start_balances(
+        spark.readStream.schema(SCHEMA).parquet(str(watched)), str(tmp_path / "out"), str(tmp_path / "ck"), state_partitions=3
+    )
+    q.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert q.lastProgress["stateOperators"][0]["numShufflePartitions"] == 3

@@ -69,3 +69,23 @@ def test_distinct_counts_null_once_and_empty_is_zero(spark):
     df = spark.createDataFrame([(1,), (2,), (None,), (None,), (2,)], "vault_id BIGINT")
     assert approx_distinct(df).first()[0] == 3.0
     assert approx_distinct(df.limit(0)).first()[0] == 0.0
+
+
+def test_estimates_on_empty_and_null_only_input(spark):
+    from coffer.operators.approx import approx_quantiles, hot_keys
+
+    empty = spark.createDataFrame([], "vault_id BIGINT, v DOUBLE")
+    assert approx_quantiles(empty, "v").count() == 0
+    assert hot_keys(empty).count() == 0
+    nulls = spark.createDataFrame([(None, 1.0)] * 5, "vault_id BIGINT, v DOUBLE")
+    assert hot_keys(nulls).count() == 0
+    assert sorted(r.q for r in approx_quantiles(nulls, "v").collect()) == [0.5, 0.9, 0.99]
+
+
+def test_hot_keys_exact_counts_on_a_skewed_key(spark):
+    from coffer.operators.approx import hot_keys
+
+    # Made-up skew: key 7 holds a third of the rows, key 8 exactly 1%, the rest are singletons.
+    rows = [(7,)] * 1000 + [(8,)] * 30 + [(i,) for i in range(100, 2070)]
+    got = {r.vault_id: r.entries for r in hot_keys(spark.createDataFrame(rows, "vault_id BIGINT")).collect()}
+    assert got == {7: 1000, 8: 30}

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,7 +38,7 @@ def start_location_totals(entries: DataFrame, master: DataFrame, table: Versione
     )
 
 
-def current_leaders(table: VersionedTable, spark) -> DataFrame:
+def current_leaders(spark: SparkSession, table: VersionedTable) -> DataFrame:
     """For each coin, the location(s) with the largest total: coin, location, total."""
     totals = table.current(spark)
     if totals is None:

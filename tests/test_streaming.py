@@ -84,7 +84,7 @@ def test_stream_location_leaders(spark, tmp_path):
     master = spark.createDataFrame([(1, "a", "North"), (2, "b", "South"), (3, "c", "South")], "vault_id BIGINT, name STRING, location STRING")
     table, ck = VersionedTable(str(tmp_path / "t")), str(tmp_path / "ck")
     _drive(spark, tmp_path, lambda s: leaders.start_location_totals(s, master, table, ck))
-    got = rows(leaders.current_leaders(table, spark))
+    got = rows(leaders.current_leaders(spark, table))
     assert got == sorted([("gold", "North", 4), ("silver", "South", 1), ("euro", "North", 0), ("euro", "South", 0)], key=repr)
 
 

@@ -65,7 +65,7 @@ def build_index(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     """One row per distinct text: bucket, key, link, text_sha256, keep_id, group_size.
 
     ``keep_id`` is the document with the most code points in its original text, then the
-    smallest id; ``link`` numbers the texts that share a key. The rows are stored as one
+    smallest id, a null id last; ``link`` numbers the texts that share a key. The rows are stored as one
     folder per bucket in the session's shared folder. No documents give no rows.
     """
     spark = docs.sparkSession
@@ -73,16 +73,18 @@ def build_index(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     chars = F.char_length(text_or_empty(text))
     # Longest text first, then smallest id, as one number: both fit a fixed-width buffer,
     # so the grouping aggregates by hash instead of sorting whole texts.
-    preference = (_shifted(chars) - F.col(doc_id).cast("decimal(20,0)")).cast("decimal(38,0)")
+    no_id = F.lit(str(2**63)).cast("decimal(20,0)")
+    preference = (_shifted(chars) - F.coalesce(F.col(doc_id).cast("decimal(20,0)"), no_id)).cast("decimal(38,0)")
     distinct = (
         docs.select(norm.alias("norm"), F.xxhash64(norm).alias("key"), chars.alias("chars"), preference.alias("preference"))
         .groupBy("key", "norm")
         .agg(F.count(F.lit(1)).alias("group_size"), F.max("chars").alias("chars"), F.max("preference").alias("preference"))
     )
+    keep_id = _shifted(F.col("chars")) - F.col("preference")
     entries = stage(
         distinct.select(
             "key", F.sha2(F.col("norm").cast("binary"), 256).alias("text_sha256"),
-            (_shifted(F.col("chars")) - F.col("preference")).cast("bigint").alias("keep_id"), "group_size",
+            F.when(keep_id < no_id, keep_id).cast("bigint").alias("keep_id"), "group_size",
         ),
         "distinct-texts",
     )
@@ -117,7 +119,7 @@ def duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
         F.col(doc_id).alias("doc_id"), F.xxhash64(norm).alias("key"), F.sha2(norm.cast("binary"), 256).alias("text_sha256")
     )
     return probes.join(index, ["key", "text_sha256"]).select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 
 
@@ -128,11 +130,12 @@ def deduplicated(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     texts whatever the sizes of the groups.
     """
     norm = without_space(text)
-    index = build_index(docs, text, doc_id).select("keep_id", "key", "text_sha256")
+    known = F.coalesce(F.col("keep_id").cast("string"), F.lit("")).alias("keep")
+    index = build_index(docs, text, doc_id).select(known, "key", "text_sha256")
     rows = docs.select(
-        F.struct("*").alias("row"), F.col(doc_id).alias("keep_id"),
+        F.struct("*").alias("row"), F.coalesce(F.col(doc_id).cast("string"), F.lit("")).alias("keep"),
         F.xxhash64(norm).alias("key"), F.sha2(norm.cast("binary"), 256).alias("text_sha256"),
     )
-    same = Window.partitionBy("keep_id", "key", "text_sha256").orderBy("key")
-    found = rows.join(index, ["keep_id", "key", "text_sha256"])
+    same = Window.partitionBy("keep", "key", "text_sha256").orderBy("key")
+    found = rows.join(index, ["keep", "key", "text_sha256"])
     return found.withColumn("nth", F.row_number().over(same)).where("nth = 1").select("row.*")

@@ -12,9 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coffer.llm import bpe, exact_dedup, mixing, simhash, toxicity
+from coffer.llm import bpe, exact_dedup, html_text, language_model, mixing, neighbours, simhash, toxicity, url_filter, warc
 from coffer.llm.text import fold, word_count
 from coffer.operators.stage import stage
+from coffer.session import fresh_dir
 from coffer.sources.tables import read_table
 
 # Weight schedules the sources take in turn: one that fades over the run, one that grows
@@ -23,6 +24,14 @@ CURRICULUM = [[(0, 4), (1, 2)], [(0, 0.5), (1, 1.5)], [(0, 2), (1, 2)]]
 SHINGLE_WORDS = 3
 MAX_DIFFERING_BITS = 3
 TOKENIZER_FILE = "word_bpe_49k.json"
+NEIGHBOURS = 20
+URL_RULES = [
+    url_filter.Rule("allow", "org/"),
+    url_filter.Rule("block", "example.org/es/"),
+    url_filter.Rule("block", "example.org/en/1"),
+    url_filter.Rule("allow", "com/fr/"),
+    url_filter.Rule("block", "com/de/"),
+]
 
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,3 +86,39 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "row.doc_id", (fold("row.doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes every page to a WARC archive in the shared folder, equal payloads once, and lists the records read back."""
+    path = fresh_dir(spark, "archive")
+    warc.write_archive(warc.archive_records(read_table(spark, tables_dir, "pages"), "page_id", "url", "html"), path)
+    columns = "record_id string, record_type string, payload_digest string, refers_to string, payload_bytes bigint"
+    return warc.read_archive(spark, path, columns).select(
+        warc.page_key("record_id").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.page_key("refers_to").cast("bigint").alias("refers_to"),
+    )
+
+
+def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, with the host, the path and the rule that decided, if one did."""
+    pages = read_table(spark, tables_dir, "pages")
+    return pages.select("page_id", url_filter.judge("url", URL_RULES).alias("found")).select(
+        "page_id", "found.host", "found.path", "found.rule", "found.verdict", "found.strict_terms", "found.soft_terms"
+    )
+
+
+def render_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's title and visible text, laid out as on screen."""
+    pages = read_table(spark, tables_dir, "pages")
+    return pages.select("page_id", html_text.visible_text("html").alias("found")).select("page_id", "found.title", "found.text")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty nearest other vectors of every twentieth embedding."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return neighbours.search(vectors, vectors.where(F.col("vec_id") % 20 == 0), NEIGHBOURS)
+
+
+def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability under a language model trained on nine tenths of the documents."""
+    return language_model.score_documents(read_table(spark, tables_dir, "documents"), fold("doc_id", 10) == 0)

@@ -41,6 +41,14 @@ def test_negative_and_extreme_ids(spark):
     assert {r.keep_id for r in exact_dedup.duplicate_groups(docs).collect()} == {-5}
 
 
+def test_null_ids(spark):
+    docs = spark.createDataFrame([(None, "a  b"), (3, "ab"), (None, "c"), (4, "a b")], "doc_id bigint, text string")
+    assert {(r.doc_id, r.keep_id, r.kept) for r in exact_dedup.duplicate_groups(docs).collect()} == {
+        (None, None, True), (3, None, False), (4, None, False)
+    }
+    assert sorted(r.text for r in exact_dedup.deduplicated(docs).collect()) == ["a  b", "c"]
+
+
 def test_only_overfull_buckets_split():
     slots = {0: 5, 1: 5, 2: 5, 3: 5, 8: 1, 15: 1}
     directory = exact_dedup.split_buckets(slots, capacity=10, max_depth=4)

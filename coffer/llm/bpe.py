@@ -23,7 +23,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Encoded words kept by a worker; beyond it the store starts anew.
-_KEPT_WORDS = 400_000
+_KEPT_WORDS = 300_000
 
 
 def _byte_symbols() -> list[str]:
@@ -33,6 +33,10 @@ def _byte_symbols() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, np.int32).tobytes()
+
+
 class Vocabulary:
     """The merge ranks and symbols of one tokenizer, and the words encoded so far."""
 
@@ -50,7 +54,7 @@ class Vocabulary:
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.symbols = _byte_symbols()
         self.kept: dict[bytes, bytes] = {}
-        self.kept_words: dict[str, list[int]] = {}
+        self.kept_words: dict[str, bytes] = {}
 
     def merge(self, word: str) -> list[int]:
         """Token ids of one word.
@@ -86,12 +90,12 @@ class Vocabulary:
                 offer(before[left], left)
         return [i for i in ids if i >= 0]
 
-    def encode_piece(self, piece: str) -> list[int]:
+    def encode_piece(self, piece: str) -> bytes:
         """Token ids of any text; special tokens written out in it stand for themselves."""
-        ids: list[int] = []
+        ids = b""
         for part in self.specials.split(piece) if self.specials else [piece]:
             if part in self.special:
-                ids.append(self.special[part])
+                ids += _packed([self.special[part]])
                 continue
             # Each capital sigma is lowered alone, whatever its place in the word.
             plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
@@ -100,7 +104,7 @@ class Vocabulary:
                 if found is None:
                     if len(self.kept_words) >= _KEPT_WORDS:
                         self.kept_words.clear()
-                    found = self.kept_words[word] = self.merge(word)
+                    found = self.kept_words[word] = _packed(self.merge(word))
                 ids += found
         return ids
 
@@ -109,7 +113,7 @@ class Vocabulary:
         kept = self.kept
         pieces = text.split()
         for piece in {p for p in pieces if p not in kept}:
-            kept[piece] = np.array(self.encode_piece(piece.decode("utf-8", "replace")), np.int32).tobytes()
+            kept[piece] = self.encode_piece(piece.decode("utf-8", "replace"))
         ids = b"".join(map(kept.__getitem__, pieces))
         if len(kept) > _KEPT_WORDS:
             kept.clear()

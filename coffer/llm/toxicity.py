@@ -24,7 +24,7 @@ HASH_BITS = 20
 _INTERCEPT = 2**HASH_BITS
 _PUNCTUATION = b".,;:!?\"'()[]{}<>*-_"
 _NEIGHBOUR, _SKIP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-_KEPT_WORDS = 500_000
+_KEPT_WORDS = 200_000
 _word_hashes: dict[bytes, int] = {}
 
 
@@ -92,7 +92,7 @@ def _fit(texts: list[bytes], labels: np.ndarray, how: Settings) -> Model:
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
         return np.where(np.abs(z) <= l1, 0.0, (np.sign(z) * l1 - z) / ((how.beta + np.sqrt(n)) / how.alpha + how.l2))
 
-    rows = [np.append(np.unique(_hashed(t)), _INTERCEPT) for t in texts]
+    rows = [np.append(np.unique(_hashed(t)), _INTERCEPT).astype(np.int32) for t in texts]
     for _ in range(how.passes):
         for x, label in zip(rows, labels):
             zx, nx = z[x], n[x]

@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from coffer.llm.text import text_or_empty
 from coffer.operators.stage import stage
 
-CHUNK_TOKENS = 4_000_000
+CHUNK_TOKENS = 1_500_000
 # Tokens whose hashes one task sums; this sets the number of hash ranges.
-RANGE_TOKENS = 4_000_000
+RANGE_TOKENS = 2_000_000
 ADDED = 0.1
 _CONTEXT_BUCKETS = 48
 _BINS_PER_OCTAVE = 2

@@ -22,8 +22,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Encoded words kept by a worker; beyond it the store starts anew.
-_KEPT_WORDS = 300_000
+# Encoded pieces between white space, and words, that a worker keeps; beyond it a store starts anew.
+_KEPT_PIECES = 300_000
+_KEPT_WORDS = 700_000
 
 
 def _byte_symbols() -> list[str]:
@@ -43,16 +44,20 @@ class Vocabulary:
     def __init__(self, definition: str) -> None:
         spec = json.loads(definition)
         model = spec["model"]
-        self.end = model["end_of_word_suffix"]
+        end = model["end_of_word_suffix"]
         self.ids: dict[str, int] = model["vocab"]
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.strings = {i: s for s, i in (self.ids | special).items()}
-        pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
-        self.merges = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+        self.ranks = {self.ids[a] << 32 | self.ids[b]: rank for rank, (a, b) in enumerate(pairs)}
+        self.pairs = [*self.ranks]
+        self.merged = [self.ids[a + b] for a, b in pairs]
         self.special = special
-        self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
+        self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.symbols = _byte_symbols()
+        # A byte's first token id, inside a word and at its end.
+        self.first_ids = [self.ids[s] for s in _byte_symbols()]
+        self.last_ids = [self.ids[s + end] for s in _byte_symbols()]
         self.kept: dict[bytes, bytes] = {}
         self.kept_words: dict[str, bytes] = {}
 
@@ -62,43 +67,47 @@ class Vocabulary:
         Symbols form a doubly linked list. A heap holds the pairs that can merge, lowest
         rank first, then leftmost; a pair whose symbols have changed since is skipped.
         """
-        text = [self.symbols[b] for b in word.encode("utf-8", "replace")]
-        text[-1] += self.end
-        ids = [self.ids[s] for s in text]
-        after = [*range(1, len(ids)), -1]
-        before = [*range(-1, len(ids) - 1)]
-        heap: list[tuple[int, int, int, int, int]] = []
-
-        def offer(left: int, right: int) -> None:
-            found = self.merges.get((ids[left], ids[right]))
-            if found:
-                heapq.heappush(heap, (found[0], left, ids[left], ids[right], found[1]))
-
-        for i in range(len(ids) - 1):
-            offer(i, i + 1)
+        data = word.encode("utf-8", "replace")
+        ids = [self.first_ids[b] for b in data[:-1]]
+        ids.append(self.last_ids[data[-1]])
+        last = len(ids) - 1
+        after, before = [*range(1, last + 2)], [*range(-1, last)]
+        rank_of, pair_of = self.ranks.get, self.pairs
+        heap = []
+        for left in range(last):
+            rank = rank_of(ids[left] << 32 | ids[left + 1])
+            if rank is not None:
+                heap.append(rank << 32 | left)
+        heapq.heapify(heap)
         while heap:
-            _, left, a, b, merged = heapq.heappop(heap)
+            entry = heapq.heappop(heap)
+            rank, left = entry >> 32, entry & 0xFFFFFFFF
             right = after[left]
-            if right < 0 or ids[left] != a or ids[right] != b:
+            if right > last or ids[left] << 32 | ids[right] != pair_of[rank]:
                 continue
-            ids[left], ids[right] = merged, -1
-            after[left] = after[right]
-            if after[left] >= 0:
-                before[after[left]] = left
-                offer(left, after[left])
-            if before[left] >= 0:
-                offer(before[left], left)
+            ids[left], ids[right] = self.merged[rank], -1
+            after[left] = right = after[right]
+            if right <= last:
+                before[right] = left
+                rank = rank_of(ids[left] << 32 | ids[right])
+                if rank is not None:
+                    heapq.heappush(heap, rank << 32 | left)
+            if left:
+                prior = before[left]
+                rank = rank_of(ids[prior] << 32 | ids[left])
+                if rank is not None:
+                    heapq.heappush(heap, rank << 32 | prior)
         return [i for i in ids if i >= 0]
 
     def encode_piece(self, piece: str) -> bytes:
         """Token ids of any text; special tokens written out in it stand for themselves."""
         ids = b""
-        for part in self.specials.split(piece) if self.specials else [piece]:
+        for part in self.specials.split(piece) if any(s in piece for s in self.special) else [piece]:
             if part in self.special:
                 ids += _packed([self.special[part]])
                 continue
             # Each capital sigma is lowered alone, whatever its place in the word.
-            plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+            plain = (part if part.isascii() else unicodedata.normalize("NFC", part).replace("Σ", "σ")).lower()
             for word in self.words.findall(plain):
                 found = self.kept_words.get(word)
                 if found is None:
@@ -115,7 +124,7 @@ class Vocabulary:
         for piece in {p for p in pieces if p not in kept}:
             kept[piece] = self.encode_piece(piece.decode("utf-8", "replace"))
         ids = b"".join(map(kept.__getitem__, pieces))
-        if len(kept) > _KEPT_WORDS:
+        if len(kept) > _KEPT_PIECES:
             kept.clear()
         return ids
 

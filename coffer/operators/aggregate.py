@@ -21,9 +21,15 @@ def distinct_key_count(df: DataFrame, key: str = "vault_id", name: str = "vaults
 def dedup_by_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """One row per key (null is one group): the row first by ``order`` ascending, nulls first.
 
-    Rows equal in ``order`` must be identical for the survivor to be fixed; the
-    aggregate is partial before the shuffle, so hot keys collapse map-side.
+    Rows equal in ``order`` must be identical for the survivor to be fixed. Each key's
+    first value of the leading order column is found by a hash aggregate over narrow rows;
+    only the rows that hold it are then compared in full.
     """
+    lead = order[0]
+    firsts = df.groupBy(key).agg(F.min(lead).alias("_low"), F.max(F.col(lead).isNull()).alias("_null")).select(
+        F.col(key).alias("_key"), F.when(~F.col("_null"), F.col("_low")).alias("_first")
+    )
+    df = df.join(firsts, F.col(key).eqNullSafe(F.col("_key")) & F.col(lead).eqNullSafe(F.col("_first"))).drop("_key", "_first")
     others = [c for c in df.columns if c != key and c not in order]
     best = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in others])).alias("_best")
     return df.groupBy(key).agg(best).select(key, *[F.col(f"_best.{c}").alias(c) for c in df.columns if c != key])

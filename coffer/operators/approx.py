@@ -1,4 +1,4 @@
-"""One-pass, small-memory estimates: distinct vaults, value quantiles and hot keys."""
+"""One-pass figures about keys and values: distinct vaults and value quantiles, both estimated, and hot keys."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coffer.operators.stage import stage
+
 
 def approx_distinct(df: DataFrame, key: str = "vault_id", rsd: float = 0.02, buckets: int = 64, name: str = "vaults") -> DataFrame:
     """One row: an estimate of distinct ``key`` values, plus one if a null is present.
@@ -42,25 +44,14 @@ def approx_quantiles(df: DataFrame, value: str, qs: Sequence[float] = (0.5, 0.9,
     return est.where(F.col("_v").isNotNull()).select(F.inline(pairs))
 
 
-def hot_keys(df: DataFrame, key: str = "vault_id", share: float = 0.01, sample_rows: int = 2_000_000, seed: int = 17) -> DataFrame:
-    """Keys holding at least ``share`` of all rows (null keys left out), with their row counts.
+def hot_keys(df: DataFrame, key: str = "vault_id", share: float = 0.01) -> DataFrame:
+    """Keys holding at least ``share`` of all rows (null keys left out), with their exact row counts.
 
-    Candidates come from a uniform sample of about ``sample_rows`` rows: a key is a
-    candidate if it holds at least half of ``share`` of the sample, so at most
-    ``max(2 / share, 200)`` candidates exist (the bound that lets them be broadcast).
-    The candidate floor uses the expected sample size, which is enough since it sits
-    at half the threshold. Their exact counts are then taken in one more pass, and
-    keys under ``share`` of the rows are dropped. Inputs smaller than the sample are
-    read in full.
+    One pass counts the rows per key, combined before the shuffle, and is staged; the
+    total is the sum of those counts.
     """
     if not 0 < share < 1:
         raise ValueError("share must lie strictly between 0 and 1")
-    total = df.count()
-    if total == 0:
-        return df.select(F.col(key), F.lit(0).cast("bigint").alias("entries")).limit(0)
-    fraction = min(1.0, sample_rows / total)
-    sample = df.select(key) if fraction >= 1.0 else df.select(key).sample(False, fraction, seed)
-    floor = max(1, int(total * fraction * share / 2))
-    candidates = sample.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") >= floor).select(key)
-    exact = df.select(key).join(F.broadcast(candidates), key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("entries"))
-    return exact.where(F.col("entries") >= F.lit(share * total))
+    counts = stage(df.groupBy(key).agg(F.count(F.lit(1)).alias("entries")), "key-counts")
+    total = counts.agg(F.coalesce(F.sum("entries"), F.lit(0))).scalar()
+    return counts.where(F.col(key).isNotNull() & (F.col("entries") >= F.lit(share) * total))

@@ -117,12 +117,12 @@ def token_balances(entries: DataFrame, tokens: Sequence[str], key: str = "vault_
 def first_per_entry(entries: DataFrame, order: Sequence[str] = ("loaded_at", "vault_id", "content", "booked_at"), entry: str = "entry_id") -> DataFrame:
     """One row per entry id: the first by ``order`` ascending, nulls first, text by code point.
 
-    ``min`` of a struct compares field by field with nulls first; it aggregates
-    partially before the shuffle, so repeated deliveries collapse map-side.
+    ``min`` of a struct compares field by field with nulls first. Few rows share an entry
+    id, so rows are dealt out by it first and sorted once, not before and after a shuffle.
     """
     others = [c for c in entries.columns if c != entry and c not in order]
     best = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in others])).alias("_best")
-    return entries.groupBy(entry).agg(best).select(entry, *[F.col(f"_best.{c}").alias(c) for c in [*order, *others]])
+    return entries.repartition(entry).groupBy(entry).agg(best).select(entry, *[F.col(f"_best.{c}").alias(c) for c in [*order, *others]])
 
 
 def distinct_entry_balances(entries: DataFrame, key: str = "vault_id", text: str = "content") -> DataFrame:

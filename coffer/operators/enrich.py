@@ -25,10 +25,12 @@ def join_master(balances: DataFrame, master: DataFrame, key: str = "vault_id", f
 
 
 def paired(balances: DataFrame, master: DataFrame, key: str = "vault_id") -> DataFrame:
-    """The join as a pair of nested records: balance (key and coins) and master (key, name, location)."""
-    b = balances.select(F.struct(key, *COINS).alias("balance"))
-    m = master.select(F.struct(key, "name", "location").alias("master"))
-    return b.join(m, F.col(f"balance.{key}") == F.col(f"master.{key}"), "inner")
+    """The join as a pair of nested records: balance (key and coins) and master (key, name, location).
+
+    The join is on flat columns, which keeps the partitioning of aggregated balances.
+    """
+    joined = join_master(balances.select(key, *COINS), master, key, ("name", "location"))
+    return joined.select(F.struct(key, *COINS).alias("balance"), F.struct(key, "name", "location").alias("master"))
 
 
 def flatten_pairs(pairs: DataFrame) -> DataFrame:

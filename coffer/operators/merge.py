@@ -17,7 +17,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from coffer.operators.stage import stored
 
 _LOG_SCHEMA = "version BIGINT, batch STRING, path STRING"
 
@@ -33,10 +34,7 @@ class VersionedTable:
         return f"{self.root.rstrip('/')}/_commits"
 
     def _log(self, spark: SparkSession) -> DataFrame:
-        try:
-            return spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            return spark.createDataFrame([], _LOG_SCHEMA)
+        return stored(spark, self.log_path, _LOG_SCHEMA)
 
     def commits(self, spark: SparkSession) -> list[tuple[int, str, str]]:
         return [(r.version, r.batch, r.path) for r in self._log(spark).orderBy("version").collect()]

@@ -92,14 +92,14 @@ def master_changes(master: DataFrame, key: str = "vault_id") -> DataFrame:
 def ledger_profile(entries: DataFrame, master: DataFrame, key: str = "vault_id") -> DataFrame:
     """One row of quality figures: rows, distinct rows and entries, nulls, blank notes, late rows, unknown vaults.
 
-    Identical rows are grouped first (a partial aggregate collapses exact repeats
-    before the shuffle); every figure but one is then an aggregate over the groups,
+    Rows are dealt out by entry id and identical ones grouped there, so their text is
+    shuffled and sorted once; every figure but one is then an aggregate over the groups,
     weighted by their sizes, with the distinct entry ids counted in the same
     aggregate. Unknown-vault rows come from a second scan that reads only the vault
     id, counted per vault and anti-joined with the master's ids.
     """
     cols = ["entry_id", key, "content", "booked_at", "loaded_at"]
-    grouped = entries.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    grouped = entries.select(*cols).repartition("entry_id").groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     late = (F.unix_micros("loaded_at") - F.unix_micros("booked_at")) > F.lit(_MICROS_PER_HOUR)
     blank = F.col("content").isNotNull() & (F.trim(F.col("content")) == F.lit(""))
 

@@ -19,7 +19,7 @@ from coffer.operators import balances, enrich, ranking
 from coffer.operators.stage import stage
 from coffer.operators.aggregate import label_list
 from coffer.plans.sql import BALANCES_SQL, JOINED_SQL, totals_sql
-from coffer.session import fresh_dir
+from coffer.session import job_dir
 from coffer.sources import files, tables
 
 REPORT_COLUMNS = (
@@ -96,13 +96,13 @@ def run_job(ledger: DataFrame, master: DataFrame, out_dir: str) -> DataFrame:
 
 def full_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole job over the stored ledger and master tables."""
-    out = fresh_dir(spark, "full_report")
+    out = job_dir(spark, "full_report", tables_dir)
     return run_job(tables.entries(spark, tables_dir), tables.master(spark, tables_dir), out)
 
 
 def balances_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the balances as one CSV file ordered by vault id and return what it reads back."""
-    out = fresh_dir(spark, "balances_export") + "/balances.csv"
+    out = job_dir(spark, "balances_export", tables_dir) + "/balances.csv"
     bal = balances.vault_balances(tables.entries(spark, tables_dir))
     files.write_csv(bal, out, order_by=[F.col("vault_id").asc_nulls_first()])
     return files.read_csv(spark, out, schema="vault_id BIGINT, gold BIGINT, silver BIGINT, euro BIGINT")

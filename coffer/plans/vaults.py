@@ -72,7 +72,7 @@ MAX_GROUP_TOTAL_SQL = "\nUNION ALL\n".join(
 
 
 def _leaders(spark: SparkSession, tables_dir: str, group: str, coin: str) -> DataFrame:
-    return ranking.leaders(stage(enrich.totals_by(_joined(spark, tables_dir), group), "totals"), group, coin)
+    return ranking.leaders(stage(enrich.totals_by(_joined(spark, tables_dir), group, (coin,)), "totals"), group, coin)
 
 
 def top_name_gold(spark: SparkSession, tables_dir: str) -> DataFrame:

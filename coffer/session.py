@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -48,3 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one run's outputs."""
     return f"{shared_dir(spark)}/coffer/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def job_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The folder in the shared one that a job over ``tables_dir`` writes to on every run, replacing its last outputs."""
+    return f"{shared_dir(spark)}/coffer/jobs/{name}-{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"

@@ -37,14 +37,15 @@ def csv_options(sep: str = ",") -> dict[str, str]:
     }
 
 
-def read_csv(spark: SparkSession, path: str | list[str], sep: str = ",", schema=None, infer: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], sep: str = ",", schema=None, infer: bool = True, line_breaks: bool = False) -> DataFrame:
     """Scan delimited files with a header line.
 
     Column names come from the header. With ``schema`` the columns are bound by position
     to the declared types; otherwise types are inferred from all values when ``infer``.
-    Blank lines are skipped; a header line repeated inside a file is a row.
+    Blank lines are skipped; a header line repeated inside a file is a row. With
+    ``line_breaks`` quoted text may hold them, but a file is then read by one task.
     """
-    reader = spark.read.options(header="true", **csv_options(sep))
+    reader = spark.read.options(header="true", multiLine=str(line_breaks).lower(), **csv_options(sep))
     if schema is not None:
         reader = reader.schema(schema)
     else:

@@ -56,14 +56,14 @@ def start_balances(
     return _start(running_balances(entries), out_path, checkpoint, trigger, name, state_partitions)
 
 
-def hourly_flow(entries: DataFrame, lateness: str = "42 days") -> DataFrame:
+def hourly_flow(entries: DataFrame) -> DataFrame:
     """Streaming per vault and UTC booking hour: entries and coins.
 
-    The watermark trails the latest booking time by ``lateness``; rows booked later than
-    that still update their hour, and state for older hours is dropped. Hour windows
-    are aligned to the epoch, so they are UTC hours.
+    There is no watermark, so a row updates its hour however late it arrives; the state
+    holds one row per vault and hour with entries. Hour windows are aligned to the epoch,
+    so they are UTC hours.
     """
-    counted = entries.withWatermark("booked_at", lateness).select(
+    counted = entries.select(
         "vault_id", F.window("booked_at", "1 hour").alias("w"), *coin_columns("content")
     )
     agg = counted.groupBy("vault_id", "w").agg(F.count(F.lit(1)).alias("entries"), *[F.sum(c).alias(c) for c in COINS])
@@ -82,8 +82,8 @@ GROUP BY vault_id, hour_s
 
 
 def start_hourly_flow(
-    entries: DataFrame, out_path: str, checkpoint: str, lateness: str = "42 days", trigger: dict | None = None,
+    entries: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None,
     name: str | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep hourly inflow current in the changelog at ``out_path``; late rows update their booking hour."""
-    return _start(hourly_flow(entries, lateness), out_path, checkpoint, trigger, name, state_partitions)
+    return _start(hourly_flow(entries), out_path, checkpoint, trigger, name, state_partitions)

@@ -8,9 +8,7 @@ ids (the small side, which adaptive execution broadcasts when its measured size
 allows), and the batch is then anti-joined with those few seen ids, so no batch
 shuffles the whole kept table. A replayed batch compares only
 with earlier batches and overwrites its own partition, so it neither loses nor
-repeats rows. With ``lookback`` the anti-join reads only kept rows that arrived
-within that interval before the batch, which bounds the work when copies are known
-to arrive within it.
+repeats rows. A copy is dropped however long after the first delivery it arrives.
 """
 
 from __future__ import annotations
@@ -20,9 +18,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from coffer.operators.balances import first_per_entry
+from coffer.operators.stage import stored
 
 ARRIVAL_ORDER = ("loaded_at", "vault_id", "content", "booked_at")
 
@@ -30,20 +28,12 @@ ARRIVAL_ORDER = ("loaded_at", "vault_id", "content", "booked_at")
 KEPT_SCHEMA = "entry_id BIGINT, vault_id BIGINT, content STRING, booked_at TIMESTAMP, loaded_at TIMESTAMP, batch_id BIGINT"
 
 
-def deduper(path: str, lookback: str | None = None) -> Callable[[DataFrame, int], None]:
+def deduper(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         firsts = first_per_entry(batch, ARRIVAL_ORDER)
-        fresh = firsts
-        try:
-            kept = spark.read.schema(KEPT_SCHEMA).parquet(path).where(F.col("batch_id") < F.lit(batch_id))
-            if lookback is not None:
-                earliest = firsts.agg(F.min("loaded_at")).scalar()
-                kept = kept.where(F.col("loaded_at") >= earliest - F.expr(f"INTERVAL {lookback}"))
-            seen = kept.select("entry_id").join(firsts.select("entry_id"), "entry_id", "left_semi")
-            fresh = firsts.join(seen, "entry_id", "left_anti")
-        except AnalysisException:
-            pass
+        kept = stored(batch.sparkSession, path, KEPT_SCHEMA).where(F.col("batch_id") < F.lit(batch_id))
+        seen = kept.select("entry_id").join(firsts.select("entry_id"), "entry_id", "left_semi")
+        fresh = firsts.join(seen, "entry_id", "left_anti")
         (
             fresh.select("entry_id", "vault_id", "content", "booked_at", "loaded_at")
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -56,10 +46,10 @@ def deduper(path: str, lookback: str | None = None) -> Callable[[DataFrame, int]
     return write
 
 
-def start_dedup(entries: DataFrame, path: str, checkpoint: str, lookback: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+def start_dedup(entries: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append the first arrival of every entry id to the table at ``path``."""
     return (
-        entries.writeStream.foreachBatch(deduper(path, lookback))
+        entries.writeStream.foreachBatch(deduper(path))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -68,4 +58,4 @@ def start_dedup(entries: DataFrame, path: str, checkpoint: str, lookback: str |
 
 def kept_rows(spark, path: str) -> DataFrame:
     """The deduplicated ledger: one row per entry id, its first arrival."""
-    return spark.read.schema(KEPT_SCHEMA).parquet(path).select("entry_id", "vault_id", "content", "booked_at", "loaded_at")
+    return stored(spark, path, KEPT_SCHEMA).select("entry_id", "vault_id", "content", "booked_at", "loaded_at")

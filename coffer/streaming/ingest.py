@@ -10,31 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from coffer.plans.files import load_files
 from coffer.sources import delimited
-from coffer.sources.delimited import LEDGER_COLUMNS, LEDGER_HEADER, MASTER_COLUMNS, MASTER_HEADER
-
-_KINDS = {"ledger": (LEDGER_HEADER, LEDGER_COLUMNS), "master": (MASTER_HEADER, MASTER_COLUMNS)}
-
-
-def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(path)
-
 
 def loader(kind: str, table: str, quarantine: str, sep: str = ",") -> Callable[[DataFrame, int], None]:
-    header, columns = _KINDS[kind]
-
     def load(files: DataFrame, batch_id: int) -> None:
-        lines = delimited.number_lines(files)
-        checked = delimited.validate_records(lines, header, columns, sep).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            _write(delimited.valid_records(checked, columns), table)
-            _write(delimited.bad_records(checked), quarantine)
-        finally:
-            checked.unpersist()
+        load_files(delimited.number_lines(files), kind, table, quarantine, sep)
 
     return load
 

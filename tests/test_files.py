@@ -200,3 +200,47 @@ def test_line_numbers_survive_split_files(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     want = [("one.csv", i + 1, line) for i, line in enumerate(body)] + [("two.csv", 1, "a"), ("two.csv", 2, ""), ("two.csv", 3, "b")]
     assert result == sorted(want, key=repr)
+
+
+def _load(spark, tmp_path, kind, **texts):
+    folder = tmp_path / "in" / kind
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, text in texts.items():
+        (folder / f"{name}.csv").write_text(text)
+    table, quarantine = jobs.ingest(spark, str(tmp_path / "in"), kind, str(tmp_path / "out"))
+    return rows(jobs.read_ingested(spark, table, kind)), rows(jobs.read_quarantine(spark, quarantine).select("file_name", "line_no"))
+
+
+def test_reload_replaces_what_a_file_left_anywhere(spark, tmp_path):
+    good, bad = _load(spark, tmp_path, "ledger", a="vaultId,content\n1,x\nbad,y\n", b="vaultId,content\n2,z\n")
+    assert len(good) == 2 and bad == [("ledger/a.csv", 3)]
+    for _ in range(2):
+        good, bad = _load(spark, tmp_path, "ledger", a="vaultId,content\n1,x\n3,y\n", b="vaultId,content\nx2,z\n")
+        assert [r[:2] for r in good] == [(1, "x"), (3, "y")] and bad == [("ledger/b.csv", 2)]
+
+
+def test_fields_follow_each_header(spark, tmp_path):
+    good, bad = _load(
+        spark, tmp_path, "master",
+        plain="vaultId,name,location\n1,ann,here\n", swapped="source,location,vaultId,name\nx,there,2,bob\nsource,location,vaultId,name\n",
+    )
+    assert [r[:3] for r in good] == [(1, "ann", "here"), (2, "bob", "there")] and len(bad) == 1
+    with pytest.raises(ValueError, match="lacks location"):
+        _load(spark, tmp_path, "master", short="vaultId,name\n1,ann\n")
+
+
+def test_binding_checks_the_scanned_columns(spark, tmp_path):
+    def bound(text):
+        (tmp_path / "f.csv").write_text(text)
+        return jobs.bound_ledger(spark, str(tmp_path / "f.csv"))
+
+    assert rows(bound("extra,content,vaultId\n7,gold,1\n")) == [(1, "gold", 7)]
+    with pytest.raises(ValueError, match="content: missing"):
+        bound("vaultId\n1\n")
+    with pytest.raises(ValueError, match="vault_id: narrowing"):
+        bound("vaultId,content\nx1,gold\n")
+
+
+def test_line_breaks_survive_csv(spark, tmp_path):
+    df = spark.createDataFrame([(1, "a\nb"), (2, "a\rb"), (3, "a\r\nb\n"), (4, '"\n,')], "id BIGINT, text STRING")
+    assert rows(jobs.csv_round_trip(df, str(tmp_path / "csv"))) == rows(df)

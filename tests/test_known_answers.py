@@ -8,11 +8,10 @@ from coffer.operators import balances
 from coffer.plans.report import answers
 from tests.conftest import rows
 
-# Made-up sample master: ten vaults in three locations.
+# Made-up master: ten vaults in three places.
 MASTER = [
-    (1, "pikachu", "Paris"), (2, "mickey", "Prague"), (3, "daffy", "Frankfurt"), (4, "donald", "Paris"),
-    (5, "bugs", "Prague"), (6, "huey", "Frankfurt"), (7, "duey", "Prague"), (8, "louie", "Paris"),
-    (9, "matlida", "Prague"), (10, "downy", "Frankfurt"),
+    (1, "amber", "Quay"), (2, "birch", "Mill"), (3, "cedar", "Forge"), (4, "dune", "Quay"), (5, "elm", "Mill"),
+    (6, "fern", "Forge"), (7, "grove", "Mill"), (8, "heath", "Quay"), (9, "iris", "Mill"), (10, "juniper", "Forge"),
 ]
 
 
@@ -50,8 +49,8 @@ def test_known_answers(ledger, master):
     assert r.wealth_gold == pytest.approx(4967.223076923077, rel=1e-12)
     assert r.wealth_silver == pytest.approx(49672.23076923078, rel=1e-12)
     assert r.wealth_euro == pytest.approx(258295.59999999998, rel=1e-12)
-    assert (r.top_name_gold, r.top_name_silver, r.top_name_euro) == ("duey", "daffy", "huey")
-    assert (r.top_location_gold, r.top_location_silver, r.top_location_euro) == ("Prague", "Prague", "Prague")
+    assert (r.top_name_gold, r.top_name_silver, r.top_name_euro) == ("grove", "cedar", "fern")
+    assert (r.top_location_gold, r.top_location_silver, r.top_location_euro) == ("Mill", "Mill", "Mill")
 
 
 def test_balances_ignore_partitioning(ledger):

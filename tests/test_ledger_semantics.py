@@ -113,9 +113,9 @@ def test_empty_ledger(spark, master):
 
 
 def test_overflow_is_an_error(spark):
-    df = spark.createDataFrame([(1, 9223372036854775807), (1, 1)], "vault_id BIGINT, gold BIGINT")
-    with pytest.raises(Exception):
-        df.groupBy("vault_id").agg(F.sum("gold")).collect()
+    df = spark.createDataFrame([("a", 9223372036854775807, 0, 0), ("a", 1, 0, 0)], "name STRING, gold BIGINT, silver BIGINT, euro BIGINT")
+    with pytest.raises(Exception, match="OVERFLOW"):
+        enrich.totals_by(df, "name").collect()
 
 
 def test_dedup_survivor_is_fixed(spark):

@@ -43,13 +43,10 @@ def test_replayed_changelog_batch_changes_nothing(spark, tmp_path):
     assert rows(changelog.current(spark, path, ["vault_id"])) == once == sorted([(1, 7), (None, 1)], key=repr)
 
 
-def test_dedup_lookback_bounds_what_is_compared(spark, tmp_path):
+def test_a_copy_of_any_age_is_dropped(spark, tmp_path):
     t = dt.datetime(2026, 1, 1)
-    day = dt.timedelta(days=1)
-    write = dedup.deduper(str(tmp_path / "kept"), lookback="2 days")
-    write(spark.createDataFrame([(1, 1, "gold", t, t), (2, 2, "euro", t, t)], SCHEMA), 0)
-    # Entry 1 re-sent within the window is dropped; entry 2 re-sent after it passes again.
-    write(spark.createDataFrame([(1, 1, "gold", t, t + day), (3, 3, "x", t, t + 3 * day)], SCHEMA), 1)
-    write(spark.createDataFrame([(2, 2, "euro", t, t + 5 * day)], SCHEMA), 2)
-    kept = sorted((r.entry_id, r.loaded_at) for r in dedup.kept_rows(spark, str(tmp_path / "kept")).collect())
-    assert kept == [(1, t), (2, t), (2, t + 5 * day), (3, t + 3 * day)]
+    write = dedup.deduper(str(tmp_path / "kept"))
+    write(spark.createDataFrame([(1, 1, "gold", t, t)], SCHEMA), 0)
+    write(spark.createDataFrame([(1, 1, "gold", t, t + dt.timedelta(days=900)), (2, 2, "x", t, t)], SCHEMA), 1)
+    assert sorted(r.entry_id for r in dedup.kept_rows(spark, str(tmp_path / "kept")).collect()) == [1, 2]
+    assert dedup.kept_rows(spark, str(tmp_path / "nothing yet")).count() == 0

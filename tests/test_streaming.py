@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from coffer.operators import balances
 from coffer.operators.merge import VersionedTable
+from coffer.plans.files import read_ingested, read_quarantine
 from coffer.streaming import aggregates, changelog, dedup, ingest, leaders
 from tests.conftest import rows
 
@@ -13,13 +14,13 @@ SCHEMA = "entry_id BIGINT, vault_id BIGINT, content STRING, booked_at TIMESTAMP,
 
 
 def _batches():
-    """Made-up deliveries: a repeat, a re-send a day later, a note booked a month late."""
+    """Made-up deliveries: a repeat, a re-send a day later, a note that arrives two months late."""
     t = dt.datetime(2026, 1, 1)
     h = dt.timedelta(hours=1)
     return [
         [(1, 1, "gold gold", t, t + h), (2, None, "euro", t, t + h), (2, None, "euro", t, t + h)],
         [(3, 2, "silver gold", t + 2 * h, t + 3 * h), (1, 1, "gold gold", t, t + 30 * h)],
-        [(4, 1, None, t - 24 * 30 * h, t + 40 * h), (5, 3, "goldgold", t + 41 * h, t + 41 * h)],
+        [(4, 1, None, t - 24 * 60 * h, t + 40 * h), (5, 3, "goldgold", t + 41 * h, t + 41 * h)],
     ]
 
 
@@ -69,6 +70,8 @@ def test_stream_hourly_keeps_late_rows(spark, tmp_path):
     got = changelog.current(spark, out, ["vault_id", "hour"])
     assert got.count() == full.select("vault_id", F.date_trunc("hour", "booked_at")).distinct().count()
     assert got.agg(F.sum("entries")).first()[0] == full.count()
+    coins = got.groupBy("vault_id").agg(*[F.sum(c).alias(c) for c in ("gold", "silver", "euro")])
+    assert rows(coins) == rows(balances.vault_balances(full))
 
 
 def test_stream_dedup_keeps_first_arrival(spark, tmp_path):
@@ -95,9 +98,9 @@ def test_stream_file_ingest(spark, tmp_path):
     for n, text in enumerate(["vaultId,content\n1,gold\nx,bad\n", 'vaultId,content\n2,"a, b"\n3\n']):
         (watched / f"f{n}.csv").write_text(text)
         ingest.start_file_ingest(spark, str(watched), "ledger", str(out / "t"), str(out / "q"), str(out / "ck")).awaitTermination()
-    got = rows(spark.read.parquet(str(out / "t")).select("vault_id", "content", "file_name", "line_no"))
+    got = rows(read_ingested(spark, str(out / "t"), "ledger"))
     assert got == [(1, "gold", "ledger/f0.csv", 2), (2, "a, b", "ledger/f1.csv", 2)]
-    assert spark.read.parquet(str(out / "q")).count() == 2
+    assert read_quarantine(spark, str(out / "q")).count() == 2
 
 
 def test_state_partitions_apply_to_the_query_only(spark, tmp_path):

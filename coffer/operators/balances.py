@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from coffer.functions.text import COINS, coin_columns, substring_count, token_columns
 from coffer.functions.time import utc_day
+from coffer.operators.stage import stage
 
 
 def occurrences(entries: DataFrame, token: str, text: str = "content") -> DataFrame:
@@ -129,3 +130,14 @@ def distinct_entry_balances(entries: DataFrame, key: str = "vault_id", text: str
     """Balances counting each entry id once (its first delivery), with the number of kept entries."""
     kept = first_per_entry(entries.select("entry_id", "loaded_at", key, text, "booked_at"))
     return vault_balances(kept, key, text, with_entries=True)
+
+
+def dormant(entries: DataFrame, days: int, key: str = "vault_id", event_time: str = "booked_at") -> DataFrame:
+    """Keys whose last booking is more than ``days`` times 24 hours before the latest booking of all rows, with its time.
+
+    One pass finds each key's last booking; the latest of all is taken from that small
+    result. Rows without a key count for the latest booking only.
+    """
+    last = stage(entries.groupBy(key).agg(F.max(event_time).alias("last_booked_at")), "last-bookings")
+    latest = last.agg(F.max("last_booked_at")).scalar()
+    return last.where(F.col(key).isNotNull() & (F.col("last_booked_at") < latest - F.make_dt_interval(F.lit(days))))

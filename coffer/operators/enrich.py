@@ -41,3 +41,18 @@ def flatten_pairs(pairs: DataFrame) -> DataFrame:
 def totals_by(joined: DataFrame, group: str, coins: Sequence[str] = COINS) -> DataFrame:
     """Per group value as exact text (null is one group): each coin summed over the joined rows."""
     return joined.groupBy(group).agg(*[F.sum(c).alias(c) for c in coins])
+
+
+def concentration(joined: DataFrame, group: str = "location", key: str = "vault_id", coins: Sequence[str] = COINS) -> DataFrame:
+    """Per group (null is one): all its coins, and the key that holds most of them, with its coins and share.
+
+    Of keys with equally many the smallest is named; the share is null if the group has no
+    coins. Rows are summed per group and key first, so a group's rows shrink to one per key.
+    """
+    total = sum((F.col(c) for c in coins[1:]), F.col(coins[0]))
+    held = joined.groupBy(group, key).agg(F.sum(total).alias("held"))
+    largest = F.max(F.struct("held", (-F.col(key)).alias("key"))).alias("largest")
+    return held.groupBy(group).agg(F.sum("held").alias("coins"), largest).select(
+        group, "coins", (-F.col("largest.key")).alias(key), F.col("largest.held").alias("vault_coins"),
+        F.try_divide(F.col("largest.held").cast("double"), F.col("coins").cast("double")).alias("share"),
+    )

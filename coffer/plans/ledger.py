@@ -295,3 +295,17 @@ FROM (
                  {COINS_SQL} FROM vault_entries) t GROUP BY vault_id, month) m
   WINDOW w AS (PARTITION BY vault_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) r
 """
+
+
+DORMANT_DAYS = 30
+
+
+def vault_dormancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vaults without a booked deposit in the 30 days before the latest booking, with their last one."""
+    return balances.dormant(tables.entries(spark, tables_dir), DORMANT_DAYS)
+
+
+VAULT_DORMANCY_SQL = f"""
+SELECT vault_id, max(booked_at) AS last_booked_at FROM vault_entries WHERE vault_id IS NOT NULL GROUP BY vault_id
+HAVING max(booked_at) < (SELECT max(booked_at) FROM vault_entries) - INTERVAL {DORMANT_DAYS * 24} HOUR
+"""

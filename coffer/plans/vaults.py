@@ -340,3 +340,17 @@ SELECT vault_id, updated_at, old_name, name AS new_name, old_location, location
   WINDOW w AS (PARTITION BY vault_id ORDER BY updated_at, name ASC NULLS LAST, location ASC NULLS LAST)) t
 WHERE seq > 1 AND (name IS DISTINCT FROM old_name OR location IS DISTINCT FROM old_location)
 """
+
+
+def location_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location, the share of its coins that its largest vault holds."""
+    return enrich.concentration(_joined(spark, tables_dir))
+
+
+LOCATION_CONCENTRATION_SQL = f"""
+WITH held AS (SELECT location, vault_id, CAST(sum(gold + silver + euro) AS BIGINT) AS held FROM ({JOINED_SQL}) j GROUP BY location, vault_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY location ORDER BY held DESC, vault_id) AS place,
+                  CAST(sum(held) OVER (PARTITION BY location) AS BIGINT) AS coins FROM held)
+SELECT location, coins, vault_id, held AS vault_coins, CASE WHEN coins > 0 THEN CAST(held AS DOUBLE) / coins END AS share
+FROM ranked WHERE place = 1
+"""

@@ -30,6 +30,8 @@ PAIRS = {
     "vault_wealth_history": (ledger.vault_wealth_history, ledger.VAULT_WEALTH_HISTORY_SQL),
     "master_changes": (vaults.master_changes, vaults.MASTER_CHANGES_SQL),
     "balances_distinct_entries": (ledger.balances_distinct_entries, ledger.BALANCES_DISTINCT_ENTRIES_SQL),
+    "vault_dormancy": (ledger.vault_dormancy, ledger.VAULT_DORMANCY_SQL),
+    "location_concentration": (vaults.location_concentration, vaults.LOCATION_CONCENTRATION_SQL),
     "join_master": (vaults.join_master, vaults.JOIN_MASTER_SQL),
     "totals_by_name": (vaults.totals_by_name, vaults.TOTALS_BY_NAME_SQL),
     "totals_by_location": (vaults.totals_by_location, vaults.TOTALS_BY_LOCATION_SQL),
@@ -99,3 +101,10 @@ def test_plan_matches_reference_sql(spark, data_dir, folder, name):
     fn, sql = PAIRS[name]
     got = [tuple(r) for r in fn(spark, tables_dir).collect()]
     assert _same(got, _duck(tables_dir, sql))
+
+
+def test_sorted_plans_deliver_their_order(spark, data_dir):
+    tables_dir = os.path.join(data_dir, "odd")
+    full = [r.vault_id for r in ledger.balances_sorted(spark, tables_dir).collect()]
+    assert full == sorted(full, key=lambda v: (v is not None, v or 0))
+    assert [r.vault_id for r in ledger.balances_preview(spark, tables_dir).collect()] == full[:20]

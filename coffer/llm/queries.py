@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = F.get("moments", F.lit(0))
     return placed.select(
         "row.doc_id", "size", "source_size", "target", (F.size("moments") * F.col("size")).alias("taken"), first.alias("first_read")
-    ).orderBy(F.col("first_read").asc_nulls_last())
+    ).orderBy(F.col("first_read").asc_nulls_last(), "doc_id")
 
 
 def encode_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -28,7 +28,7 @@ from coffer.session import fresh_dir
 
 # Entries an index bucket may hold before it is split, and the most leading hash bits the
 # directory may use. A larger index gets larger buckets, so the directory stays bounded.
-BUCKET_CAPACITY = 20_000
+BUCKET_CAPACITY = 5_000
 MAX_DEPTH = 12
 
 

@@ -76,7 +76,7 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
     """A toxicity model from the labelled documents, without the fifth of them that is held out."""
     marked = labels.where(fold("doc_id", 5) != 0).select("doc_id", F.col("toxic").alias("label"))
-    return toxicity.train(docs.select("doc_id", "text").join(marked, "doc_id"))
+    return toxicity.train(docs, marked)
 
 
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

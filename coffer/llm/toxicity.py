@@ -107,23 +107,29 @@ def _fit(texts: list[bytes], labels: np.ndarray, how: Settings) -> Model:
     return Model(kept, w[kept])
 
 
-def train(labelled: DataFrame, how: Settings = Settings(), text: str = "text", label: str = "label", doc_id: str = "doc_id") -> Model:
-    """A model from documents with a label of 0 or 1; rows with another label or none are left out.
-
-    One task reads the bounded sample in the order of the id hash, so reruns agree. No
-    labelled documents give an empty model, which scores every text 0.5.
+def train(
+    docs: DataFrame, labels: DataFrame, how: Settings = Settings(), text: str = "text", label: str = "label", doc_id: str = "doc_id"
+) -> Model:
+    """A model from the documents that ``labels`` marks 0 or 1; rows with another label or none are left out.
+
+    A document with several labels counts as 1 if one of them is. The sample is drawn
+    from ids and labels alone, so only the texts that it holds are moved. One task reads
+    it in the order of the id hash, so reruns agree. No labelled documents give an empty
+    model, which scores every text 0.5.
     """
-    chosen = (
-        labelled.where(F.col(label).isin(0, 1))
-        .select(F.xxhash64(doc_id).alias("draw"), F.col(label).cast("double").alias("label"), text_or_empty(text).cast("binary").alias("text"))
-    )
+    marked = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(doc_id).alias("_id")).agg(F.max(label).cast("double").alias("_label"))
+    present = marked.join(docs.select(F.col(doc_id).alias("_id")), "_id", "left_semi")
+    drawn = present.withColumn("_draw", F.xxhash64("_id")).orderBy("_draw", "_id").limit(how.sample)
+    texts = docs.select(F.col(doc_id).alias("_id"), text_or_empty(text).cast("binary").alias("text"))
+    # The drawn ids are at most ``sample``; repeated documents can make their rows more.
+    chosen = texts.join(F.broadcast(drawn), "_id").select("_draw", "_label", "text").orderBy("_draw", "_label", "text").limit(how.sample)
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted((r for b in batches for r in zip(*(c.to_pylist() for c in b.columns))))
         model = _fit([t for _, _, t in rows], np.array([y for _, y, _ in rows]), how)
         yield pa.RecordBatch.from_arrays([pa.array(model.features), pa.array(model.weights)], ["feature", "weight"])
 
-    found = chosen.orderBy("draw").limit(how.sample).repartition(1).mapInArrow(fit, "feature bigint, weight double").toArrow()
+    found = chosen.repartition(1).mapInArrow(fit, "feature bigint, weight double").toArrow()
     return Model(found["feature"].to_numpy(), found["weight"].to_numpy())
 
 

@@ -19,7 +19,8 @@ def made_up(count, seed):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return toxicity.train(spark.createDataFrame(list(made_up(1500, 1)), "doc_id bigint, text string, label int"))
+    docs = spark.createDataFrame(list(made_up(1500, 1)), "doc_id bigint, text string, label int")
+    return toxicity.train(docs, docs)
 
 
 def test_held_out_accuracy(spark, model):
@@ -39,7 +40,17 @@ def test_odd_rows_and_clashing_columns(spark, model):
 
 def test_training_is_repeatable_and_needs_no_labels(spark):
     docs = spark.createDataFrame(list(made_up(200, 3)), "doc_id bigint, text string, label int")
-    a, b = toxicity.train(docs.repartition(2)), toxicity.train(docs.repartition(5))
+    a, b = toxicity.train(docs.repartition(2), docs), toxicity.train(docs.repartition(5), docs.repartition(3))
     assert a.features.tolist() == b.features.tolist() and a.weights.tolist() == b.weights.tolist()
-    empty = toxicity.train(docs.selectExpr("doc_id", "text", "cast(null as int) label"))
+    empty = toxicity.train(docs, docs.selectExpr("doc_id", "cast(null as int) label"))
     assert {r.score for r in toxicity.with_score(docs, empty).collect()} == {0.5}
+
+
+def test_repeated_and_unmatched_rows_keep_the_sample_bounded(spark):
+    docs = spark.createDataFrame(list(made_up(200, 4)), "doc_id bigint, text string, label int")
+    strangers = docs.selectExpr("-1 - doc_id as doc_id", "label")
+    labels = docs.select("doc_id", "label")
+    once = toxicity.train(docs, labels, toxicity.Settings(sample=100))
+    again = toxicity.train(docs, labels.union(labels).union(strangers), toxicity.Settings(sample=100))
+    assert once.features.tolist() == again.features.tolist() and once.weights.tolist() == again.weights.tolist()
+    assert toxicity.train(docs.union(docs), labels, toxicity.Settings(sample=100)).features.size > 0

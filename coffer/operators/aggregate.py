@@ -35,13 +35,15 @@ def dedup_by_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return df.groupBy(key).agg(best).select(key, *[F.col(f"_best.{c}").alias(c) for c in df.columns if c != key])
 
 
-def label_list(label: Column | str, null_text: str = "null") -> Column:
+def label_list(label: Column | str, null_text: str = "null", where: Column | str | None = None) -> Column:
     """Aggregate: the labels sorted by code point, null written as ``null_text``, joined by commas.
 
-    Repeats are kept; no rows gives the empty string.
+    Repeats are kept; no rows gives the empty string. Rows that ``where`` is false for give no label.
     """
-    c = F.col(label) if isinstance(label, str) else label
-    return F.array_join(F.array_sort(F.collect_list(F.coalesce(c, F.lit(null_text)))), ",")
+    text = F.coalesce(F.col(label) if isinstance(label, str) else label, F.lit(null_text))
+    if where is not None:
+        text = F.when(F.col(where) if isinstance(where, str) else where, text)
+    return F.array_join(F.array_sort(F.collect_list(text)), ",")
 
 
 def join_labels(df: DataFrame, group: str, label: str, labels_name: str = "labels", count_name: str = "records") -> DataFrame:

@@ -5,8 +5,8 @@ version directory and then appends one row to a commit log (version, batch id,
 path). Readers take the version the log names last. A batch id already in the log
 is skipped, so re-running a batch after a stop counts nothing twice; a version
 written but never logged is ignored. Old versions stay readable until removed by
-whoever owns the storage. The log holds one small row per batch and is the only
-thing read on the driver. A table has one writer at a time.
+whoever owns the storage. The log holds one small row per batch. A table has one
+writer at a time.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from coffer.operators.stage import stored
@@ -36,34 +36,27 @@ class VersionedTable:
     def _log(self, spark: SparkSession) -> DataFrame:
         return stored(spark, self.log_path, _LOG_SCHEMA)
 
-    def commits(self, spark: SparkSession) -> list[tuple[int, str, str]]:
-        return [(r.version, r.batch, r.path) for r in self._log(spark).orderBy("version").collect()]
+    def head(self, spark: SparkSession, batch: str | None = None) -> Row:
+        """version, batch and path of the newest commit, null before the first, and whether ``batch`` was ``merged`` before.
 
-    def merged_batches(self, spark: SparkSession) -> set[str]:
-        return {batch for _, batch, _ in self.commits(spark)}
+        The log is searched where it lies; only this row comes to the driver.
+        """
+        newest = F.max_by(F.struct("version", "batch", "path"), "version").alias("newest")
+        merged = F.coalesce(F.max(F.col("batch") == F.lit(batch)), F.lit(False)).alias("merged")
+        return self._log(spark).agg(newest, merged).select("newest.*", "merged").first()
 
     def current(self, spark: SparkSession) -> DataFrame | None:
         """The current contents, or None before the first commit."""
-        log = self.commits(spark)
-        if not log:
-            return None
-        return spark.read.parquet(log[-1][2])
-
-    def commit(self, df: DataFrame, batch: str, log: list[tuple[int, str, str]] | None = None) -> bool:
-        """Write ``df`` as the next version for ``batch``; False if the batch was merged before.
+        path = self.head(spark).path
+        return spark.read.parquet(path) if path else None
 
-        ``log`` is the commit log as read by the caller, to avoid reading it again.
-        """
-        spark = df.sparkSession
-        log = self.commits(spark) if log is None else log
-        if batch in {b for _, b, _ in log}:
-            return False
-        version = (log[-1][0] + 1) if log else 1
+    def commit(self, df: DataFrame, batch: str, head: Row) -> None:
+        """Write ``df`` as the version after ``head``, which the caller has read and found without ``batch``."""
+        version = (head.version or 0) + 1
         path = f"{self.root.rstrip('/')}/v{version:06d}-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
-        entry = spark.createDataFrame([(version, batch, path)], _LOG_SCHEMA)
+        entry = df.sparkSession.createDataFrame([(version, batch, path)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        return True
 
 
 def merge_sums(table: VersionedTable, batch_df: DataFrame, batch: str, key: str, measures: Sequence[str]) -> bool:
@@ -72,15 +65,16 @@ def merge_sums(table: VersionedTable, batch_df: DataFrame, batch: str, key: str,
     Null is one key. Returns False (and changes nothing) if ``batch`` was merged before.
     """
     spark = batch_df.sparkSession
-    log = table.commits(spark)
-    if batch in {b for _, b, _ in log}:
+    head = table.head(spark, batch)
+    if head.merged:
         return False
     incoming = batch_df.groupBy(key).agg(*[F.sum(m).alias(m) for m in measures])
-    current = spark.read.parquet(log[-1][2]) if log else None
+    current = spark.read.parquet(head.path) if head.path else None
     merged = incoming if current is None else current.select(key, *measures).unionByName(incoming).groupBy(key).agg(
         *[F.sum(m).alias(m) for m in measures]
     )
-    return table.commit(merged, batch, log)
+    table.commit(merged, batch, head)
+    return True
 
 
 def latest_record(df: DataFrame, key: str, stamp: str, tie_break: Sequence[str]) -> DataFrame:
@@ -102,8 +96,9 @@ def latest_record(df: DataFrame, key: str, stamp: str, tie_break: Sequence[str])
 def merge_latest(table: VersionedTable, batch_df: DataFrame, batch: str, key: str, stamp: str, tie_break: Sequence[str]) -> bool:
     """Merge records so that, per key, the latest ``stamp`` wins; an older record never replaces a newer one."""
     spark = batch_df.sparkSession
-    log = table.commits(spark)
-    if batch in {b for _, b, _ in log}:
+    head = table.head(spark, batch)
+    if head.merged:
         return False
-    both = batch_df if not log else spark.read.parquet(log[-1][2]).select(*batch_df.columns).unionByName(batch_df)
-    return table.commit(latest_record(both, key, stamp, tie_break), batch, log)
+    both = batch_df if not head.path else spark.read.parquet(head.path).select(*batch_df.columns).unionByName(batch_df)
+    table.commit(latest_record(both, key, stamp, tie_break), batch, head)
+    return True

@@ -66,11 +66,10 @@ def leaders_report(long_totals: DataFrame, groupings: Sequence[str] = GROUPINGS,
     """
     maxima = max_group_total(long_totals)
     top = long_totals.join(F.broadcast(maxima), ["grouping", "coin"]).where(F.col("total") == F.col("max_total"))
-    found = top.groupBy("grouping", "coin").agg(F.max("total").alias("total"), label_list("label").alias("labels"))
-    return (
-        _skeleton(long_totals, groupings, coins)
-        .join(F.broadcast(found), ["grouping", "coin"], "left")
-        .select("grouping", "coin", "total", F.coalesce("labels", F.lit("")).alias("labels"))
+    held = top.select("grouping", "coin", "total", "label", F.lit(True).alias("_held"))
+    cells = _skeleton(long_totals, groupings, coins).withColumn("_held", F.lit(False))
+    return held.unionByName(cells, allowMissingColumns=True).groupBy("grouping", "coin").agg(
+        F.max("total").alias("total"), label_list("label", where="_held").alias("labels")
     )
 
 

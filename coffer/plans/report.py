@@ -50,10 +50,10 @@ def leader_labels(joined: DataFrame) -> DataFrame:
         .where(F.col("total") == F.col("_m"))
         .select(F.concat(F.lit("top_location_"), "coin").alias("column"), F.col("location").alias("label"))
     )
-    found = names.unionByName(locs).groupBy("column").agg(label_list("label").alias("labels"))
     cells = F.array(*[F.lit(f"top_{g}_{c}") for g in ("name", "location") for c in COINS])
-    skeleton = joined.sparkSession.range(1).select(F.explode(cells).alias("column"))
-    return skeleton.join(F.broadcast(found), "column", "left").select("column", F.coalesce("labels", F.lit("")).alias("labels"))
+    empty = joined.sparkSession.range(1).select(F.explode(cells).alias("column"), F.lit(None).cast("string").alias("label"), F.lit(False).alias("_held"))
+    held = names.unionByName(locs).withColumn("_held", F.lit(True))
+    return held.unionByName(empty).groupBy("column").agg(label_list("label", where="_held").alias("labels"))
 
 
 def answers_from_balances(bal: DataFrame, master: DataFrame) -> DataFrame:

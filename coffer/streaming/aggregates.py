@@ -13,11 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coffer.functions.text import COINS, coin_columns
+from coffer.session import RECOMMENDED_CONF
 from coffer.streaming.changelog import batch_writer
+from coffer.streaming.owner import owned
+
+# Columns of the two changelogs.
+BALANCES_SCHEMA = "vault_id BIGINT, gold BIGINT, silver BIGINT, euro BIGINT"
+HOURLY_SCHEMA = "vault_id BIGINT, hour TIMESTAMP, entries BIGINT, gold BIGINT, silver BIGINT, euro BIGINT"
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 def _start(agg: DataFrame, out_path: str, checkpoint: str, trigger: dict | None, name: str | None, state_partitions: int | None) -> StreamingQuery:
-    writer = agg.writeStream.outputMode("update").foreachBatch(batch_writer(out_path)).option("checkpointLocation", checkpoint)
+    writer = agg.writeStream.outputMode("update").foreachBatch(owned(out_path, batch_writer(out_path))).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -25,21 +33,24 @@ def _start(agg: DataFrame, out_path: str, checkpoint: str, trigger: dict | None,
 
 
 def start_with_partitions(writer, spark, state_partitions: int | None) -> StreamingQuery:
-    """Start a stream whose state is split into ``state_partitions`` partitions.
+    """Start a stream whose state lies in RocksDB, off the heap, split into ``state_partitions`` partitions.
 
-    A stateful query takes its number of state partitions from
-    ``spark.sql.shuffle.partitions`` when it first starts and keeps it in its
-    checkpoint; adaptive execution does not resize it. The setting is changed only
+    A stateful query takes its kind of store, and its number of state partitions from
+    ``spark.sql.shuffle.partitions``, when it first starts and keeps both in its
+    checkpoint; adaptive execution does not resize it. The settings are changed only
     while the query starts (the query copies the session then) and restored after.
     """
-    if state_partitions is None:
-        return writer.start()
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    wanted = {_STATE_STORE: RECOMMENDED_CONF[_STATE_STORE]}
+    if state_partitions is not None:
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    previous = {name: spark.conf.get(name) for name in wanted}
     try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
         return writer.start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for name, value in previous.items():
+            spark.conf.set(name, value)
 
 
 def running_balances(entries: DataFrame) -> DataFrame:

@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from coffer.operators.merge import VersionedTable
+from coffer.operators.stage import stored
 
 
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -45,27 +46,29 @@ def _latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], F.col("_v.batch_id").alias("batch_id"))
 
 
-def _with_snapshot(spark: SparkSession, path: str, commits=None) -> DataFrame:
-    log = spark.read.parquet(path)
-    snaps = _snapshots(path)
-    commits = snaps.commits(spark) if commits is None else commits
-    if not commits:
+def _with_snapshot(spark: SparkSession, path: str, schema: str, head: Row) -> DataFrame:
+    log = stored(spark, path, f"{schema}, batch_id BIGINT")
+    if not head.path:
         return log
-    upto = int(commits[-1][1].removeprefix("upto-"))
-    return spark.read.parquet(commits[-1][2]).unionByName(log.where(F.col("batch_id") > F.lit(upto)))
+    upto = int(head.batch.removeprefix("upto-"))
+    return spark.read.parquet(head.path).unionByName(log.where(F.col("batch_id") > F.lit(upto)))
+
 
+def current(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """Per key (nulls are keys too), the values written by the latest batch; no rows before the first batch.
 
-def current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Per key (nulls are keys too), the values written by the latest batch."""
-    return _latest(_with_snapshot(spark, path), keys).drop("batch_id")
+    ``schema`` names and types the columns that the batches hold.
+    """
+    return _latest(_with_snapshot(spark, path, schema, _snapshots(path).head(spark)), keys).drop("batch_id")
 
 
-def compact(spark: SparkSession, path: str, keys: Sequence[str]) -> bool:
+def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> bool:
     """Snapshot the current table; False if no batch arrived since the last snapshot."""
-    upto = spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
+    upto = stored(spark, path, f"{schema}, batch_id BIGINT").agg(F.max("batch_id")).first()[0]
     snaps = _snapshots(path)
-    commits = snaps.commits(spark)
-    if upto is None or f"upto-{upto}" in {b for _, b, _ in commits}:
+    head = snaps.head(spark, f"upto-{upto}")
+    if upto is None or head.merged:
         return False
-    snapshot = _latest(_with_snapshot(spark, path, commits).where(F.col("batch_id") <= F.lit(upto)), keys)
-    return snaps.commit(snapshot, f"upto-{upto}", commits)
+    snapshot = _latest(_with_snapshot(spark, path, schema, head).where(F.col("batch_id") <= F.lit(upto)), keys)
+    snaps.commit(snapshot, f"upto-{upto}", head)
+    return True

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coffer.operators.balances import first_per_entry
 from coffer.operators.stage import stored
+from coffer.streaming.owner import owned
 
 ARRIVAL_ORDER = ("loaded_at", "vault_id", "content", "booked_at")
 
@@ -49,7 +50,7 @@ def deduper(path: str) -> Callable[[DataFrame, int], None]:
 def start_dedup(entries: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append the first arrival of every entry id to the table at ``path``."""
     return (
-        entries.writeStream.foreachBatch(deduper(path))
+        entries.writeStream.foreachBatch(owned(path, deduper(path)))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from coffer.functions.text import COINS
 from coffer.operators import balances, enrich, ranking
 from coffer.operators.merge import VersionedTable, merge_sums
+from coffer.streaming.owner import owned
 
 
 def merger(master: DataFrame, table: VersionedTable) -> Callable[[DataFrame, int], None]:
@@ -31,7 +32,7 @@ def start_location_totals(entries: DataFrame, master: DataFrame, table: Versione
     """Keep per-location coin totals current in ``table`` as ledger rows arrive."""
     return (
         entries.select("vault_id", "content")
-        .writeStream.foreachBatch(merger(master.select("vault_id", "location"), table))
+        .writeStream.foreachBatch(owned(table.root, merger(master.select("vault_id", "location"), table)))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

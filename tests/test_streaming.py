@@ -41,7 +41,7 @@ def _drive(spark, tmp_path, start):
 def test_stream_balances_equal_batch(spark, tmp_path):
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     full = _drive(spark, tmp_path, lambda s: aggregates.start_balances(s, out, ck))
-    assert rows(changelog.current(spark, out, ["vault_id"])) == rows(balances.vault_balances(full))
+    assert rows(changelog.current(spark, out, ["vault_id"], aggregates.BALANCES_SCHEMA)) == rows(balances.vault_balances(full))
 
 
 def test_compacted_changelog_reads_the_same(spark, tmp_path):
@@ -56,18 +56,18 @@ def test_compacted_changelog_reads_the_same(spark, tmp_path):
             p.rename(watched / f"b{n}-{i}.parquet")
         aggregates.start_balances(spark.readStream.schema(SCHEMA).parquet(str(watched)), out, ck).awaitTermination()
         if n == 1:
-            assert changelog.compact(spark, out, ["vault_id"])
-            assert not changelog.compact(spark, out, ["vault_id"])
+            assert changelog.compact(spark, out, ["vault_id"], aggregates.BALANCES_SCHEMA)
+            assert not changelog.compact(spark, out, ["vault_id"], aggregates.BALANCES_SCHEMA)
     expected = rows(balances.vault_balances(spark.createDataFrame(full, SCHEMA)))
-    assert rows(changelog.current(spark, out, ["vault_id"])) == expected
-    assert changelog.compact(spark, out, ["vault_id"])
-    assert rows(changelog.current(spark, out, ["vault_id"])) == expected
+    assert rows(changelog.current(spark, out, ["vault_id"], aggregates.BALANCES_SCHEMA)) == expected
+    assert changelog.compact(spark, out, ["vault_id"], aggregates.BALANCES_SCHEMA)
+    assert rows(changelog.current(spark, out, ["vault_id"], aggregates.BALANCES_SCHEMA)) == expected
 
 
 def test_stream_hourly_keeps_late_rows(spark, tmp_path):
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     full = _drive(spark, tmp_path, lambda s: aggregates.start_hourly_flow(s, out, ck))
-    got = changelog.current(spark, out, ["vault_id", "hour"])
+    got = changelog.current(spark, out, ["vault_id", "hour"], aggregates.HOURLY_SCHEMA)
     assert got.count() == full.select("vault_id", F.date_trunc("hour", "booked_at")).distinct().count()
     assert got.agg(F.sum("entries")).first()[0] == full.count()
     coins = got.groupBy("vault_id").agg(*[F.sum(c).alias(c) for c in ("gold", "silver", "euro")])

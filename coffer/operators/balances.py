@@ -141,3 +141,53 @@ def dormant(entries: DataFrame, days: int, key: str = "vault_id", event_time: st
     last = stage(entries.groupBy(key).agg(F.max(event_time).alias("last_booked_at")), "last-bookings")
     latest = last.agg(F.max("last_booked_at")).scalar()
     return last.where(F.col(key).isNotNull() & (F.col("last_booked_at") < latest - F.make_dt_interval(F.lit(days))))
+
+
+def restated_months(entries: DataFrame, key: str = "vault_id", text: str = "content", event_time: str = "booked_at", arrival: str = "loaded_at") -> DataFrame:
+    """Keys and months whose balance at the month's end has changed since, through rows that arrived later.
+
+    Per key and month, up to the latest booking month: ``<coin>_then``, summed over rows
+    booked and arrived by the month's end, and ``<coin>_now``, over all rows booked by then.
+    Rows without an arrival time count as not arrived yet.
+
+    Rows are summed per key, booking month and arrival month first. Each late sum is missing
+    from its booking month up to the month before it arrived, so no key meets every month.
+    """
+    counted = entries.where(F.col(event_time).isNotNull()).select(
+        key, F.trunc(utc_day(event_time), "month").alias("month"), F.trunc(utc_day(arrival), "month").alias("arrived"), *coin_columns(text)
+    )
+    monthly = stage(counted.groupBy(key, "month", "arrived").agg(*_sums(COINS)), "monthly-arrivals")
+    last = monthly.agg(F.max("month")).scalar()
+    # ``least`` passes over nulls, so rows that never arrived are missing up to the last month.
+    until = F.least(F.add_months("arrived", -1), last)
+    late = monthly.where(F.col("arrived").isNull() | (F.col("arrived") > F.col("month"))).select(
+        key, F.explode(F.sequence("month", until, F.expr("interval 1 month"))).alias("month"), *[F.col(c).alias(f"{c}_late") for c in COINS]
+    )
+    moves = monthly.select(key, "month", *COINS).unionByName(late, allowMissingColumns=True).groupBy(key, "month").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in [*COINS, *[f"{c}_late" for c in COINS]]]
+    )
+    so_far = Window.partitionBy(key).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    now = moves.select(key, "month", *[F.sum(c).over(so_far).alias(f"{c}_now") for c in COINS], *[f"{c}_late" for c in COINS])
+    return now.where(" or ".join(f"{c}_late != 0" for c in COINS)).select(
+        key, "month", *[(F.col(f"{c}_now") - F.col(f"{c}_late")).alias(f"{c}_then") for c in COINS], *[f"{c}_now" for c in COINS]
+    )
+
+
+def outsized(entries: DataFrame, factor: int, key: str = "vault_id", text: str = "content") -> DataFrame:
+    """Entries, each counted once, worth more than ``factor`` times their key's median entry: both values in euro.
+
+    The median is the exact lower one. Values are whole tenths of a euro, and equal ones are
+    counted before they are ranked, so a key with very many entries ranks only its few
+    different values.
+    """
+    gold, silver, euro = map(F.col, COINS)
+    first = first_per_entry(entries.select("entry_id", "loaded_at", key, text, "booked_at"))
+    worth = stage(token_counts(first, key, text).select("entry_id", key, (gold * 520 + silver * 52 + euro * 10).alias("tenths")), "entry-values")
+    values = worth.groupBy(key, "tenths").agg(F.count(F.lit(1)).alias("_n"))
+    per_key = Window.partitionBy(key)
+    upto = per_key.orderBy("tenths").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = values.select(F.col(key).alias("_key"), "tenths", F.sum("_n").over(upto).alias("_upto"), F.sum("_n").over(per_key).alias("_all"))
+    medians = ranked.where(F.col("_upto") * 2 >= F.col("_all")).groupBy("_key").agg(F.min("tenths").alias("_median"))
+    return worth.join(medians, F.col(key).eqNullSafe(F.col("_key"))).where(F.col("tenths") > F.col("_median") * factor).select(
+        "entry_id", key, (F.col("tenths") / 10).alias("value_euro"), (F.col("_median") / 10).alias("median_euro")
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coffer.functions.text import COINS
@@ -56,3 +56,17 @@ def concentration(joined: DataFrame, group: str = "location", key: str = "vault_
         group, "coins", (-F.col("largest.key")).alias(key), F.col("largest.held").alias("vault_coins"),
         F.try_divide(F.col("largest.held").cast("double"), F.col("coins").cast("double")).alias("share"),
     )
+
+
+def as_booked(entries: DataFrame, master: DataFrame, key: str = "vault_id") -> DataFrame:
+    """Every entry with the name and location in force when it was booked, and since when; null without such a record.
+
+    A master record holds from its ``updated_at`` until the next one's. Of records with the
+    same time, the one with the smallest name, then location, holds; the others end at once.
+    """
+    order = Window.partitionBy(key).orderBy("updated_at", F.col("name").desc_nulls_first(), F.col("location").desc_nulls_first())
+    periods = master.where(F.col("updated_at").isNotNull()).select(
+        F.col(key).alias("_key"), "name", "location", F.col("updated_at").alias("master_since"), F.lead("updated_at").over(order).alias("_until")
+    ).where("_until is null or _until > master_since")
+    holds = (F.col("booked_at") >= F.col("master_since")) & (F.col("_until").isNull() | (F.col("booked_at") < F.col("_until")))
+    return entries.join(periods, (F.col(key) == F.col("_key")) & holds, "left").drop("_key", "_until")

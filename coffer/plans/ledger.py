@@ -309,3 +309,43 @@ VAULT_DORMANCY_SQL = f"""
 SELECT vault_id, max(booked_at) AS last_booked_at FROM vault_entries WHERE vault_id IS NOT NULL GROUP BY vault_id
 HAVING max(booked_at) < (SELECT max(booked_at) FROM vault_entries) - INTERVAL {DORMANT_DAYS * 24} HOUR
 """
+
+
+def month_end_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-end balances as known then and as known now, where late rows have changed them."""
+    return balances.restated_months(tables.entries(spark, tables_dir))
+
+
+def _month_sql(time: str) -> str:
+    return f"CAST(date_trunc('month', DATE '1970-01-01' + CAST(epoch_us({time}) // 86400000000 AS INTEGER)) AS DATE)"
+
+
+MONTH_END_RESTATEMENT_SQL = f"""
+WITH e AS (SELECT vault_id, {_month_sql('booked_at')} AS booked, {_month_sql('loaded_at')} AS loaded, {COINS_SQL} FROM vault_entries),
+months AS (SELECT CAST(unnest(generate_series(min(booked), max(booked), INTERVAL 1 MONTH)) AS DATE) AS month FROM e),
+sums AS (
+  SELECT vault_id, month,
+         {', '.join(f"CAST(coalesce(sum({c}) FILTER (WHERE loaded <= month), 0) AS BIGINT) AS {c}_then" for c in COINS)},
+         {', '.join(f"CAST(sum({c}) AS BIGINT) AS {c}_now" for c in COINS)}
+  FROM e JOIN months ON booked <= month GROUP BY vault_id, month)
+SELECT * FROM sums WHERE {' OR '.join(f"{c}_then <> {c}_now" for c in COINS)}
+"""
+
+
+OUTSIZED_FACTOR = 10
+
+
+def outsized_deposits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deposits worth more than ten times the median deposit of their vault."""
+    return balances.outsized(tables.entries(spark, tables_dir), OUTSIZED_FACTOR)
+
+
+OUTSIZED_DEPOSITS_SQL = f"""
+WITH k AS (SELECT entry_id, vault_id, gold * 520 + silver * 52 + euro * 10 AS tenths
+           FROM (SELECT entry_id, vault_id, {COINS_SQL} FROM ({FIRST_DELIVERIES_SQL}) f) c),
+m AS (SELECT vault_id, tenths AS median FROM (
+        SELECT vault_id, tenths, row_number() OVER (PARTITION BY vault_id ORDER BY tenths) AS rn,
+               count(*) OVER (PARTITION BY vault_id) AS n FROM k) r WHERE rn = (n + 1) // 2)
+SELECT entry_id, k.vault_id, CAST(tenths AS DOUBLE) / 10 AS value_euro, CAST(median AS DOUBLE) / 10 AS median_euro
+FROM k JOIN m ON k.vault_id IS NOT DISTINCT FROM m.vault_id WHERE tenths > {OUTSIZED_FACTOR} * median
+"""

@@ -10,7 +10,9 @@ from coffer.functions.valuation import value_in_euro, value_in_gold, value_in_si
 from coffer.operators import aggregate, balances, enrich, quality, ranking
 from coffer.operators.merge import latest_record
 from coffer.operators.stage import stage
+from coffer.plans.ledger import FIRST_DELIVERIES_SQL
 from coffer.plans.sql import BALANCES_SQL, COINS_SQL, JOINED_SQL, leaders_sql, totals_sql
+from coffer.session import job_dir
 from coffer.sources import tables
 
 
@@ -354,3 +356,22 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY location ORDER BY held DESC
 SELECT location, coins, vault_id, held AS vault_coins, CASE WHEN coins > 0 THEN CAST(held AS DOUBLE) / coins END AS share
 FROM ranked WHERE place = 1
 """
+
+
+def ledger_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger's analysis table, stored anew on each run: every entry once, its coins, and its vault's name and location when booked."""
+    first = balances.first_per_entry(tables.entries(spark, tables_dir).select("entry_id", "loaded_at", "vault_id", "content", "booked_at"))
+    counted = balances.token_counts(first, keep=("entry_id", "booked_at"))
+    enriched = enrich.as_booked(counted, tables.master(spark, tables_dir).select("vault_id", "name", "location", "updated_at"))
+    path = job_dir(spark, "ledger_enriched", tables_dir)
+    enriched.select("entry_id", "vault_id", "booked_at", *COINS, "name", "location", "master_since").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+LEDGER_ENRICHED_SQL = f"""
+WITH f AS (SELECT entry_id, vault_id, booked_at, {COINS_SQL} FROM ({FIRST_DELIVERIES_SQL}) d)
+SELECT entry_id, vault_id, booked_at, gold, silver, euro, name, location, master_since FROM (
+  SELECT f.*, m.name, m.location, m.updated_at AS master_since,
+         row_number() OVER (PARTITION BY f.entry_id ORDER BY m.updated_at DESC NULLS LAST, m.name NULLS LAST, m.location NULLS LAST) AS rn
+  FROM f LEFT JOIN vault_master m ON f.vault_id = m.vault_id AND m.updated_at <= f.booked_at) t WHERE rn = 1
+"""

@@ -32,6 +32,9 @@ PAIRS = {
     "balances_distinct_entries": (ledger.balances_distinct_entries, ledger.BALANCES_DISTINCT_ENTRIES_SQL),
     "vault_dormancy": (ledger.vault_dormancy, ledger.VAULT_DORMANCY_SQL),
     "location_concentration": (vaults.location_concentration, vaults.LOCATION_CONCENTRATION_SQL),
+    "month_end_restatement": (ledger.month_end_restatement, ledger.MONTH_END_RESTATEMENT_SQL),
+    "outsized_deposits": (ledger.outsized_deposits, ledger.OUTSIZED_DEPOSITS_SQL),
+    "ledger_enriched": (vaults.ledger_enriched, vaults.LEDGER_ENRICHED_SQL),
     "join_master": (vaults.join_master, vaults.JOIN_MASTER_SQL),
     "totals_by_name": (vaults.totals_by_name, vaults.TOTALS_BY_NAME_SQL),
     "totals_by_location": (vaults.totals_by_location, vaults.TOTALS_BY_LOCATION_SQL),

@@ -9,10 +9,11 @@ Words repeat, so a worker keeps what it has encoded, up to a fixed number of ent
 
 from __future__ import annotations
 
-import heapq
 import json
 import unicodedata
+from array import array
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -35,7 +36,7 @@ def _byte_symbols() -> list[str]:
 
 
 def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, np.int32).tobytes()
+    return array("i", ids).tobytes()
 
 
 class Vocabulary:
@@ -49,7 +50,8 @@ class Vocabulary:
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.strings = {i: s for s, i in (self.ids | special).items()}
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
-        self.ranks = {self.ids[a] << 32 | self.ids[b]: rank for rank, (a, b) in enumerate(pairs)}
+        # Ranks stand in the upper half of a number, as in the heap that a word is merged with.
+        self.ranks = {self.ids[a] << 32 | self.ids[b]: rank << 32 for rank, (a, b) in enumerate(pairs)}
         self.pairs = [*self.ranks]
         self.merged = [self.ids[a + b] for a, b in pairs]
         self.special = special
@@ -73,14 +75,11 @@ class Vocabulary:
         last = len(ids) - 1
         after, before = [*range(1, last + 2)], [*range(-1, last)]
         rank_of, pair_of = self.ranks.get, self.pairs
-        heap = []
-        for left in range(last):
-            rank = rank_of(ids[left] << 32 | ids[left + 1])
-            if rank is not None:
-                heap.append(rank << 32 | left)
-        heapq.heapify(heap)
+        ranks = [rank_of(a << 32 | b) for a, b in zip(ids, ids[1:])]
+        heap = [rank | left for left, rank in enumerate(ranks) if rank is not None]
+        heapify(heap)
         while heap:
-            entry = heapq.heappop(heap)
+            entry = heappop(heap)
             rank, left = entry >> 32, entry & 0xFFFFFFFF
             right = after[left]
             if right > last or ids[left] << 32 | ids[right] != pair_of[rank]:
@@ -91,12 +90,12 @@ class Vocabulary:
                 before[right] = left
                 rank = rank_of(ids[left] << 32 | ids[right])
                 if rank is not None:
-                    heapq.heappush(heap, rank << 32 | left)
+                    heappush(heap, rank | left)
             if left:
                 prior = before[left]
                 rank = rank_of(ids[prior] << 32 | ids[left])
                 if rank is not None:
-                    heapq.heappush(heap, rank << 32 | prior)
+                    heappush(heap, rank | prior)
         return [i for i in ids if i >= 0]
 
     def encode_piece(self, piece: str) -> bytes:

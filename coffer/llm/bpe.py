@@ -50,9 +50,12 @@ class Vocabulary:
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.strings = {i: s for s, i in (self.ids | special).items()}
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
-        # Ranks stand in the upper half of a number, as in the heap that a word is merged with.
-        self.ranks = {self.ids[a] << 32 | self.ids[b]: rank << 32 for rank, (a, b) in enumerate(pairs)}
-        self.pairs = [*self.ranks]
+        # The rank of each pair, by its first and then its second id. Ranks stand in the upper
+        # half of a number; the lower half is for a position in the word that is being merged.
+        partners: dict[int, dict[int, int]] = {}
+        for rank, (first, second) in enumerate(pairs):
+            partners.setdefault(self.ids[first], {})[self.ids[second]] = rank << 32
+        self.partners = [partners.get(i, {}) for i in range(max(self.ids.values()) + 1)]
         self.merged = [self.ids[a + b] for a, b in pairs]
         self.special = special
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
@@ -67,39 +70,59 @@ class Vocabulary:
         """Token ids of one word.
 
         Symbols form a doubly linked list. A heap holds the pairs that can merge, lowest
-        rank first, then leftmost; a pair whose symbols have changed since is skipped.
+        rank first, then leftmost; an entry that is no longer its position's own is skipped.
         """
         data = word.encode("utf-8", "replace")
-        ids = [self.first_ids[b] for b in data[:-1]]
-        ids.append(self.last_ids[data[-1]])
+        ids = [self.first_ids[b] for b in data]
+        ids[-1] = self.last_ids[data[-1]]
         last = len(ids) - 1
         after, before = [*range(1, last + 2)], [*range(-1, last)]
-        rank_of, pair_of = self.ranks.get, self.pairs
-        ranks = [rank_of(a << 32 | b) for a, b in zip(ids, ids[1:])]
-        heap = [rank | left for left, rank in enumerate(ranks) if rank is not None]
+        partners, merged = self.partners, self.merged
+        # The heap's entry for the pair that starts at each position, if that pair can merge.
+        entries = [partners[a].get(b) for a, b in zip(ids, ids[1:])]
+        entries = [rank if rank is None else rank | left for left, rank in enumerate(entries)]
+        heap = [e for e in entries if e is not None]
+        entries.append(None)
         heapify(heap)
         while heap:
             entry = heappop(heap)
-            rank, left = entry >> 32, entry & 0xFFFFFFFF
-            right = after[left]
-            if right > last or ids[left] << 32 | ids[right] != pair_of[rank]:
+            left = entry & 0xFFFFFFFF
+            if entries[left] != entry:
                 continue
-            ids[left], ids[right] = self.merged[rank], -1
+            right = after[left]
+            ids[left] = new = merged[entry >> 32]
+            ids[right] = -1
+            entries[left] = entries[right] = None
             after[left] = right = after[right]
             if right <= last:
                 before[right] = left
-                rank = rank_of(ids[left] << 32 | ids[right])
+                rank = partners[new].get(ids[right])
                 if rank is not None:
-                    heappush(heap, rank | left)
+                    entries[left] = entry = rank | left
+                    heappush(heap, entry)
             if left:
                 prior = before[left]
-                rank = rank_of(ids[prior] << 32 | ids[left])
-                if rank is not None:
-                    heappush(heap, rank | prior)
+                rank = partners[ids[prior]].get(new)
+                if rank is None:
+                    entries[prior] = None
+                else:
+                    entries[prior] = entry = rank | prior
+                    heappush(heap, entry)
         return [i for i in ids if i >= 0]
 
+    def encode_word(self, word: str) -> bytes:
+        found = self.kept_words.get(word)
+        if found is None:
+            if len(self.kept_words) >= _KEPT_WORDS:
+                self.kept_words.clear()
+            found = self.kept_words[word] = _packed(self.merge(word))
+        return found
+
     def encode_piece(self, piece: str) -> bytes:
         """Token ids of any text; special tokens written out in it stand for themselves."""
+        if piece.isascii() and piece.isalpha():
+            # Letters alone are one word, and special tokens hold other characters too.
+            return self.encode_word(piece.lower())
         ids = b""
         for part in self.specials.split(piece) if any(s in piece for s in self.special) else [piece]:
             if part in self.special:
@@ -107,13 +130,7 @@ class Vocabulary:
                 continue
             # Each capital sigma is lowered alone, whatever its place in the word.
             plain = (part if part.isascii() else unicodedata.normalize("NFC", part).replace("Σ", "σ")).lower()
-            for word in self.words.findall(plain):
-                found = self.kept_words.get(word)
-                if found is None:
-                    if len(self.kept_words) >= _KEPT_WORDS:
-                        self.kept_words.clear()
-                    found = self.kept_words[word] = _packed(self.merge(word))
-                ids += found
+            ids += b"".join(map(self.encode_word, self.words.findall(plain)))
         return ids
 
     def encode(self, text: bytes) -> bytes:

@@ -1,33 +1,37 @@
 """Stored tables kept current by merging batches into them, exactly once.
 
-Without a transactional table format, a merge writes the merged table as a new
-version directory and then appends one row to a commit log (version, batch id,
-path). Readers take the version the log names last. A batch id already in the log
-is skipped, so re-running a batch after a stop counts nothing twice; a version
-written but never logged is ignored. Old versions stay readable until removed by
-whoever owns the storage. The log holds one small row per batch. A table has one
-writer at a time.
+A table is cut into buckets by its key's hash. Without a transactional table format, a
+merge writes the buckets that its batch touches anew and then appends one row to a commit
+log: version, batch id and where each bucket now lies. Readers take the version the log
+names last. A batch id already in the log is skipped, so re-running a batch after a stop
+counts nothing twice; buckets written but never logged are ignored. Old versions stay
+readable until removed by whoever owns the storage. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from coffer.operators.stage import stored
+from coffer.operators.stage import stage, stored
 
-_LOG_SCHEMA = "version BIGINT, batch STRING, path STRING"
+_LOG_SCHEMA = "version BIGINT, batch STRING, paths ARRAY<STRING>"
+_BUCKET = "_bucket"
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table at ``root`` whose current contents are the version its commit log names last."""
+    """A table at ``root`` whose current contents are the version its commit log names last.
+
+    ``buckets`` is fixed by the first merge; a bucket should suit one task.
+    """
 
     root: str
+    buckets: int = 16
 
     @property
     def log_path(self) -> str:
@@ -37,44 +41,72 @@ class VersionedTable:
         return stored(spark, self.log_path, _LOG_SCHEMA)
 
     def head(self, spark: SparkSession, batch: str | None = None) -> Row:
-        """version, batch and path of the newest commit, null before the first, and whether ``batch`` was ``merged`` before.
+        """version, batch and bucket paths of the newest commit, null before the first, and whether ``batch`` was ``merged`` before.
 
         The log is searched where it lies; only this row comes to the driver.
         """
-        newest = F.max_by(F.struct("version", "batch", "path"), "version").alias("newest")
+        newest = F.max_by(F.struct("version", "batch", "paths"), "version").alias("newest")
         merged = F.coalesce(F.max(F.col("batch") == F.lit(batch)), F.lit(False)).alias("merged")
         return self._log(spark).agg(newest, merged).select("newest.*", "merged").first()
 
     def current(self, spark: SparkSession) -> DataFrame | None:
         """The current contents, or None before the first commit."""
-        path = self.head(spark).path
-        return spark.read.parquet(path) if path else None
+        return read_buckets(spark, self.head(spark).paths)
 
     def commit(self, df: DataFrame, batch: str, head: Row) -> None:
-        """Write ``df`` as the version after ``head``, which the caller has read and found without ``batch``."""
-        version = (head.version or 0) + 1
-        path = f"{self.root.rstrip('/')}/v{version:06d}-{uuid.uuid4().hex}"
+        """Write ``df`` whole as the version after ``head``, which the caller has read and found without ``batch``."""
+        path = self._new_path(head)
         df.write.mode("errorifexists").parquet(path)
-        entry = df.sparkSession.createDataFrame([(version, batch, path)], _LOG_SCHEMA)
+        self._log_commit(df.sparkSession, batch, head, [path])
+
+    def merge(self, rows: DataFrame, batch: str, key: str, combine: Callable[[DataFrame], DataFrame]) -> bool:
+        """Merge ``rows`` into the buckets that hold their keys; ``combine`` leaves one row for each key.
+
+        Returns False (and changes nothing) if ``batch`` was merged before.
+        """
+        spark = rows.sparkSession
+        head = self.head(spark, batch)
+        if head.merged:
+            return False
+        paths = list(head.paths or [None] * self.buckets)
+        bucket = F.pmod(F.xxhash64(key), F.lit(len(paths))).cast("int")
+        incoming = stage(combine(rows).withColumn(_BUCKET, bucket), "merge")
+        touched = [r[0] for r in incoming.select(_BUCKET).distinct().collect()]
+        earlier = read_buckets(spark, [paths[b] for b in touched])
+        merged = incoming
+        if earlier is not None:
+            merged = combine(incoming.drop(_BUCKET).unionByName(earlier)).withColumn(_BUCKET, bucket)
+        path = self._new_path(head)
+        merged.repartition(_BUCKET).write.mode("errorifexists").partitionBy(_BUCKET).parquet(path)
+        for b in touched:
+            paths[b] = f"{path}/{_BUCKET}={b}"
+        if not any(paths):
+            # A first batch without rows: an empty table with its columns.
+            incoming.drop(_BUCKET).write.parquet(f"{path}/empty")
+            paths[0] = f"{path}/empty"
+        self._log_commit(spark, batch, head, paths)
+        return True
+
+    def _new_path(self, head: Row) -> str:
+        return f"{self.root.rstrip('/')}/v{(head.version or 0) + 1:06d}-{uuid.uuid4().hex}"
+
+    def _log_commit(self, spark: SparkSession, batch: str, head: Row, paths: list[str | None]) -> None:
+        entry = spark.createDataFrame([((head.version or 0) + 1, batch, paths)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
 
 
+def read_buckets(spark: SparkSession, paths: Sequence[str | None] | None) -> DataFrame | None:
+    """The rows of the buckets that exist, or None if none does."""
+    found = [p for p in paths or [] if p]
+    return spark.read.parquet(*found) if found else None
+
+
 def merge_sums(table: VersionedTable, batch_df: DataFrame, batch: str, key: str, measures: Sequence[str]) -> bool:
     """Add ``batch_df``'s per-key sums of ``measures`` into the table: update existing keys, insert new ones.
 
     Null is one key. Returns False (and changes nothing) if ``batch`` was merged before.
     """
-    spark = batch_df.sparkSession
-    head = table.head(spark, batch)
-    if head.merged:
-        return False
-    incoming = batch_df.groupBy(key).agg(*[F.sum(m).alias(m) for m in measures])
-    current = spark.read.parquet(head.path) if head.path else None
-    merged = incoming if current is None else current.select(key, *measures).unionByName(incoming).groupBy(key).agg(
-        *[F.sum(m).alias(m) for m in measures]
-    )
-    table.commit(merged, batch, head)
-    return True
+    return table.merge(batch_df, batch, key, lambda rows: rows.groupBy(key).agg(*[F.sum(m).alias(m) for m in measures]))
 
 
 def latest_record(df: DataFrame, key: str, stamp: str, tie_break: Sequence[str]) -> DataFrame:
@@ -95,10 +127,4 @@ def latest_record(df: DataFrame, key: str, stamp: str, tie_break: Sequence[str])
 
 def merge_latest(table: VersionedTable, batch_df: DataFrame, batch: str, key: str, stamp: str, tie_break: Sequence[str]) -> bool:
     """Merge records so that, per key, the latest ``stamp`` wins; an older record never replaces a newer one."""
-    spark = batch_df.sparkSession
-    head = table.head(spark, batch)
-    if head.merged:
-        return False
-    both = batch_df if not head.path else spark.read.parquet(head.path).select(*batch_df.columns).unionByName(batch_df)
-    table.commit(latest_record(both, key, stamp, tie_break), batch, head)
-    return True
+    return table.merge(batch_df, batch, key, lambda rows: latest_record(rows, key, stamp, tie_break))

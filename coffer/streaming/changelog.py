@@ -48,10 +48,10 @@ def _latest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _with_snapshot(spark: SparkSession, path: str, schema: str, head: Row) -> DataFrame:
     log = stored(spark, path, f"{schema}, batch_id BIGINT")
-    if not head.path:
+    if not head.paths:
         return log
     upto = int(head.batch.removeprefix("upto-"))
-    return spark.read.parquet(head.path).unionByName(log.where(F.col("batch_id") > F.lit(upto)))
+    return spark.read.parquet(*head.paths).unionByName(log.where(F.col("batch_id") > F.lit(upto)))
 
 
 def current(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:

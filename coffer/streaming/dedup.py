@@ -3,10 +3,11 @@
 Per micro-batch, copies within the batch collapse to the first by arrival order
 (``loaded_at``, then vault id, content and booking time, nulls first); entry ids
 already kept by an earlier batch are removed, and the rest is written under
-``batch_id=<n>``. The kept table is only scanned and semi-joined with the batch's
-ids (the small side, which adaptive execution broadcasts when its measured size
-allows), and the batch is then anti-joined with those few seen ids, so no batch
-shuffles the whole kept table. A replayed batch compares only
+``batch_id=<n>``. Kept rows lie sorted by entry id, and only those between the batch's
+smallest and largest id are read, so Parquet skips the files and row groups outside it.
+They are semi-joined with the batch's ids (the small side, which adaptive execution
+broadcasts when its measured size allows), and the batch is then anti-joined with those
+few seen ids, so no batch shuffles the whole kept table. A replayed batch compares only
 with earlier batches and overwrites its own partition, so it neither loses nor
 repeats rows. A copy is dropped however long after the first delivery it arrives.
 """
@@ -33,11 +34,14 @@ def deduper(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         firsts = first_per_entry(batch, ARRIVAL_ORDER)
         kept = stored(batch.sparkSession, path, KEPT_SCHEMA).where(F.col("batch_id") < F.lit(batch_id))
+        low, high = batch.agg(F.min("entry_id"), F.max("entry_id")).first()
+        kept = kept.where(F.col("entry_id").between(F.lit(low), F.lit(high)))
         seen = kept.select("entry_id").join(firsts.select("entry_id"), "entry_id", "left_semi")
         fresh = firsts.join(seen, "entry_id", "left_anti")
         (
             fresh.select("entry_id", "vault_id", "content", "booked_at", "loaded_at")
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .sortWithinPartitions("batch_id", "entry_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")

@@ -6,13 +6,16 @@ count is the drop in size divided by the token's size. Sizes are taken in UTF-8
 ``octet_length`` is constant time where ``length`` walks the string to count
 characters, and because UTF-8 is self-synchronizing a byte match of a whole token
 always starts and ends on character boundaries, so the count is the same. Both
-functions run inside whole-stage codegen; no Python runs per row.
+functions run inside whole-stage codegen; no Python runs per row. Only ``plain_form``,
+meant for distinct words, needs Python, since Spark has no Unicode decomposition.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,3 +64,18 @@ def token_columns(text: Column | str, tokens: Sequence[str], names: Iterable[str
 def coin_columns(text: Column | str = "content") -> list[Column]:
     """The ``gold``, ``silver`` and ``euro`` count columns of a ledger note."""
     return token_columns(text, COINS)
+
+
+def _plain(word: str) -> str:
+    if word.isascii():
+        return word.lower()
+    return "".join(c for c in unicodedata.normalize("NFKD", word) if unicodedata.category(c)[0] != "M").lower()
+
+
+def plain_form(text: Column | str) -> Column:
+    """Text without accents, letter widths and case: compatibility decomposition, no combining marks, lower case."""
+
+    def run(words: pa.Array) -> pa.Array:
+        return pa.array([None if w is None else _plain(w) for w in words.to_pylist()], pa.string())
+
+    return F.arrow_udf(run, "string")(_as_column(text))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coffer.functions.text import COINS, coin_columns, plain_form
+
 _MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -117,3 +119,16 @@ def ledger_profile(entries: DataFrame, master: DataFrame, key: str = "vault_id")
         weighted(blank).alias("blank_content"),
         weighted(late).alias("late_rows"),
     ).select("rows", "distinct_rows", "distinct_entries", "null_vault", "null_content", "blank_content", "late_rows", unknown.alias("unknown_vault_rows"))
+
+
+def coin_words(entries: DataFrame) -> DataFrame:
+    """Every distinct word of the notes that holds or resembles a coin's name, and the coins it counts for.
+
+    Words are cut at spaces. One resembles a coin if its plain form (no accents, widths or
+    case) contains the coin's name: ``Gold`` and ``göld`` are listed with no coins,
+    ``marigold`` with one gold each time it occurs. Only distinct words leave the JVM.
+    """
+    words = entries.select(F.explode(F.split("content", " ")).alias("word")).where("word != ''")
+    counted = words.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
+    listed = counted.where(plain_form("word").rlike("|".join(COINS)))
+    return listed.select("word", "occurrences", *[(n * F.col("occurrences")).alias(c) for c, n in zip(COINS, coin_columns("word"))])

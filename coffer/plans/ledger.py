@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coffer.functions.text import COINS
 from coffer.functions import valuation
-from coffer.operators import aggregate, balances
+from coffer.operators import aggregate, balances, quality
 from coffer.operators.ranking import equals_max
 from coffer.operators.stage import stage
 from coffer.plans.sql import BALANCES_SQL, COINS_SQL, coin_sql
@@ -349,3 +349,8 @@ m AS (SELECT vault_id, tenths AS median FROM (
 SELECT entry_id, k.vault_id, CAST(tenths AS DOUBLE) / 10 AS value_euro, CAST(median AS DOUBLE) / 10 AS median_euro
 FROM k JOIN m ON k.vault_id IS NOT DISTINCT FROM m.vault_id WHERE tenths > {OUTSIZED_FACTOR} * median
 """
+
+
+def coin_word_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct word of the notes that holds or resembles a coin's name, to find false and missed coins."""
+    return quality.coin_words(tables.entries(spark, tables_dir))

@@ -229,6 +229,23 @@ def test_fields_follow_each_header(spark, tmp_path):
         _load(spark, tmp_path, "master", short="vaultId,name\n1,ann\n")
 
 
+def test_extra_columns_are_kept_where_a_file_has_them(spark, tmp_path):
+    folder = tmp_path / "in" / "master"
+    folder.mkdir(parents=True)
+    (folder / "plain.csv").write_text("vaultId,name,location\n1,ann,here\n")
+    (folder / "wider.csv").write_text("source,vaultId,name,location\nx,2,bob,there\n3,cy,there\n")
+    table, quarantine = jobs.ingest(spark, str(tmp_path / "in"), "master", str(tmp_path / "out"), extra=["source"])
+    kept = jobs.read_ingested(spark, table, "master", extra=["source"]).select("vault_id", "name", "location", "source")
+    assert rows(kept) == [(1, "ann", "here", None), (2, "bob", "there", "x")]
+    assert jobs.read_quarantine(spark, quarantine).count() == 1
+
+
+def test_loaded_records_stand_in_one_table(spark, tmp_path):
+    _load(spark, tmp_path, "ledger", a="vaultId,content\n1,x\nbad,y\n")
+    found = jobs.read_loaded(spark, str(tmp_path / "out/ledger"), str(tmp_path / "out/ledger_quarantine"))
+    assert rows(found) == [("ledger/a.csv", 2, "ledger", 1, "x", None), ("ledger/a.csv", 3, "quarantine", None, None, "bad,y")]
+
+
 def test_binding_checks_the_scanned_columns(spark, tmp_path):
     def bound(text):
         (tmp_path / "f.csv").write_text(text)

@@ -5,8 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from coffer.functions.text import COINS
 from coffer.functions.valuation import value_in_euro, value_in_gold, value_in_silver
 from coffer.operators import aggregate, balances, enrich, quality, ranking
+from coffer.plans.ledger import coin_word_audit, vault_balances
 from coffer.plans.report import answers
 from tests.conftest import rows
 
@@ -168,3 +170,19 @@ def test_rank_groups_matches_brute_force_with_many_groups(spark):
     got = {(r.location, r.coin): r.rank for r in ranking.rank_groups(long, "location", buckets=16).collect()}
     for g, c, t in data:
         assert got[(g, c)] == 1 + sum(1 for _, c2, t2 in data if c2 == c and t2 > t)
+
+
+def test_coin_words_list_false_and_missed_coins(spark):
+    notes = ["gold  marigold Gold", "göld gold silber", "ＧＯＬＤ eurosilver\tgold", None, "", " "]
+    found = quality.coin_words(spark.createDataFrame([(n,) for n in notes], "content STRING"))
+    assert found.columns == ["word", "occurrences", "gold", "silver", "euro"]
+    assert rows(found) == sorted([
+        ("gold", 2, 2, 0, 0), ("marigold", 1, 1, 0, 0), ("Gold", 1, 0, 0, 0), ("göld", 1, 0, 0, 0),
+        ("ＧＯＬＤ", 1, 0, 0, 0), ("eurosilver\tgold", 1, 1, 1, 1),
+    ], key=repr)
+
+
+def test_coin_words_add_up_to_the_ledger(spark, data_dir):
+    words = coin_word_audit(spark, f"{data_dir}/sf0.01").agg(*[F.sum(c) for c in COINS]).first()
+    whole = vault_balances(spark, f"{data_dir}/sf0.01").agg(*[F.sum(c) for c in COINS]).first()
+    assert words == whole

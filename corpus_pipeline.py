@@ -1,7 +1,8 @@
 """From raw documents to a tokenised training mix.
 
 Each stage takes the session, the documents that its predecessor kept and the folder of
-tables, and returns documents with the same columns; the last returns tokens.
+tables, and returns documents with the same columns; the last returns tokens and each
+document's position in training order.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coffer.llm import bpe, exact_dedup, mixing, queries, simhash, toxicity
 from coffer.llm.text import word_count
-from coffer.operators.stage import stage
+from coffer.operators.stage import stage, with_position
 from coffer.sources.tables import read_table
 
 
@@ -39,9 +40,9 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """doc_id, source and token ids of each document of the mix."""
+    """position, doc_id, source and token ids of each document of the mix; sorted by position, they are in training order."""
     tokenizer = bpe.load_tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
-    return docs.select("doc_id", "source", bpe.encode("text", tokenizer).alias("token_ids"))
+    return with_position(docs).select("position", "doc_id", "source", bpe.encode("text", tokenizer).alias("token_ids"))
 
 
 STAGES = [

@@ -3,6 +3,8 @@ import os
 import corpus_pipeline
 from pyspark.sql import functions as F
 
+from coffer.operators.stage import stage
+
 
 def test_stages_keep_columns_and_remove_copies(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.001")
@@ -21,3 +23,13 @@ def test_stages_keep_columns_and_remove_copies(spark, data_dir):
 
 def test_whole_run(spark, data_dir):
     assert corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001")).count() > 0
+
+
+def test_tokens_keep_the_training_order(spark):
+    # Made-up texts that grow along the order, so that the first files are the smallest and are read last.
+    docs = spark.range(400).selectExpr("id as doc_id", "repeat(concat('word', id, ' '), cast(id as int) + 1) as text", "'web' as source")
+    mix = stage(docs.repartitionByRange(8, "doc_id").sortWithinPartitions("doc_id"))
+    assert [r.doc_id for r in mix.collect()] != list(range(400))
+    for given in (mix, docs):
+        tokens = corpus_pipeline.tokenise(spark, given, "").orderBy("position").select("position", "doc_id").collect()
+        assert [tuple(r) for r in tokens] == [(i, i) for i in range(400)]

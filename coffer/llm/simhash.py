@@ -23,7 +23,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coffer.llm.components import components
@@ -163,6 +163,15 @@ def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     return copied.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "a bigint, b bigint")
 
 
+def _components(found: DataFrame, max_bits: int) -> DataFrame:
+    """Every distinct ``fingerprint`` with first_id, the smallest doc_id that has it, and its component."""
+    distinct = stage(found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    names = components(linked_fingerprints(distinct, max_bits))
+    return distinct.join(names, distinct["fingerprint"] == names["node"], "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle: int, max_bits: int, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Every document's doc_id, fingerprint (bigint) and component_id, the smallest doc_id it is linked to.
 
@@ -172,23 +181,33 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int, text: str = "t
     its own component. Other columns are ignored and repeated rows stay.
     """
     found = stage(fingerprints(docs, shingle, text, doc_id), "fingerprints")
-    distinct = stage(found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    names = components(linked_fingerprints(distinct, max_bits))
-    named = distinct.join(names, distinct["fingerprint"] == names["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
-    )
+    named = _components(found, max_bits)
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     classes = stage(named.join(smallest, "component").select("fingerprint", "component_id"), "near-duplicate-classes")
     return found.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def one_per_group(docs: DataFrame, shingle: int, max_bits: int, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, with the columns of ``docs``.
+    """The document with the smallest id of each near-duplicate group, a null id last, with the columns of ``docs``.
 
-    A document is its id: of rows that repeat one, a single row stays.
+    A document is its id and fingerprint together: different texts that share an id, or have
+    none, are documents of their own, and of rows that repeat both a single one stays. The
+    rows' fingerprints are computed anew, which takes less room than a stored copy of ``docs``.
     """
-    found = near_duplicates(docs, shingle, max_bits, text, doc_id)
-    stay = found.where("doc_id = component_id").select(F.col("doc_id").alias("stay_id")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).cast("bigint").alias("stay_id"))
-    same = Window.partitionBy("stay_id").orderBy("stay_id")
-    return rows.join(stay, "stay_id").withColumn("nth", F.row_number().over(same)).where("nth = 1").select("row.*")
+
+    def compute(texts: pa.Array) -> pa.Array:
+        return pa.array((fingerprint(t.as_py(), shingle) for t in texts), pa.int64())
+
+    named = _components(stage(fingerprints(docs, shingle, text, doc_id), "fingerprints"), max_bits)
+    first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "fingerprint")).alias("first")
+    stay = named.groupBy("component").agg(first).select(_id_key("first.first_id"), "first.fingerprint")
+    rows = docs.select(
+        F.struct("*").alias("row"), _id_key(doc_id), F.arrow_udf(compute, "bigint")(text_or_empty(text).cast("binary")).alias("fingerprint")
+    )
+    # Repeats go before the join, each task its own first, so that none gathers all copies of a text without ids.
+    return rows.dropDuplicates(["id_key", "fingerprint"]).join(stay, ["id_key", "fingerprint"]).select("row.*")
+
+
+def _id_key(doc_id: str) -> Column:
+    """The id as text, empty for null, so that null ids join too."""
+    return F.coalesce(F.col(doc_id).cast("bigint").cast("string"), F.lit("")).alias("id_key")

@@ -88,3 +88,12 @@ def test_documents(spark):
     assert kept.columns == make(spark).columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted({r.component_id for r in found.values()})
     assert simhash.near_duplicates(make(spark, []), 3, 3).count() == 0
+
+
+def test_one_per_group_keeps_texts_without_an_id_of_their_own(spark):
+    # Made-up texts: 1 and 2 are copies, 1 also names another text, and three rows have no id.
+    fox, tale, sea = "the quick brown fox jumps over the lazy dog", "once upon a time there was a king", "waves break on the long grey shore"
+    docs = [(2, fox), (1, fox), (1, tale), (None, sea), (None, sea), (None, fox), (None, "an entirely different line of words")]
+    kept = simhash.one_per_group(spark.createDataFrame(docs, "doc_id bigint, text string"), 3, 3).collect()
+    wanted = [(1, fox), (1, tale), (None, sea), (None, "an entirely different line of words")]
+    assert sorted(map(tuple, kept), key=repr) == sorted(wanted, key=repr)

@@ -2,7 +2,8 @@
 
 An Aho-Corasick automaton finds every term of a vocabulary in one pass over the URL. A
 term counts only as a whole word, with no letter or digit beside it. One strict term
-rejects a page; soft terms reject it once several different ones occur. Rules for hosts
+rejects a page; soft terms reject it once several different ones occur, a word and its plural being
+one. Rules for hosts
 and paths come first: the longest that fits a URL decides.
 """
 
@@ -18,16 +19,12 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from coffer.llm import url_terms
+
 # Terms that reject a URL alone.
-STRICT_TERMS = (
-    "blowjob", "camgirls", "cumshot", "escorts", "gangbang", "hardcore-sex", "hentai", "livesex", "milf", "onlinecasino",
-    "porn", "porno", "pornos", "sexcam", "sexcams", "sexshop", "sextube", "xxx", "xxxvideos",
-)
+STRICT_TERMS = tuple(sorted(set().union(*url_terms.STRICT.values())))
 # Terms that also occur in harmless URLs.
-SOFT_TERMS = (
-    "adult", "amateur", "babes", "bet", "betting", "bingo", "cam", "cams", "casino", "dating", "erotic", "erotica", "erotik",
-    "fetish", "gambling", "girls", "hot", "jackpot", "lingerie", "naked", "nude", "poker", "sex", "sexy", "slots", "teen", "webcam",
-)
+SOFT_TERMS = tuple(sorted(set().union(*url_terms.SOFT.values()) - set(STRICT_TERMS)))
 SOFT_LIMIT = 2
 
 _ASCII_LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
@@ -89,7 +86,8 @@ class Judge:
         host, path = split_url(url)
         strict, soft = self.terms_in(url or "")
         rule = self.rule_for(host, path)
-        verdict = rule.verdict if rule else "block" if strict or len(soft) >= self.soft_limit else "allow"
+        different = {word.removesuffix("s") for word in soft}
+        verdict = rule.verdict if rule else "block" if strict or len(different) >= self.soft_limit else "allow"
         return {"host": host, "path": path, "rule": rule and rule.place, "strict_terms": strict, "soft_terms": soft, "verdict": verdict}
 
 

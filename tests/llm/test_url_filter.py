@@ -32,6 +32,33 @@ def test_verdicts(url, host, path, rule, verdict):
     assert (found["host"], found["path"], found["rule"], found["verdict"]) == (host, path, rule, verdict)
 
 
+# Made-up URLs, and the front pages of well-known sites.
+@pytest.mark.parametrize(
+    ("url", "verdict"),
+    [
+        ("https://www.pornhub.com/", "block"),
+        ("https://de.xhamster.com/", "block"),
+        ("http://lucky-slots.example.com/en/", "block"),
+        ("http://www.freebets.example.net/today", "block"),
+        ("http://casino-bonus.example.com/", "block"),
+        ("http://x.example.com/buy-xanax-no-prescription", "block"),
+        ("http://cheapmeds.example.com/", "block"),
+        ("http://fake-rolex.example.com/shop", "block"),
+        ("http://adserver.example.com/c?id=1", "block"),
+        ("http://adult-videos.example.org/1", "block"),
+        ("http://example.com/casino/slots", "block"),
+        ("https://en.wikipedia.org/wiki/Casino_Royale_(2006_film)", "allow"),
+        ("http://town.example.com/adult-education/adults", "allow"),
+        ("http://www.middlesex.example.com/essex/sussex", "allow"),
+        ("http://news.example.com/hospital-pharmacy-opens", "allow"),
+        ("http://shop.example.com/free-delivery/hot-drinks", "allow"),
+        ("http://www.example.com/alphabets/analysis/cocktails", "allow"),
+    ],
+)
+def test_vocabulary(url, verdict):
+    assert url_filter.Judge(url_filter.STRICT_TERMS, url_filter.SOFT_TERMS, url_filter.SOFT_LIMIT, ())(url)["verdict"] == verdict
+
+
 def test_terms_match_a_search_for_each_term():
     judge = url_filter.Judge(url_filter.STRICT_TERMS, url_filter.SOFT_TERMS, 2, ())
     for url in ("sex-cam_sexcam", "hotgirls hot girls", "xxx.xxxvideos.xxx", "hardcore-sex", "bet-betting-bet", "é-sex", "ésex"):

@@ -2,8 +2,11 @@
 
 Reading plans one partition per stretch of an archive, takes filters on header fields
 before any payload is looked at, and skips the payloads of records that a filter rejects
-or whose payload no column asks for. Archives are compressed record by record, so a
-reader can start in the middle of a file at the next record.
+or whose payload no column asks for. Archives are mostly compressed record by record, so a
+reader can start in the middle of a file at the next record. In an uncompressed file a
+payload may hold text that looks like a record, so such a file is read from its start.
+
+A record's payload is its block, without the HTTP header where the block is an HTTP message.
 
 The source and its files live on any store that pyarrow's file systems reach.
 """
@@ -12,9 +15,10 @@ from __future__ import annotations
 
 import base64
 import posixpath
+import re
 import uuid
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -49,6 +53,9 @@ _HEADERS = {
 _GZIP = b"\x1f\x8b\x08"
 _READ = 1 << 20
 _BLANK_LINE = b"\r\n\r\n"
+_HTTP_HEADER_END = re.compile(rb"\r?\n\r?\n")
+# Archives, and the extracted text (wet) and metadata (wat) that crawls publish beside them.
+_FILE_NAME = re.compile(r"\.warc(\.wet|\.wat)?(\.gz)?$", re.IGNORECASE)
 
 
 def _store(path: str) -> tuple[fs.FileSystem, str]:
@@ -65,7 +72,7 @@ class Stretch(InputPartition):
 
 
 def _fields(head: bytes) -> dict[bytes, str]:
-    lines = (line.partition(b":") for line in head.split(b"\r\n")[1:])
+    lines = (line.partition(b":") for line in head.splitlines()[1:])
     return {name.strip().lower(): value.strip().decode("utf-8", "replace") for name, _, value in lines}
 
 
@@ -101,8 +108,9 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> Sequence[Stretch]:
         store, path = _store(self.path)
         found = store.get_file_info(fs.FileSelector(path, recursive=True))
-        files = [f for f in found if f.is_file and f.path.endswith(".warc.gz") and "/_" not in f.path.removeprefix(path)]
-        return [Stretch(f.path, at, min(at + self.stretch_bytes, f.size)) for f in files for at in range(0, f.size, self.stretch_bytes)]
+        files = [f for f in found if f.is_file and _FILE_NAME.search(f.path) and "/_" not in f.path.removeprefix(path)]
+        sizes = [(f, self.stretch_bytes if _compressed(f.path) else max(f.size, 1)) for f in files]
+        return [Stretch(f.path, at, min(at + size, f.size)) for f, size in sizes for at in range(0, f.size, size)]
 
     def read(self, partition: Stretch | None) -> Iterator[tuple]:
         if partition is None:  # an archive without files
@@ -110,24 +118,102 @@ class WarcReader(DataSourceReader):
         body_wanted = "payload" in self.columns
         block_wanted = body_wanted or "payload_bytes" in self.columns
         with _store(self.path)[0].open_input_file(partition.file) as file:
-            for head, block in _records(file, partition.start, partition.end):
-                fields = _fields(head)
+            found = _records(file, partition.start, partition.end) if _compressed(partition.file) else _parsed(iter(lambda: file.read(_READ), b""))
+            for fields, block in found:
                 if not all(_accepts(t, _column_value(t.attribute[0], fields)) for t in self.tests):
                     continue
                 row = {c: _column_value(c, fields) for c in self.columns if c in _HEADERS}
                 if block_wanted:
-                    http, _, payload = block(body_wanted).partition(_BLANK_LINE)
-                    row["payload_bytes"] = int(_fields(http).get(b"content-length", 0))
-                    row["payload"] = None if row.get("record_type", fields.get(b"warc-type")) == "revisit" else payload
+                    row["payload"], row["payload_bytes"] = _payload(fields, block, body_wanted)
                 yield tuple(row.get(c) for c in self.columns)
 
 
-def _records(file, start: int, end: int) -> Iterator[tuple[bytes, object]]:
-    """The header of every record that starts in the stretch, and a function that returns its block.
+def _compressed(file: str) -> bool:
+    return file.lower().endswith(".gz")
+
+
+def _payload(fields: dict[bytes, str], block: Callable[[bool], bytes], wanted: bool) -> tuple[bytes | None, int | None]:
+    """A record's payload, cut short unless ``wanted``, and its length.
+
+    A revisit has no payload of its own; its length is the one that its HTTP header gives, if any.
+    """
+    revisit = fields.get(b"warc-type") == "revisit"
+    length = int(fields.get(b"content-length", 0))
+    if not fields.get(b"content-type", "").lower().startswith("application/http"):
+        return (None, None) if revisit else (block(True) if wanted else b"", length)
+    message = block(wanted and not revisit)
+    end = _HTTP_HEADER_END.search(message)
+    start = end.end() if end else len(message)
+    http = _fields(message[:start])
+    if revisit:
+        given = http.get(b"content-length", "")
+        return None, int(given) if given.isdecimal() else None
+    if "chunked" in http.get(b"transfer-encoding", "").lower():
+        payload = _unchunked(block(True)[start:])
+        return payload, len(payload)
+    return message[start:], length - start
+
+
+def _unchunked(body: bytes) -> bytes:
+    """An HTTP body without the lengths between its chunks; unchanged if a crawler has already taken them out."""
+    parts: list[bytes] = []
+    at = 0
+    while at < len(body):
+        line = body.find(b"\r\n", at)
+        size = body[at:line].partition(b";")[0].strip() if line >= 0 else b""
+        if not re.fullmatch(rb"[0-9A-Fa-f]+", size):
+            return body
+        if not int(size, 16):
+            break
+        parts.append(body[line + 2 : line + 2 + int(size, 16)])
+        at = line + 4 + int(size, 16)
+    return b"".join(parts)
+
+
+def _parsed(pieces: Iterator[bytes]) -> Iterator[tuple[dict[bytes, str], Callable[[bool], bytes]]]:
+    """The header fields of every record in unpacked data, and a function that returns its block.
 
     The function returns the whole block, or only the part that holds its first header
     lines. What isn't asked for is passed over as it is unpacked.
     """
+    out = bytearray()
+
+    def step() -> bool:
+        piece = next(pieces, None)
+        out.extend(piece or b"")
+        return piece is not None
+
+    while True:
+        while not out or out[0] in b"\r\n":
+            if out:
+                del out[0]
+            elif not step():
+                return
+        while _BLANK_LINE not in out and step():
+            pass
+        if not out.startswith(b"WARC/"):
+            raise ValueError(f"no WARC record where one should start: {bytes(out[:40])!r}")
+        length = out.find(_BLANK_LINE) if _BLANK_LINE in out else len(out)
+        fields = _fields(bytes(out[:length]))
+        del out[: length + len(_BLANK_LINE)]
+        left = int(fields.get(b"content-length", 0))
+
+        def block(whole: bool, length: int = left) -> bytes:
+            while len(out) < length and (whole or _BLANK_LINE not in out) and step():
+                pass
+            return bytes(out[:length])
+
+        yield fields, block
+        while len(out) < left:
+            left -= len(out)
+            out.clear()
+            if not step():
+                return
+        del out[:left]
+
+
+def _records(file, start: int, end: int) -> Iterator[tuple[dict[bytes, str], Callable[[bool], bytes]]]:
+    """What ``_parsed`` finds in each compressed member that starts in the stretch: one record, or all of a file packed as a whole."""
     file.seek(start)
     data, at = b"", start
 
@@ -159,29 +245,15 @@ def _records(file, start: int, end: int) -> Iterator[tuple[bytes, object]]:
             at, data = at + 1, data[1:]
             continue
         unpack = zlib.decompressobj(31)
-        out = b""
-
-        def step() -> bool:
-            """Unpacks the next piece into ``out``; false at the end of the record."""
-            nonlocal out, data, at
-            if unpack.eof or not data and not more():
-                return False
-            out += unpack.decompress(data)
-            at, data = at + len(data) - len(unpack.unused_data), unpack.unused_data
-            return True
 
-        while _BLANK_LINE not in out and step():
-            pass
-        head, _, out = out.partition(_BLANK_LINE)
-
-        def block(whole: bool) -> bytes:
-            while (whole or _BLANK_LINE not in out) and step():
-                pass
-            return out[: int(_fields(head).get(b"content-length", 0))]
+        def pieces() -> Iterator[bytes]:
+            nonlocal data, at
+            while not unpack.eof and (data or more()):
+                piece = unpack.decompress(data)
+                at, data = at + len(data) - len(unpack.unused_data), unpack.unused_data
+                yield piece
 
-        yield head, block
-        while step():
-            out = b""
+        yield from _parsed(pieces())
 
 
 @dataclass
@@ -239,7 +311,7 @@ def _record(row: Row) -> bytes:
 
 
 class WarcSource(DataSource):
-    """``format("warc")``: a folder of ``.warc.gz`` files. Option ``stretchBytes``: most bytes of a file per partition."""
+    """``format("warc")``: a folder of ``.warc`` files, plain or with ``.gz``. Option ``stretchBytes``: most bytes of a file per partition."""
 
     @classmethod
     def name(cls) -> str:

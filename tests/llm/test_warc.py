@@ -65,3 +65,38 @@ def test_archive_is_plain_gzip_and_empty_input_reads_empty(spark, tmp_path):
     none = spark.createDataFrame([], "id bigint, url string, html string")
     warc.write_archive(warc.archive_records(none, "id", "url", "html"), str(tmp_path / "b"))
     assert warc.read_archive(spark, str(tmp_path / "b")).count() == 0
+
+
+# Made-up records as other programs write them: header, block, payload and its length.
+HTTP = "Content-Type: application/http; msgtype=response"
+FOREIGN = [
+    ("warcinfo", "Content-Type: application/warc-fields", b"software: x\r\n\r\nformat: WARC", b"software: x\r\n\r\nformat: WARC", 27),
+    ("conversion", "Content-Type: text/plain", "première\r\n\r\nWARC/1.0\r\n\r\nend".encode(), "première\r\n\r\nWARC/1.0\r\n\r\nend".encode(), 28),
+    ("resource", "X: y", b"", b"", 0),
+    ("response", HTTP, b"HTTP/1.1 200 OK\r\nServer: s\r\n\r\n<p>no\r\n\r\nlength", b"<p>no\r\n\r\nlength", 15),
+    ("response", HTTP, b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n5\r\nhello\r\n6;a=b\r\n world\r\n0\r\n\r\n", b"hello world", 11),
+    ("response", HTTP, b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\nalready joined", b"already joined", 14),
+    ("response", HTTP, b"HTTP/1.0 200 OK\nServer: old\n\nbody", b"body", 4),
+    ("revisit", HTTP, b"HTTP/1.1 200 OK\r\nContent-Length: 77\r\n\r\n", None, 77),
+    ("revisit", "X: y", b"", None, None),
+]
+
+
+def test_records_of_other_writers(spark, tmp_path):
+    records = [
+        f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{i}>\r\n{line}\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+        for i, (kind, line, block, _, _) in enumerate(FOREIGN)
+    ]
+    files = {
+        "plain.warc": b"".join(records), "each.warc.gz": b"".join(map(gzip.compress, records)),
+        "whole.warc.gz": gzip.compress(b"".join(records)), "text.warc.wet.gz": b"".join(map(gzip.compress, records)),
+    }
+    wanted = [(str(i), kind, payload, size) for i, (kind, _, _, payload, size) in enumerate(FOREIGN)]
+    for name, data in files.items():
+        folder = tmp_path / name.replace(".", "-")
+        folder.mkdir()
+        (folder / name).write_bytes(data)
+        found = warc.read_archive(spark, str(folder)).orderBy("record_id").collect()
+        assert [(r.record_id, r.record_type, r.payload, r.payload_bytes) for r in found] == wanted, name
+        sizes = warc.read_archive(spark, str(folder), "record_id string, payload_bytes bigint").orderBy("record_id").collect()
+        assert [tuple(r) for r in sizes] == [(i, size) for i, _, _, size in wanted], name

@@ -40,6 +40,8 @@ _ENDS = {
 }
 _TABLE_PARTS = {"td", "th", "tr", "tbody", "thead", "tfoot", "caption"}
 _SCOPE = {"table", "td", "th", "caption", "button", "html"}
+# Any other start tag ends an open head.
+_IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 # Deeper elements become neighbours instead of children, as in browsers.
 _MAX_DEPTH = 200
 _SPACES = re.compile(r"[ \t\n\f\r]+")
@@ -76,10 +78,10 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _TABLE_PARTS and not any(node.tag == "table" for node in self.open):
             return
+        if self.open[-1].tag == "head" and tag not in _IN_HEAD:
+            self.open.pop()
         if tag in _ENDS:
             self.end_open(*_ENDS[tag])
-        elif tag in _BLOCK and self.open[-1].tag == "head":
-            self.open.pop()
         if tag in _BLOCK:
             self.end_open({"p"}, _SCOPE)
         node = Node(tag, dict(attrs))

@@ -35,6 +35,18 @@ def test_title():
     assert html_text.render("<body>x")[0] is None
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<head><title>T</title><a href=/>Home</a> page", "Home page"),
+        ("<head><title>T</title><font><p>one<div>two</div></font>", "one\n\ntwo"),
+        ("<head><meta><link><style>s</style><script>t</script><noscript>n</noscript><li>item", "- item"),
+    ],
+)
+def test_content_ends_an_open_head(html, text):
+    assert html_text.render(html)[1] == text
+
+
 def test_deep_and_long_pages_keep_their_text():
     assert html_text.render("<div>" * 20_000 + "deep")[1] == "deep"
     assert html_text.render("<ul><li>" * 3_000 + "deep")[1].endswith("deep")

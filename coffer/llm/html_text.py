@@ -9,8 +9,11 @@ each other in columns.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Generator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -42,8 +45,6 @@ _TABLE_PARTS = {"td", "th", "tr", "tbody", "thead", "tfoot", "caption"}
 _SCOPE = {"table", "td", "th", "caption", "button", "html"}
 # Any other start tag ends an open head.
 _IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
-# Deeper elements become neighbours instead of children, as in browsers.
-_MAX_DEPTH = 200
 _SPACES = re.compile(r"[ \t\n\f\r]+")
 _NOT_SHOWN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.IGNORECASE)
 
@@ -63,9 +64,17 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html")
         self.open = [self.root]
+        # How many elements of each tag are open, so that most searches of a deep page end before they start.
+        self.count: Counter[str] = Counter()
+
+    def end_from(self, i: int) -> None:
+        self.count.subtract(node.tag for node in self.open[i:])
+        del self.open[i:]
 
     def end_open(self, tags: set[str], scope: set[str]) -> None:
         """Ends the outermost open element of ``tags`` inside the nearest one of ``scope``, with all in it."""
+        if not any(self.count[tag] for tag in tags):
+            return
         last = None
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in scope:
@@ -73,41 +82,59 @@ class TreeBuilder(HTMLParser):
             if self.open[i].tag in tags:
                 last = i
         if last is not None:
-            del self.open[last:]
+            self.end_from(last)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _TABLE_PARTS and not any(node.tag == "table" for node in self.open):
+        if tag in _TABLE_PARTS and not self.count["table"]:
             return
         if self.open[-1].tag == "head" and tag not in _IN_HEAD:
-            self.open.pop()
+            self.end_from(-1)
         if tag in _ENDS:
             self.end_open(*_ENDS[tag])
         if tag in _BLOCK:
             self.end_open({"p"}, _SCOPE)
         node = Node(tag, dict(attrs))
         self.open[-1].children.append(node)
-        if tag not in _VOID and len(self.open) < _MAX_DEPTH:
+        if tag not in _VOID:
             self.open.append(node)
+            self.count[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in _VOID:
+        if self.count[tag]:
             within = set() if tag == "table" else {"table"} if tag in _TABLE_PARTS else _SCOPE - {tag}
             for i in range(len(self.open) - 1, 0, -1):
                 if self.open[i].tag == tag:
-                    del self.open[i:]
+                    self.end_from(i)
                     break
                 if self.open[i].tag in within:
                     break
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and data.strip():
-            self.open.pop()
+            self.end_from(-1)
         self.open[-1].children.append(data)
 
 
+# A step of the layout yields the steps for the elements in it and gets their results, so
+# that a page may be nested deeper than Python calls can be.
+Step = Generator[Any, Any, Any]
+
+
+def _run(step: Step) -> Any:
+    steps, result = [step], None
+    while steps:
+        try:
+            steps.append(steps[-1].send(result))
+            result = None
+        except StopIteration as done:
+            steps.pop()
+            result = done.value
+    return result
+
+
 class Layout:
     """Lines of text; ``line`` is the one being filled."""
 
@@ -131,7 +158,7 @@ class Layout:
             self.gap = False
             self.lines += lines
 
-    def fill(self, node: Node, preserve: bool = False) -> None:
+    def fill(self, node: Node, preserve: bool = False) -> Step:
         number = _whole(node.attributes.get("start"), 1) if node.tag == "ol" else 0
         for child in node.children:
             if isinstance(child, str):
@@ -152,18 +179,18 @@ class Layout:
                     self.gap = bool(self.lines)
             elif child.tag == "table":
                 self.end_line(True)
-                self.add(_table(child))
+                self.add((yield _table(child)))
                 self.gap = True
             elif child.tag == "li":
                 self.end_line()
                 mark = f"{number}. " if number else "- "
                 number += bool(number)
-                inner = lines_of(child)
+                inner = yield lines_of(child)
                 self.add([(mark if i == 0 else " " * len(mark) if text else "") + text for i, text in enumerate(inner)])
             elif child.tag == "pre":
                 self.end_line(True)
                 block = Layout()
-                block.fill(child, True)
+                yield block.fill(child, True)
                 block.add(["".join(block.line).rstrip()])
                 while block.lines and not block.lines[-1]:
                     block.lines.pop()
@@ -171,24 +198,24 @@ class Layout:
                 self.gap = True
             elif child.tag in _BLOCK:
                 self.end_line(child.tag in _SPACED)
-                self.fill(child, preserve)
+                yield self.fill(child, preserve)
                 self.end_line(child.tag in _SPACED)
             else:
-                self.fill(child, preserve)
+                yield self.fill(child, preserve)
 
 
 def _whole(text: str | None, otherwise: int) -> int:
     return int(text) if text and re.fullmatch(r"-?\d{1,9}", text.strip()) else otherwise
 
 
-def lines_of(node: Node) -> list[str]:
+def lines_of(node: Node) -> Step:
     layout = Layout()
-    layout.fill(node)
+    yield layout.fill(node)
     layout.end_line()
     return layout.lines
 
 
-def _table(table: Node) -> list[str]:
+def _table(table: Node) -> Step:
     """A table's caption and rows; the cells of a column start at the same place."""
     above: list[str] = []
     rows: list[list[list[str]]] = []
@@ -208,11 +235,11 @@ def _table(table: Node) -> list[str]:
                     if cell.strip(" \t\n\f\r"):
                         cells.append([_SPACES.sub(" ", cell).strip(" ")])
                 elif not cell.hidden():
-                    cells.append(lines_of(Node("td", {}, [cell]) if cell.tag not in {"td", "th"} else cell))
+                    cells.append((yield lines_of(Node("td", {}, [cell]) if cell.tag not in {"td", "th"} else cell)))
                     cells += [[] for _ in range(min(_whole(cell.attributes.get("colspan"), 1), 1000) - 1)]
             rows.append(cells)
         else:
-            above += lines_of(Node("div", {}, [child]))
+            above += yield lines_of(Node("div", {}, [child]))
     widths: list[int] = []
     for cells in rows:
         for i, cell in enumerate(cells):
@@ -240,7 +267,7 @@ def render(html: str | None) -> tuple[str | None, str]:
             title = _SPACES.sub(" ", "".join(c for c in node.children if isinstance(c, str))).strip(" ")
         elif node.tag != "svg":
             todo += [c for c in reversed(node.children) if isinstance(c, Node)]
-    return title, "\n".join(lines_of(builder.root))
+    return title, "\n".join(_run(lines_of(builder.root)))
 
 
 def visible_text(html: str | Column) -> Column:

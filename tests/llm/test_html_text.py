@@ -47,6 +47,11 @@ def test_content_ends_an_open_head(html, text):
     assert html_text.render(html)[1] == text
 
 
+def test_hidden_text_and_structure_below_many_open_elements():
+    page = "<div>a<script>var x</script><style>p{}</style><p hidden>no <b>no</b></p><b>b</b>c</div><ul><li>d</ul>"
+    assert html_text.render("<font>" * 3_000 + page)[1] == html_text.render(page)[1] == "abc\n\n- d"
+
+
 def test_deep_and_long_pages_keep_their_text():
     assert html_text.render("<div>" * 20_000 + "deep")[1] == "deep"
     assert html_text.render("<ul><li>" * 3_000 + "deep")[1].endswith("deep")

@@ -219,6 +219,8 @@ def _table(table: Node) -> Step:
     """A table's caption and rows; the cells of a column start at the same place."""
     above: list[str] = []
     rows: list[list[list[str]]] = []
+    # How many more rows each column is taken by a cell from above.
+    taken: dict[int, int] = {}
     todo = [c for c in reversed(table.children)]
     while todo:
         child = todo.pop()
@@ -228,15 +230,25 @@ def _table(table: Node) -> Step:
             continue
         elif child.tag in {"tbody", "thead", "tfoot"}:
             todo += reversed(child.children)
+            taken = {}
         elif child.tag == "tr":
             cells: list[list[str]] = []
+            above_row, taken = taken, {column: more - 1 for column, more in taken.items() if more > 1}
             for cell in child.children:
+                if cell.strip(" \t\n\f\r") if isinstance(cell, str) else not cell.hidden():
+                    while len(cells) in above_row:
+                        cells.append([""])
                 if isinstance(cell, str):
                     if cell.strip(" \t\n\f\r"):
                         cells.append([_SPACES.sub(" ", cell).strip(" ")])
                 elif not cell.hidden():
+                    first = len(cells)
                     cells.append((yield lines_of(Node("td", {}, [cell]) if cell.tag not in {"td", "th"} else cell)))
                     cells += [[] for _ in range(min(_whole(cell.attributes.get("colspan"), 1), 1000) - 1)]
+                    # A span of 0 reaches to the end of the row group.
+                    span = _whole(cell.attributes.get("rowspan"), 1) or 65534
+                    if span > 1:
+                        taken |= dict.fromkeys(range(first, len(cells)), span - 1)
             rows.append(cells)
         else:
             above += yield lines_of(Node("div", {}, [child]))

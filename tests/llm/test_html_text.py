@@ -19,6 +19,8 @@ from coffer.llm import html_text
         ("<ul><li>a<li>b<ol start=9><li>x<li>y</ol></ul>z", "- a\n- b\n\n  9. x\n  10. y\n\nz"),
         ("<table><tr><th>Name<th>Qty<tr><td>kiwi fruit<td>1</table>after", "Name        Qty\nkiwi fruit  1\n\nafter"),
         ("<table><tr><td colspan=2>wide heading<tr><td>a<td>b</table>", "wide heading\na  b"),
+        ("<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td>f</table>", "a  b  c\n   d  e\nf"),
+        ("<table><tbody><tr><td rowspan=0 colspan=2>a<td>b<tr><td>c<tbody><tr><td>d</table>", "a    b\n     c\nd"),
         ("<table><tr><td>a<table><tr><td>in</table><td>b</table>", "a   b\n\nin"),
         ("<pre>\n a\n  b\n</pre>c", " a\n  b\n\nc"),
         ("x<script>var t='</p>'</script><style>p{}</style><!-- no --><template>no</template>y", "xy"),

@@ -4,7 +4,8 @@ Reads ``tokenizer.json`` files of the kind that marks word ends: text is put in
 form and lower case, cut into words, and each word's bytes are merged pair by pair in the
 order of the merge ranks.
 
-Words repeat, so a worker keeps what it has encoded, up to a fixed number of entries.
+Words repeat, so a worker keeps what it has encoded, up to a fixed number of entries,
+until another operator runs in it.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from coffer.llm.worker import claim
+
 # Encoded pieces between white space, and words, that a worker keeps; beyond it a store starts anew.
 _KEPT_PIECES = 300_000
 _KEPT_WORDS = 700_000
@@ -146,10 +149,15 @@ class Vocabulary:
 
 
 @lru_cache(maxsize=4)
-def _vocabulary(definition: str) -> Vocabulary:
+def _loaded(definition: str) -> Vocabulary:
     return Vocabulary(definition)
 
 
+def _vocabulary(definition: str) -> Vocabulary:
+    claim(_loaded.cache_clear)
+    return _loaded(definition)
+
+
 def load_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
     """A tokenizer file's text, sent to every executor once; such files have a few megabytes."""
     return spark.sparkContext.broadcast(Path(path).read_text("utf-8"))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from coffer.llm.components import components
 from coffer.llm.text import text_or_empty
+from coffer.llm.worker import claim
 from coffer.operators.stage import stage
 
 SEED = 42
@@ -64,6 +65,7 @@ def fingerprints(docs: DataFrame, shingle: int, text: str = "text", doc_id: str
     """doc_id and fingerprint (bigint) of every document. A null text is empty, with fingerprint 0."""
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        claim()
         for batch in batches:
             found = np.fromiter((fingerprint(t.as_py(), shingle) for t in batch.column(1)), np.int64, batch.num_rows)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found)], ["doc_id", "fingerprint"])
@@ -196,6 +198,7 @@ def one_per_group(docs: DataFrame, shingle: int, max_bits: int, text: str = "tex
     """
 
     def compute(texts: pa.Array) -> pa.Array:
+        claim()
         return pa.array((fingerprint(t.as_py(), shingle) for t in texts), pa.int64())
 
     named = _components(stage(fingerprints(docs, shingle, text, doc_id), "fingerprints"), max_bits)

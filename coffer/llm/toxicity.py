@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coffer.llm.text import text_or_empty
+from coffer.llm.worker import claim
 
 # Two to this power is the number of hashed features; the last one is the intercept.
 HASH_BITS = 20
@@ -28,6 +29,10 @@ _KEPT_WORDS = 200_000
 _word_hashes: dict[bytes, int] = {}
 
 
+def _forget_words() -> None:
+    _word_hashes.clear()
+
+
 @dataclass(frozen=True)
 class Settings:
     """How the model is trained.
@@ -125,6 +130,7 @@ def train(
     chosen = texts.join(F.broadcast(drawn), "_id").select("_draw", "_label", "text").orderBy("_draw", "_label", "text").limit(how.sample)
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        claim(_forget_words)
         rows = sorted((r for b in batches for r in zip(*(c.to_pylist() for c in b.columns))))
         model = _fit([t for _, _, t in rows], np.array([y for _, y, _ in rows]), how)
         yield pa.RecordBatch.from_arrays([pa.array(model.features), pa.array(model.weights)], ["feature", "weight"])
@@ -141,6 +147,7 @@ def with_score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        claim(_forget_words)
         table = sent.value.dense()
         for batch in batches:
             found = np.empty(batch.num_rows)

@@ -153,8 +153,12 @@ def _loaded(definition: str) -> Vocabulary:
     return Vocabulary(definition)
 
 
+def _forget_words() -> None:
+    _loaded.cache_clear()
+
+
 def _vocabulary(definition: str) -> Vocabulary:
-    claim(_loaded.cache_clear)
+    claim(_forget_words)
     return _loaded(definition)
 
 

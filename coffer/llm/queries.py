@@ -8,11 +8,12 @@ returns one result row per document, page or answer.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coffer.llm import bpe, exact_dedup, html_text, language_model, mixing, neighbours, simhash, toxicity, url_filter, warc
+from coffer.llm import bpe, exact_dedup, html_text, language_model, merkle, mixing, neighbours, simhash, toxicity, url_filter, warc
 from coffer.llm.text import fold, word_count
 from coffer.operators.stage import stage
 from coffer.session import fresh_dir
@@ -122,3 +123,20 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log10 probability under a language model trained on nine tenths of the documents."""
     return language_model.score_documents(read_table(spark, tables_dir, "documents"), fold("doc_id", 10) == 0)
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's proof in the Merkle manifest of the documents, and whether its present text passes it.
+
+    To show that changes are found, a third of the documents is checked with its text in lower case.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaf = merkle.row_digest(*fields, "text")
+    rows = docs.select("doc_id", "lang", leaf.alias("leaf"), F.when(fold("doc_id", 3) == 0, merkle.row_digest(*fields, lowered)).otherwise(leaf).alias("found"))
+    manifest = merkle.build_manifest(rows, "leaf", "lang", "doc_id")
+    return merkle.verify(manifest, "found").select(
+        "row.doc_id", "leaf", "subroot", F.lit(manifest.root).alias("root"),
+        F.sha2(F.col("siblings").cast("binary"), 256).alias("proof_sha256"), "folded_root", "verified",
+    )

@@ -13,7 +13,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coffer.llm import bpe, exact_dedup, html_text, language_model, merkle, mixing, neighbours, simhash, toxicity, url_filter, warc
+from coffer.llm import bpe, exact_dedup, html_text, jaccard_join, language_model, merkle, mixing, neighbours, simhash, toxicity, url_filter, warc
 from coffer.llm.text import fold, word_count
 from coffer.operators.stage import stage
 from coffer.session import fresh_dir
@@ -140,3 +140,8 @@ def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
         "row.doc_id", "leaf", "subroot", F.lit(manifest.root).alias("root"),
         F.sha2(F.col("siblings").cast("binary"), 256).alias("proof_sha256"), "folded_root", "verified",
     )
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of distinct five-word n-grams and the smallest document it is linked to by sharing most of them."""
+    return jaccard_join.near_duplicates(read_table(spark, tables_dir, "documents"))

@@ -26,9 +26,8 @@ from pyspark.sql import functions as F
 
 from coffer.llm.worker import claim
 
-# Encoded pieces between white space, and words, that a worker keeps; beyond it a store starts anew.
-_KEPT_PIECES = 300_000
-_KEPT_WORDS = 700_000
+# Words that a worker keeps encoded, with about 150 bytes each.
+KEPT_WORDS = 1_000_000
 
 
 def _byte_symbols() -> list[str]:
@@ -45,7 +44,7 @@ def _packed(ids: list[int]) -> bytes:
 class Vocabulary:
     """The merge ranks and symbols of one tokenizer, and the words encoded so far."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, kept_words: int = KEPT_WORDS) -> None:
         spec = json.loads(definition)
         model = spec["model"]
         end = model["end_of_word_suffix"]
@@ -66,6 +65,8 @@ class Vocabulary:
         # A byte's first token id, inside a word and at its end.
         self.first_ids = [self.ids[s] for s in _byte_symbols()]
         self.last_ids = [self.ids[s + end] for s in _byte_symbols()]
+        # Encoded pieces between white space, and words; a store that is full starts anew.
+        self.most_pieces, self.most_words = kept_words * 3 // 10, kept_words * 7 // 10
         self.kept: dict[bytes, bytes] = {}
         self.kept_words: dict[str, bytes] = {}
 
@@ -116,7 +117,7 @@ class Vocabulary:
     def encode_word(self, word: str) -> bytes:
         found = self.kept_words.get(word)
         if found is None:
-            if len(self.kept_words) >= _KEPT_WORDS:
+            if len(self.kept_words) >= self.most_words:
                 self.kept_words.clear()
             found = self.kept_words[word] = _packed(self.merge(word))
         return found
@@ -143,23 +144,23 @@ class Vocabulary:
         for piece in {p for p in pieces if p not in kept}:
             kept[piece] = self.encode_piece(piece.decode("utf-8", "replace"))
         ids = b"".join(map(kept.__getitem__, pieces))
-        if len(kept) > _KEPT_PIECES:
+        if len(kept) > self.most_pieces:
             kept.clear()
         return ids
 
 
 @lru_cache(maxsize=4)
-def _loaded(definition: str) -> Vocabulary:
-    return Vocabulary(definition)
+def _loaded(definition: str, kept_words: int) -> Vocabulary:
+    return Vocabulary(definition, kept_words)
 
 
 def _forget_words() -> None:
     _loaded.cache_clear()
 
 
-def _vocabulary(definition: str) -> Vocabulary:
+def _vocabulary(definition: str, kept_words: int = KEPT_WORDS) -> Vocabulary:
     claim(_forget_words)
-    return _loaded(definition)
+    return _loaded(definition, kept_words)
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
@@ -167,11 +168,14 @@ def load_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
     return spark.sparkContext.broadcast(Path(path).read_text("utf-8"))
 
 
-def encode(text: str | Column, tokenizer: Broadcast[str]) -> Column:
-    """Token ids of a text, as array<int>: the whole text, without added start or end tokens. Null counts as empty."""
+def encode(text: str | Column, tokenizer: Broadcast[str], kept_words: int = KEPT_WORDS) -> Column:
+    """Token ids of a text, as array<int>: the whole text, without added start or end tokens. Null counts as empty.
+
+    ``kept_words`` bounds the encoded words that a worker keeps: fewer take less memory and more time.
+    """
 
     def run(texts: pa.Array) -> pa.Array:
-        vocabulary = _vocabulary(tokenizer.value)
+        vocabulary = _vocabulary(tokenizer.value, kept_words)
         found = [vocabulary.encode(t.as_py() or b"") for t in texts]
         ends = np.cumsum([0] + [len(x) // 4 for x in found])
         if ends[-1] >= 2**31:

@@ -13,7 +13,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coffer.llm import bpe, exact_dedup, html_text, jaccard_join, language_model, merkle, mixing, neighbours, simhash, toxicity, url_filter, warc
+from coffer.llm import bpe, exact_dedup, html_text, jaccard_join, language_model, lexical_search, merkle, mixing, neighbours, simhash, toxicity, url_filter, warc
 from coffer.llm.text import fold, word_count
 from coffer.operators.stage import stage
 from coffer.session import fresh_dir
@@ -26,6 +26,7 @@ SHINGLE_WORDS = 3
 MAX_DIFFERING_BITS = 3
 TOKENIZER_FILE = "word_bpe_49k.json"
 NEIGHBOURS = 20
+FOUND_DOCUMENTS = 20
 URL_RULES = [
     url_filter.Rule("allow", "org/"),
     url_filter.Rule("block", "example.org/es/"),
@@ -145,3 +146,9 @@ def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's number of distinct five-word n-grams and the smallest document it is linked to by sharing most of them."""
     return jaccard_join.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def rank_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, to show where its text may come from."""
+    index = lexical_search.build_index(read_table(spark, tables_dir, "documents"))
+    return lexical_search.search(index, read_table(spark, tables_dir, "benchmark"), FOUND_DOCUMENTS)

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
+
 
 def nothing() -> None:
     """For operators that keep nothing but want the room."""
@@ -22,4 +24,5 @@ def claim(free: Callable[[], object] = nothing) -> None:
     global _free
     if free is not _free:
         _free()
+        pa.default_memory_pool().release_unused()
         _free = free

@@ -16,6 +16,9 @@ from coffer.llm.text import word_count
 from coffer.operators.stage import stage, with_position
 from coffer.sources.tables import read_table
 
+# Executors that have run the earlier stages have less memory left for encoded words.
+KEPT_WORDS = 300_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that a model trained on the labelled ones scores below one half."""
@@ -42,7 +45,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """position, doc_id, source and token ids of each document of the mix; sorted by position, they are in training order."""
     tokenizer = bpe.load_tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
-    return with_position(docs).select("position", "doc_id", "source", bpe.encode("text", tokenizer).alias("token_ids"))
+    return with_position(docs).select("position", "doc_id", "source", bpe.encode("text", tokenizer, KEPT_WORDS).alias("token_ids"))
 
 
 STAGES = [

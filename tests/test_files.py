@@ -252,6 +252,9 @@ def test_binding_checks_the_scanned_columns(spark, tmp_path):
         return jobs.bound_ledger(spark, str(tmp_path / "f.csv"))
 
     assert rows(bound("extra,content,vaultId\n7,gold,1\n")) == [(1, "gold", 7)]
+    for nothing in ("vaultId,content\n", "vaultId,content\n,gold\n"):
+        assert dict(bound(nothing).dtypes) == {"vault_id": "bigint", "content": "string"}
+    assert rows(bound("vaultId,content\n,gold\n")) == [(None, "gold")]
     with pytest.raises(ValueError, match="content: missing"):
         bound("vaultId\n1\n")
     with pytest.raises(ValueError, match="vault_id: narrowing"):
@@ -261,3 +264,37 @@ def test_binding_checks_the_scanned_columns(spark, tmp_path):
 def test_line_breaks_survive_csv(spark, tmp_path):
     df = spark.createDataFrame([(1, "a\nb"), (2, "a\rb"), (3, "a\r\nb\n"), (4, '"\n,')], "id BIGINT, text STRING")
     assert rows(jobs.csv_round_trip(df, str(tmp_path / "csv"))) == rows(df)
+
+
+def test_lines_are_computed_once_for_both_tables(spark, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for i in range(3):
+        (folder / f"{i}.csv").write_text("vaultId,content\n1,x\nbad,y\n")
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            seen.add(b.num_rows)
+            yield b
+
+    lines = delimited.read_lines(spark, str(folder))
+    jobs.load_files(lines.mapInArrow(counted, lines.schema), "ledger", str(tmp_path / "good"), str(tmp_path / "bad"))
+    assert seen.value == 9
+    assert jobs.read_ingested(spark, str(tmp_path / "good"), "ledger").count() == 3 == jobs.read_quarantine(spark, str(tmp_path / "bad")).count()
+
+
+def test_folders_without_files_hold_no_records(spark, tmp_path):
+    for kind in ("ledger", "master"):
+        (tmp_path / "in" / kind).mkdir(parents=True)
+    good, bad = _load(spark, tmp_path, "ledger")
+    assert good == bad == []
+    assert jobs.to_avro(spark, str(tmp_path / "in"), "master", str(tmp_path / "avro")).count() == 0
+    assert jobs.scan(spark, str(tmp_path / "in")).columns == ["vaultId", "content"]
+    assert dict(jobs.bound_ledger(spark, str(tmp_path / "in/ledger")).dtypes)["vault_id"] == "bigint"
+    assert jobs.report_from_files(spark, str(tmp_path / "in"), str(tmp_path / "report")).first().records == 0
+
+
+def test_files_without_a_header_are_named(spark, tmp_path):
+    with pytest.raises(ValueError, match="plain.csv lacks vaultId, content"):
+        _load(spark, tmp_path, "ledger", plain="1,x\n2,y\n")

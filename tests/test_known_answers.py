@@ -1,4 +1,4 @@
-"""A synthetic 1,000-row ledger whose answers are known, and properties of the valuation."""
+"""A small ledger that is simple enough to work out the report's answers by hand, and properties of the valuation."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,34 +8,22 @@ from coffer.operators import balances
 from coffer.plans.report import answers
 from tests.conftest import rows
 
-# Made-up master: ten vaults in three places.
-MASTER = [
-    (1, "amber", "Quay"), (2, "birch", "Mill"), (3, "cedar", "Forge"), (4, "dune", "Quay"), (5, "elm", "Mill"),
-    (6, "fern", "Forge"), (7, "grove", "Mill"), (8, "heath", "Quay"), (9, "iris", "Mill"), (10, "juniper", "Forge"),
-]
+# Made up for the test: the harbour has one rich vault, the ridge many middling ones.
+MASTER = [(20 + i, f"ridge {i}", "ridge") for i in range(5)] + [(31, "pier", "harbour"), (44, "lamp", "harbour"), (58, "well", "meadow")]
 
-
-def _ledger_rows():
-    """Vaults 1-10, 100 notes each, 440 of every coin except 478 gold in 7, 478 silver in 3, 482 euro in 6.
-
-    A vault with n coins of a kind writes the token 5 times in its first n - 400 notes
-    and 4 times in the rest.
-    """
-    special = {(7, "gold"): 478, (3, "silver"): 478, (6, "euro"): 482}
-    out = []
-    for v in range(1, 11):
-        for i in range(100):
-            parts = []
-            for coin in ("gold", "silver", "euro"):
-                n = special.get((v, coin), 440)
-                parts.append((coin + " ") * (5 if i < n - 400 else 4))
-            out.append((v, "".join(parts)))
-    return out
+# Coins per note and number of notes of each vault. Vault 99 has no master record.
+NOTES = {
+    **{20 + i: ("gold silver", 30) for i in range(5)},
+    31: ("gold euro gold", 60),
+    44: ("nothing today", 7),
+    58: ("silver, silver and silver; a euro", 40),
+    99: ("gold", 3),
+}
 
 
 @pytest.fixture()
 def ledger(spark):
-    return spark.createDataFrame(_ledger_rows(), "vault_id BIGINT, content STRING")
+    return spark.createDataFrame([(v, note) for v, (note, n) in NOTES.items() for _ in range(n)], "vault_id BIGINT, content STRING")
 
 
 @pytest.fixture()
@@ -45,12 +33,14 @@ def master(spark):
 
 def test_known_answers(ledger, master):
     r = answers(ledger, master).first()
-    assert (r.records, r.vaults) == (1000, 10)
-    assert r.wealth_gold == pytest.approx(4967.223076923077, rel=1e-12)
-    assert r.wealth_silver == pytest.approx(49672.23076923078, rel=1e-12)
-    assert r.wealth_euro == pytest.approx(258295.59999999998, rel=1e-12)
-    assert (r.top_name_gold, r.top_name_silver, r.top_name_euro) == ("grove", "cedar", "fern")
-    assert (r.top_location_gold, r.top_location_silver, r.top_location_euro) == ("Mill", "Mill", "Mill")
+    assert (r.records, r.vaults) == (5 * 30 + 60 + 7 + 40 + 3, 9)
+    gold, silver, euro = 5 * 30 + 120 + 3, 5 * 30 + 120, 60 + 40
+    assert r.wealth_euro == pytest.approx(gold * 52 + silver * 5.2 + euro, rel=1e-12)
+    assert r.wealth_silver == pytest.approx(gold * 10 + silver + euro / 5.2, rel=1e-12)
+    assert r.wealth_gold == pytest.approx(gold + silver / 10 + euro / 52, rel=1e-12)
+    assert (r.top_name_gold, r.top_name_silver, r.top_name_euro) == ("pier", "well", "pier")
+    # Five ridge vaults together hold more gold and silver than any single vault elsewhere.
+    assert (r.top_location_gold, r.top_location_silver, r.top_location_euro) == ("ridge", "ridge", "harbour")
 
 
 def test_balances_ignore_partitioning(ledger):

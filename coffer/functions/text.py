@@ -6,8 +6,8 @@ count is the drop in size divided by the token's size. Sizes are taken in UTF-8
 ``octet_length`` is constant time where ``length`` walks the string to count
 characters, and because UTF-8 is self-synchronizing a byte match of a whole token
 always starts and ends on character boundaries, so the count is the same. Both
-functions run inside whole-stage codegen; no Python runs per row. Only ``plain_form``,
-meant for distinct words, needs Python, since Spark has no Unicode decomposition.
+functions run inside whole-stage codegen; no Python runs per row. Only ``plain_form`` and ``composed``,
+meant for distinct texts, need Python, since Spark has no Unicode normal forms.
 """
 
 from __future__ import annotations
@@ -79,3 +79,14 @@ def plain_form(text: Column | str) -> Column:
         return pa.array([None if w is None else _plain(w) for w in words.to_pylist()], pa.string())
 
     return F.arrow_udf(run, "string")(_as_column(text))
+
+
+def composed(text: Column | str) -> Column:
+    """Struct of ``plain``, the text in composed form without outer spaces, and ``place``, that in lower case."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        plain = [None if t is None else unicodedata.normalize("NFC", t).strip(" ") for t in texts.to_pylist()]
+        lowered = [None if t is None else t.lower() for t in plain]
+        return pa.StructArray.from_arrays([pa.array(plain, pa.string()), pa.array(lowered, pa.string())], ["plain", "place"])
+
+    return F.arrow_udf(run, "plain string, place string")(_as_column(text))

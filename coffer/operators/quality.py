@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -132,3 +134,26 @@ def coin_words(entries: DataFrame) -> DataFrame:
     counted = words.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
     listed = counted.where(plain_form("word").rlike("|".join(COINS)))
     return listed.select("word", "occurrences", *[(n * F.col("occurrences")).alias(c) for c, n in zip(COINS, coin_columns("word"))])
+
+
+def double_bookings(bookings: DataFrame, hours: int, order: Sequence[str] = ("booked_at", "entry_id"), key: str = "vault_id", text: str = "content") -> DataFrame:
+    """Bookings with a coin whose vault had the same text booked at most ``hours`` before, with their coins.
+
+    Adds ``earlier_entry_id``, the last such booking before it in ``order``, which starts with
+    the booking time. Rows without a vault repeat nothing; texts compare exactly.
+
+    A vault's equal notes are cut into slots of ``hours``, so a note that a busy vault repeats
+    for years spreads over many tasks. Each slot also gets the last booking of the slot before.
+    """
+    coins = coin_columns(text)
+    counted = bookings.where(F.col(key).isNotNull()).select("*", *coins).where(" + ".join(COINS) + " > 0")
+    width = hours * _MICROS_PER_HOUR
+    slotted = counted.withColumn("_slot", F.floor(F.unix_micros(order[0]) / width))
+    place = list(dict.fromkeys([*order, "entry_id"]))
+    last = slotted.groupBy(key, text, "_slot").agg(F.max(F.struct(*place)).alias("_last"))
+    carried = last.select(key, text, (F.col("_slot") + 1).alias("_slot"), *[F.col(f"_last.{c}").alias(c) for c in place])
+    both = slotted.withColumn("_own", F.lit(True)).unionByName(carried, allowMissingColumns=True)
+    before = F.lag(F.struct(order[0], "entry_id")).over(Window.partitionBy(key, text, "_slot").orderBy(*order))
+    found = both.withColumn("_before", before).where("_own")
+    near = F.unix_micros(order[0]) - F.unix_micros(F.col(f"_before.{order[0]}")) <= width
+    return found.where(near).select(*bookings.columns, F.col("_before.entry_id").alias("earlier_entry_id"), *COINS)

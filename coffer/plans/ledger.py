@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from coffer.functions.text import COINS
 from coffer.functions import valuation
-from coffer.operators import aggregate, balances, quality
+from coffer.operators import aggregate, balances, quality, search
 from coffer.operators.ranking import equals_max
 from coffer.operators.stage import stage
 from coffer.plans.sql import BALANCES_SQL, COINS_SQL, coin_sql
+from coffer.session import job_dir
 from coffer.sources import tables
 
 # Booking time at which balances_as_of and the upsert cutoff are taken.
@@ -354,3 +355,31 @@ FROM k JOIN m ON k.vault_id IS NOT DISTINCT FROM m.vault_id WHERE tenths > {OUTS
 def coin_word_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct word of the notes that holds or resembles a coin's name, to find false and missed coins."""
     return quality.coin_words(tables.entries(spark, tables_dir))
+
+
+SEARCHED_WORDS = "sealed golden crate"
+FOUND_NOTES = 20
+
+
+def note_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty deposit notes that best match a few words, found in a stored index of all notes."""
+    path = job_dir(spark, "note_search", tables_dir)
+    search.write_index(balances.first_per_entry(tables.entries(spark, tables_dir)), path)
+    return search.search(spark, path, SEARCHED_WORDS, FOUND_NOTES).select("entry_id", "vault_id", "content", "score")
+
+
+_WORD_LIST_SQL = r"regexp_extract_all(lower(content), '[\p{L}\p{M}\p{N}]+')"
+NOTE_SEARCH_SQL = f"""
+WITH notes AS (SELECT entry_id, vault_id, content, {_WORD_LIST_SQL} AS words FROM ({FIRST_DELIVERIES_SQL}) f),
+worded AS (SELECT *, len(words) AS d FROM notes WHERE len(words) > 0),
+size AS (SELECT count(*) AS n_notes, avg(d) AS a FROM worded),
+hits AS (
+  SELECT entry_id, w.word, len(list_filter(words, lambda x: x = w.word)) AS f, d
+  FROM worded, (SELECT unnest(string_split('{SEARCHED_WORDS}', ' ')) AS word) w WHERE list_contains(words, w.word)),
+owners AS (SELECT word, count(*) AS n FROM hits GROUP BY word),
+scored AS (
+  SELECT entry_id, sum(ln(1 + (n_notes - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * d / a)) AS score
+  FROM hits JOIN owners USING (word), size GROUP BY entry_id),
+ranked AS (SELECT *, rank() OVER (ORDER BY round(score, 10) DESC) AS r FROM scored)
+SELECT entry_id, vault_id, content, score FROM ranked JOIN worded USING (entry_id) WHERE r <= {FOUND_NOTES}
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coffer.functions.text import COINS
 from coffer.functions.valuation import value_in_euro, value_in_gold, value_in_silver, value_key_euro
-from coffer.operators import aggregate, balances, enrich, quality, ranking
+from coffer.operators import aggregate, balances, enrich, names, quality, ranking
 from coffer.operators.merge import latest_record
 from coffer.operators.stage import stage
 from coffer.plans.ledger import FIRST_DELIVERIES_SQL
@@ -375,3 +375,25 @@ SELECT entry_id, vault_id, booked_at, gold, silver, euro, name, location, master
          row_number() OVER (PARTITION BY f.entry_id ORDER BY m.updated_at DESC NULLS LAST, m.name NULLS LAST, m.location NULLS LAST) AS rn
   FROM f LEFT JOIN vault_master m ON f.vault_id = m.vault_id AND m.updated_at <= f.booked_at) t WHERE rn = 1
 """
+
+
+def vault_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of vault names one edit apart, probably misspellings that split a vault's total."""
+    return names.name_variants(tables.master(spark, tables_dir))
+
+
+def location_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The master with one spelling per location, written in place of its last cleaned version and read back."""
+    path = job_dir(spark, "location_cleanup", tables_dir)
+    cleaned = names.one_spelling(tables.master(spark, tables_dir), "location")
+    cleaned.select("vault_id", "name", "location", "recorded_location", "updated_at").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+LOCATION_CLEANUP_SQL = """
+WITH forms AS (SELECT *, trim(nfc_normalize(location), ' ') AS plain FROM vault_master),
+counted AS (SELECT lower(plain) AS place, plain, count(*) AS n FROM forms WHERE plain IS NOT NULL GROUP BY ALL),
+best AS (SELECT place, plain, row_number() OVER (PARTITION BY place ORDER BY n DESC, plain) AS rn FROM counted)
+SELECT vault_id, name, b.plain AS location, location AS recorded_location, updated_at
+FROM forms f LEFT JOIN best b ON lower(f.plain) = b.place AND b.rn = 1
+"""

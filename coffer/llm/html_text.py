@@ -20,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-_HIDDEN = {"audio", "canvas", "datalist", "head", "iframe", "noscript", "object", "script", "style", "svg", "template", "title", "video"}
+_HIDDEN = {"audio", "canvas", "datalist", "head", "iframe", "noframes", "noscript", "object", "rp", "script", "style", "svg", "template", "title", "video"}
 _SPACED = {"blockquote", "dl", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "menu", "ol", "p", "pre", "table", "ul"}
 _BLOCK = _SPACED | {
     "address", "article", "aside", "body", "caption", "center", "dd", "details", "dialog", "div", "dt", "fieldset", "figcaption",
@@ -46,7 +46,8 @@ _SCOPE = {"table", "td", "th", "caption", "button", "html"}
 # Any other start tag ends an open head.
 _IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 _SPACES = re.compile(r"[ \t\n\f\r]+")
-_NOT_SHOWN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.IGNORECASE)
+_NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.IGNORECASE)
+_VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)", re.IGNORECASE)
 
 
 @dataclass
@@ -56,7 +57,9 @@ class Node:
     children: list[Node | str] = field(default_factory=list)
 
     def hidden(self) -> bool:
-        return self.tag in _HIDDEN or "hidden" in self.attributes or bool(_NOT_SHOWN.search(self.attributes.get("style") or ""))
+        if self.tag in _HIDDEN or "hidden" in self.attributes or self.tag == "dialog" and "open" not in self.attributes:
+            return True
+        return bool(_NOT_SHOWN.search(self.attributes.get("style") or ""))
 
 
 class TreeBuilder(HTMLParser):
@@ -118,6 +121,23 @@ class TreeBuilder(HTMLParser):
         self.open[-1].children.append(data)
 
 
+def drop_unseen(root: Node) -> None:
+    """Takes out the text of invisible elements and what a closed ``details`` keeps folded.
+
+    Visibility passes down to the elements within, which may set their own.
+    """
+    todo = [(root, True)]
+    while todo:
+        node, visible = todo.pop()
+        if found := _VISIBILITY.findall(node.attributes.get("style") or ""):
+            visible = found[-1].lower() == "visible"
+        if node.tag == "details" and "open" not in node.attributes:
+            node.children = [c for c in node.children if isinstance(c, Node) and c.tag == "summary"][:1]
+        if not visible:
+            node.children = [c for c in node.children if isinstance(c, Node)]
+        todo += [(c, visible) for c in node.children if isinstance(c, Node)]
+
+
 # A step of the layout yields the steps for the elements in it and gets their results, so
 # that a page may be nested deeper than Python calls can be.
 Step = Generator[Any, Any, Any]
@@ -279,6 +299,7 @@ def render(html: str | None) -> tuple[str | None, str]:
             title = _SPACES.sub(" ", "".join(c for c in node.children if isinstance(c, str))).strip(" ")
         elif node.tag != "svg":
             todo += [c for c in reversed(node.children) if isinstance(c, Node)]
+    drop_unseen(builder.root)
     return title, "\n".join(_run(lines_of(builder.root)))
 
 

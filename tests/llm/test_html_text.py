@@ -25,6 +25,11 @@ from coffer.llm import html_text
         ("<pre>\n a\n  b\n</pre>c", " a\n  b\n\nc"),
         ("x<script>var t='</p>'</script><style>p{}</style><!-- no --><template>no</template>y", "xy"),
         ("<p hidden>no<p style='color:red; display : none'>no<p style='visibility:hidden'>no<p>yes", "yes"),
+        ("a<dialog>no</dialog><dialog open>b</dialog>", "a\nb"),
+        ("<details>no<summary>more</summary><p>no</details><details open><summary>c</summary>d</details>", "more\nc\nd"),
+        ("<ruby>k<rp>(</rp><rt>r</rt><rp>)</rp></ruby><noframes>no</noframes>", "kr"),
+        ("<div style='visibility:hidden'>no<b>no</b><p style='visibility: visible'>yes<i>!</i></p>no</div>", "yes!"),
+        ("<table><tr><td style='visibility:hidden'>aa<td>b<tr><td>c<td>d</table>", "   b\nc  d"),
         ("</p></div>stray<td>cell</li>", "straycell"),
     ],
 )

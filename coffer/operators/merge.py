@@ -27,11 +27,14 @@ _BUCKET = "_bucket"
 class VersionedTable:
     """A table at ``root`` whose current contents are the version its commit log names last.
 
-    ``buckets`` is fixed by the first merge; a bucket should suit one task.
+    The first merge makes ``buckets`` of them. Once they hold over ``bucket_rows`` rows each,
+    the next merge doubles their number as often as needed and writes all anew, so a merge
+    goes on to rewrite little more than the rows it touches however large the table gets.
     """
 
     root: str
     buckets: int = 16
+    bucket_rows: int = 1_000_000
 
     @property
     def log_path(self) -> str:
@@ -69,15 +72,26 @@ class VersionedTable:
         if head.merged:
             return False
         paths = list(head.paths or [None] * self.buckets)
+        stored_rows = read_buckets(spark, paths)
+        count = len(paths)
+        if stored_rows is not None:
+            held = stored_rows.count()
+            while held > count * self.bucket_rows:
+                count *= 2
+        grown = count > len(paths)
+        if grown:
+            paths = [None] * count
         bucket = F.pmod(F.xxhash64(key), F.lit(len(paths))).cast("int")
         incoming = stage(combine(rows).withColumn(_BUCKET, bucket), "merge")
         touched = [r[0] for r in incoming.select(_BUCKET).distinct().collect()]
-        earlier = read_buckets(spark, [paths[b] for b in touched])
+        earlier = stored_rows if grown else read_buckets(spark, [paths[b] for b in touched])
         merged = incoming
         if earlier is not None:
             merged = combine(incoming.drop(_BUCKET).unionByName(earlier)).withColumn(_BUCKET, bucket)
         path = self._new_path(head)
         merged.repartition(_BUCKET).write.mode("errorifexists").partitionBy(_BUCKET).parquet(path)
+        if grown:
+            touched = [r[0] for r in spark.read.parquet(path).select(_BUCKET).distinct().collect()]
         for b in touched:
             paths[b] = f"{path}/{_BUCKET}={b}"
         if not any(paths):

@@ -3,8 +3,8 @@
 Per micro-batch, copies within the batch collapse to the first by arrival order
 (``loaded_at``, then vault id, content and booking time, nulls first); entry ids
 already kept by an earlier batch are removed, and the rest is written under
-``batch_id=<n>``. Kept rows lie sorted by entry id, and only those between the batch's
-smallest and largest id are read, so Parquet skips the files and row groups outside it.
+``batch_id=<n>``, in one folder per range of entry ids. Only the ranges that the batch's own
+ids fall into are read, so an old entry that is sent again costs the range it lies in.
 They are semi-joined with the batch's ids (the small side, which adaptive execution
 broadcasts when its measured size allows), and the batch is then anti-joined with those
 few seen ids, so no batch shuffles the whole kept table. A replayed batch compares only
@@ -26,25 +26,26 @@ from coffer.streaming.owner import owned
 
 ARRIVAL_ORDER = ("loaded_at", "vault_id", "content", "booked_at")
 
-# Layout of the deduplicated table: the kept row and the batch that wrote it.
-KEPT_SCHEMA = "entry_id BIGINT, vault_id BIGINT, content STRING, booked_at TIMESTAMP, loaded_at TIMESTAMP, batch_id BIGINT"
+# Layout of the deduplicated table: the kept row, the batch that wrote it and its range of ids.
+KEPT_SCHEMA = "entry_id BIGINT, vault_id BIGINT, content STRING, booked_at TIMESTAMP, loaded_at TIMESTAMP, batch_id BIGINT, id_range BIGINT"
+IDS_PER_RANGE = 1_000_000
 
 
-def deduper(path: str) -> Callable[[DataFrame, int], None]:
+def deduper(path: str, ids_per_range: int = IDS_PER_RANGE) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
+        id_range = F.floor(F.col("entry_id") / ids_per_range)
         firsts = first_per_entry(batch, ARRIVAL_ORDER)
-        kept = stored(batch.sparkSession, path, KEPT_SCHEMA).where(F.col("batch_id") < F.lit(batch_id))
-        low, high = batch.agg(F.min("entry_id"), F.max("entry_id")).first()
-        kept = kept.where(F.col("entry_id").between(F.lit(low), F.lit(high)))
+        ranges = [r[0] for r in batch.select(id_range).distinct().collect()]
+        kept = stored(batch.sparkSession, path, KEPT_SCHEMA).where((F.col("batch_id") < F.lit(batch_id)) & F.col("id_range").isin(ranges))
         seen = kept.select("entry_id").join(firsts.select("entry_id"), "entry_id", "left_semi")
         fresh = firsts.join(seen, "entry_id", "left_anti")
         (
             fresh.select("entry_id", "vault_id", "content", "booked_at", "loaded_at")
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .sortWithinPartitions("batch_id", "entry_id")
+            .withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "id_range": id_range})
+            .sortWithinPartitions("id_range", "entry_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy("batch_id", "id_range")
             .parquet(path)
         )
 

@@ -113,3 +113,23 @@ def test_state_partitions_apply_to_the_query_only(spark, tmp_path):
     q.awaitTermination()
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert q.lastProgress["stateOperators"][0]["numShufflePartitions"] == 3
+
+
+def test_stream_dedup_reads_only_the_ranges_of_a_batch(spark, tmp_path):
+    schema = "entry_id BIGINT, vault_id BIGINT, content STRING, booked_at TIMESTAMP, loaded_at TIMESTAMP"
+    path = tmp_path / "kept"
+    write = dedup.deduper(str(path), ids_per_range=100)
+
+    def batch(*ids):
+        return spark.createDataFrame([(i, 1, "gold", None, None) for i in ids], schema)
+
+    write(batch(5, 150, 250, 251), 0)
+    # Made unreadable for the test: the range between an old entry that is sent again and the new ones.
+    for file in (path / "batch_id=0" / "id_range=1").glob("*.parquet"):
+        file.write_bytes(b"no table")
+    for crc in (path / "batch_id=0" / "id_range=1").glob(".*.crc"):
+        crc.unlink()
+    for _ in range(2):
+        write(batch(5, 6, 250, 310), 1)
+    kept = spark.read.schema(dedup.KEPT_SCHEMA).parquet(str(path)).where("id_range != 1")
+    assert rows(kept.select("entry_id", "batch_id")) == sorted([(5, 0), (250, 0), (251, 0), (6, 1), (310, 1)], key=repr)

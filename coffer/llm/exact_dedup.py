@@ -3,18 +3,17 @@
 Texts are equal when they are the same bytes after white space is deleted. The index
 holds one entry per distinct text:
 
-1. Texts are grouped by their 64-bit hash and their bytes. The grouping combines on the
-   map side, so a text copied a billion times leaves one entry per task before any
-   shuffle, and different texts that share a hash stay apart.
-2. A directory maps the leading bits of a hash to a bucket. A bucket that would hold
-   more entries than its capacity is split by one more bit, which doubles the directory
-   when the bucket was as deep as the directory; other buckets are left as they are.
-3. One owner task per bucket, that is per range of hashes, chains the entries of equal
-   hash and writes the bucket's file.
-
-Documents then look their hash up in the index. Within a chain the entry is picked by
-the text's SHA-256; since step 1 compared bytes, an owner sees two texts with equal
-digests as two entries and fails rather than merge them.
+1. The texts are counted by the leading bits of their hash. From these counts the directory
+   is made, which maps the leading bits to buckets: a bucket that would hold more texts than
+   its capacity is split by one more bit, which doubles the directory when the bucket was as
+   deep as the directory; other buckets are left as they are.
+2. One owner task per bucket, that is per range of hashes, gets its texts, puts those of
+   the same bytes together and chains different ones of equal hash. It writes the bucket's file.
+3. Documents look their text up in the bucket that the directory names for their hash.
+
+A text copied a billion times cannot be split by its hash. Where one value of the leading
+bits holds a good part of a bucket by itself, its copies are combined where they lie before
+they are sent to the owner.
 """
 
 from __future__ import annotations
@@ -61,6 +60,10 @@ def split_buckets(slots: dict[int, int], capacity: int, max_depth: int = MAX_DEP
     return directory
 
 
+def _bucket(directory: list[int], key: str = "key") -> Column:
+    return F.get(F.lit(directory), _slot(F.col(key)))
+
+
 def build_index(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """One row per distinct text: bucket, key, link, text_sha256, keep_id, group_size.
 
@@ -68,6 +71,11 @@ def build_index(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     smallest id, a null id last; ``link`` numbers the texts that share a key. The rows are stored as one
     folder per bucket in the session's shared folder. No documents give no rows.
     """
+    return _indexed(docs, text, doc_id)[0]
+
+
+def _indexed(docs: DataFrame, text: str, doc_id: str) -> tuple[DataFrame, list[int]]:
+    """The index, and the directory that names each text's bucket."""
     spark = docs.sparkSession
     norm = without_space(text)
     chars = F.char_length(text_or_empty(text))
@@ -75,34 +83,31 @@ def build_index(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     # so the grouping aggregates by hash instead of sorting whole texts.
     no_id = F.lit(str(2**63)).cast("decimal(20,0)")
     preference = (_shifted(chars) - F.coalesce(F.col(doc_id).cast("decimal(20,0)"), no_id)).cast("decimal(38,0)")
-    distinct = (
-        docs.select(norm.alias("norm"), F.xxhash64(norm).alias("key"), chars.alias("chars"), preference.alias("preference"))
-        .groupBy("key", "norm")
-        .agg(F.count(F.lit(1)).alias("group_size"), F.max("chars").alias("chars"), F.max("preference").alias("preference"))
-    )
-    keep_id = _shifted(F.col("chars")) - F.col("preference")
-    entries = stage(
-        distinct.select(
-            "key", F.sha2(F.col("norm").cast("binary"), 256).alias("text_sha256"),
-            F.when(keep_id < no_id, keep_id).cast("bigint").alias("keep_id"), "group_size",
-        ),
-        "distinct-texts",
-    )
-    slots = {r["slot"]: r["n"] for r in entries.groupBy(_slot(F.col("key")).alias("slot")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    slots = {r["slot"]: r["n"] for r in docs.groupBy(_slot(F.xxhash64(norm)).alias("slot")).agg(F.count(F.lit(1)).alias("n")).collect()}
     capacity = max(BUCKET_CAPACITY, 4 * sum(slots.values()) // 2**MAX_DEPTH)
     directory = split_buckets(slots, capacity)
-    owned = entries.withColumn("bucket", F.get(F.lit(directory), _slot(F.col("key")))).repartition(max(directory) + 1, "bucket")
+    texts = docs.select(norm.alias("norm"), F.xxhash64(norm).alias("key"), chars.alias("chars"), preference.alias("preference"), F.lit(1).cast("bigint").alias("group_size"))
+    texts = texts.withColumn("bucket", _bucket(directory))
+
+    def joined(rows: DataFrame) -> DataFrame:
+        sums = [F.sum("group_size").alias("group_size"), F.max("chars").alias("chars"), F.max("preference").alias("preference")]
+        return rows.groupBy("bucket", "key", "norm").agg(*sums)
+
+    # Different texts spread evenly, so a value far above the others has copies.
+    crowded = [s for s, n in slots.items() if n > capacity // 16]
+    if crowded:
+        hot = F.array_contains(F.lit(crowded), _slot(F.col("key")))
+        texts = texts.where(~hot).unionByName(joined(texts.where(hot)))
+    owned = joined(texts.repartition(max(directory) + 1, "bucket"))
+    keep_id = _shifted(F.col("chars")) - F.col("preference")
     chain = Window.partitionBy("bucket", "key").orderBy("text_sha256")
-    previous = F.lag("text_sha256").over(chain)
     chained = owned.select(
-        "bucket", "key", F.row_number().over(chain).alias("link"),
-        F.when(previous == F.col("text_sha256"), F.raise_error(F.lit("different texts share a hash and a digest")).cast("string"))
-        .otherwise(F.col("text_sha256")).alias("text_sha256"),
-        "keep_id", "group_size",
-    )
+        "bucket", "key", F.sha2(F.col("norm").cast("binary"), 256).alias("text_sha256"),
+        F.when(keep_id < no_id, keep_id).cast("bigint").alias("keep_id"), "group_size",
+    ).withColumn("link", F.row_number().over(chain))
     path = fresh_dir(spark, "text-index")
     chained.write.partitionBy("bucket").parquet(path)
-    return spark.read.schema(chained.schema).parquet(path)
+    return spark.read.schema(chained.schema).parquet(path), directory
 
 
 def duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -114,11 +119,11 @@ def duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     equi-join, which adaptive execution splits.
     """
     norm = without_space(text)
-    index = build_index(docs, text, doc_id).drop("bucket", "link")
+    index, directory = _indexed(docs, text, doc_id)
     probes = docs.select(
         F.col(doc_id).alias("doc_id"), F.xxhash64(norm).alias("key"), F.sha2(norm.cast("binary"), 256).alias("text_sha256")
     )
-    return probes.join(index, ["key", "text_sha256"]).select(
+    return probes.withColumn("bucket", _bucket(directory)).join(index, ["bucket", "key", "text_sha256"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 
@@ -131,11 +136,12 @@ def deduplicated(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     """
     norm = without_space(text)
     known = F.coalesce(F.col("keep_id").cast("string"), F.lit("")).alias("keep")
-    index = build_index(docs, text, doc_id).select(known, "key", "text_sha256")
+    index, directory = _indexed(docs, text, doc_id)
     rows = docs.select(
         F.struct("*").alias("row"), F.coalesce(F.col(doc_id).cast("string"), F.lit("")).alias("keep"),
         F.xxhash64(norm).alias("key"), F.sha2(norm.cast("binary"), 256).alias("text_sha256"),
     )
     same = Window.partitionBy("keep", "key", "text_sha256").orderBy("key")
-    found = rows.join(index, ["keep", "key", "text_sha256"])
+    places = ["bucket", "key", "text_sha256"]
+    found = rows.withColumn("bucket", _bucket(directory)).join(index.select(known, *places), ["keep", *places])
     return found.withColumn("nth", F.row_number().over(same)).where("nth = 1").select("row.*")

@@ -67,3 +67,12 @@ def test_index_buckets_hold_key_ranges(spark, monkeypatch):
     assert len(index) == 500 and index["bucket"].nunique() > 16
     ranges = index.assign(key=index["key"].astype("uint64")).groupby("bucket")["key"].agg(["min", "max"]).sort_values("min")
     assert (ranges["max"].values[:-1] < ranges["min"].values[1:]).all()
+
+
+def test_copies_of_a_hot_text_are_one_entry(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "BUCKET_CAPACITY", 64)
+    docs = spark.range(2000).selectExpr("id as doc_id", "if(id % 3 = 0, concat(' a b', repeat(' ', id % 7)), concat('text ', id % 900)) as text")
+    rows = [tuple(r) for r in docs.collect()]
+    assert sorted(map(tuple, exact_dedup.duplicate_groups(docs.repartition(5)).collect())) == expected(rows)
+    index = exact_dedup.build_index(docs)
+    assert index.count() == index.select("text_sha256").distinct().count() == len({r[4] for r in expected(rows)})

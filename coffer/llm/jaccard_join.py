@@ -10,9 +10,10 @@ needs a whole long document. Which pairs are worth counting is found first:
 3. In two similar sets, ordered by how many classes have an n-gram, rarest first, the first
    few n-grams already share one. Classes meet at those, and the places of the shared n-gram
    bound what the pair can still have in common.
-4. First each class is compared with a few hubs at each such n-gram, which connects a large
-   group of copies without comparing all its pairs. Then all pairs that meet and are not
-   connected yet are compared, so no link between groups is lost.
+4. First each class is compared with one hub at each such n-gram: the class with the fewest
+   n-grams of its own, in a group of edited copies the one closest to what all were made from.
+   This connects a large group without comparing all its pairs. Then all pairs that meet and
+   are not connected yet are compared, so no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -30,11 +31,10 @@ from coffer.llm.text import text_or_empty
 from coffer.llm.worker import claim
 from coffer.operators.stage import stage
 
-# The global order is cut at the hash's leading bits.
-FRAGMENT_BITS = 4
-# The fragments in which unshared n-grams are looked for first; together more than two similar sets may differ by.
+# The global order is cut into two to this power fragments, at the hash's leading bits.
+FRAGMENT_BITS = 2
+# The part of the order in which unshared n-grams are looked for first, in sixteenths: more than two similar sets may differ by.
 _FIRST = 5
-_HUBS = 3
 
 
 def ngram_set(text: bytes, length: int) -> np.ndarray:
@@ -55,15 +55,15 @@ def _fragment(gram: Column) -> Column:
     return F.shiftrightunsigned(gram, 64 - FRAGMENT_BITS).cast("int")
 
 
-def _sets(docs: DataFrame, length: int, fragments: int) -> DataFrame:
-    """doc_id, text_key, set_key (a digest of the whole set), size, and grams: those in the first ``fragments``."""
+def _sets(docs: DataFrame, length: int, sixteenths: int) -> DataFrame:
+    """doc_id, text_key, set_key (a digest of the whole set), size, and grams: those in so many sixteenths of the order."""
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         claim()
         for batch in batches:
             found = [ngram_set(t.as_py(), length) for t in batch.column(2)]
-            # Sorted as unsigned numbers, so the first fragments are the first entries.
-            kept = [g[: np.searchsorted(g.view(np.uint64) >> np.uint64(64 - FRAGMENT_BITS), fragments)] for g in found]
+            # They are sorted as unsigned numbers.
+            kept = [g[: np.searchsorted(g.view(np.uint64) >> np.uint64(60), sixteenths)] for g in found]
             ends = np.cumsum([0] + [len(g) for g in kept])
             keys = np.array([xxhash.xxh64_intdigest(g.tobytes()) for g in found], np.uint64).view(np.int64)
             grams = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int64), *kept])))
@@ -80,34 +80,38 @@ def _needed(size: str, percent: int) -> Column:
     return F.ceil(F.col(size) * percent / 100)
 
 
-def _without_partners(heads: DataFrame, percent: int) -> DataFrame:
-    """set_key of the classes that have too many n-grams to themselves, as far as ``heads`` shows them."""
-    owners = heads.select("set_key", "size", F.explode("grams").alias("gram")).groupBy("gram").agg(
-        F.min("set_key").alias("set_key"), F.max("set_key").alias("other"), F.min("size").alias("size")
-    )
-    alone = owners.where("set_key = other").groupBy("set_key").agg(F.count(F.lit(1)).alias("alone"), F.first("size").alias("size"))
-    return alone.where(F.col("alone") > F.col("size") - _needed("size", percent)).select("set_key")
+def _with_partners(classes: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
+    """The classes without those that have too many n-grams to themselves, as far as ``heads`` shows them."""
+    owners = heads.select("set_key", F.explode("grams").alias("gram")).groupBy("gram").agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("other"))
+    alone = owners.where("set_key = other").groupBy("set_key").agg(F.count(F.lit(1)).alias("alone"))
+    few = F.coalesce("alone", F.lit(0)) <= F.col("size") - _needed("size", percent)
+    return classes.where("size > 0").join(alone, "set_key", "left").where(few)
 
 
 def _meeting_points(sets: DataFrame, percent: int) -> DataFrame:
-    """gram, set_key, size, place: the rarest n-grams of each set, as many as have to hold one that a similar set shares."""
+    """gram, set_key, size, rest, alone: the rarest n-grams of each set, as many as have to hold one that a similar set shares.
+
+    ``rest`` is how many n-grams of the set come from this one on, ``alone`` how many no other set has.
+    """
     single = sets.select("set_key", "size", F.explode("grams").alias("gram"))
     counts = single.groupBy("gram").agg(F.count(F.lit(1)).alias("owners"))
     ordered = single.join(counts, "gram").groupBy("set_key", "size").agg(F.array_sort(F.collect_list(F.struct("owners", "gram"))).alias("ordered"))
     first = F.slice("ordered", F.lit(1), (F.col("size") - _needed("size", percent) + 1).cast("int"))
-    placed = ordered.select("set_key", "size", F.posexplode(first).alias("place", "entry")).where("entry.owners > 1")
-    return placed.select("entry.gram", "set_key", "size", "place")
+    alone = F.size(F.filter("ordered", lambda e: e["owners"] == 1))
+    placed = ordered.select("set_key", "size", alone.alias("alone"), F.posexplode(first).alias("place", "entry")).where("entry.owners > 1")
+    return placed.select("entry.gram", "set_key", "size", (F.col("size") - F.col("place")).alias("rest"), "alone")
 
 
-def _pairs(met: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs a, b of rows that meet at an n-gram and may still share enough.
+def _enough(a: str, b: str, percent: int) -> Column:
+    """Whether two sets that first meet at an n-gram may share enough: all before it is unshared, so the rests bound it."""
+    rest = F.least(F.col(f"{a}.rest"), F.col(f"{b}.rest"))
+    return rest * (100 + percent) >= (F.col(f"{a}.size") + F.col(f"{b}.size")) * percent
 
-    All before the first n-gram that two sets share is unshared, so the places bound the rest.
-    """
-    total = F.col("x.size") + F.col("y.size")
-    rest = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
-    enough = rest * (100 + percent) >= total * percent
-    return met.where(enough).select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b"), total.alias("total")).distinct()
+
+def _pairs(met: DataFrame) -> DataFrame:
+    """The distinct pairs a, b of the rows x and y, with their sizes' total."""
+    a, b = F.least("x.set_key", "y.set_key"), F.greatest("x.set_key", "y.set_key")
+    return met.select(a.alias("a"), b.alias("b"), (F.col("x.size") + F.col("y.size")).alias("total")).distinct()
 
 
 def _similar(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
@@ -121,24 +125,30 @@ def _similar(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
 
 def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Links a, b between the ``set_key`` of similar sets that connect exactly those which chains of similar sets connect."""
-    cut = F.explode(F.transform(F.sequence(F.lit(0), F.lit(2**FRAGMENT_BITS - 1)), lambda i: F.struct(i.alias("fragment"), F.filter("grams", lambda g: _fragment(g) == i).alias("grams"))))
-    segments = stage(sets.select("set_key", cut.alias("cut")).select("set_key", "cut.*").where(F.size("grams") > 0), "ngram-fragments")
     points = stage(_meeting_points(sets, percent), "meeting-points")
+    fragments = F.transform(
+        F.sequence(F.lit(0), F.lit(2**FRAGMENT_BITS - 1)), lambda i: F.struct(i.alias("fragment"), F.filter("grams", lambda g: _fragment(g) == i).alias("grams"))
+    )
+    meeting = sets.join(points.select("set_key").distinct(), "set_key", "left_semi")
+    segments = stage(meeting.select("set_key", F.explode(fragments).alias("cut")).select("set_key", "cut.*").where(F.size("grams") > 0), "ngram-fragments")
 
-    entry = F.struct("set_key", "size", "place")
-    hubs = points.groupBy("gram").agg(*[F.min(F.struct(F.xxhash64("set_key", F.lit(i)).alias("draw"), entry.alias("hub"))).alias(f"hub{i}") for i in range(_HUBS)])
-    hubs = hubs.select("gram", F.explode(F.array_distinct(F.array(*[F.col(f"hub{i}.hub") for i in range(_HUBS)]))).alias("x"))
-    with_hubs = points.select("gram", entry.alias("y")).join(hubs, "gram").where("x.set_key != y.set_key")
-    links = stage(_similar(_pairs(with_hubs, percent), segments, percent), "hub-links")
+    entry = F.struct("set_key", "size", "rest")
+    hubs = points.groupBy("gram").agg(F.min(F.struct("alone", F.xxhash64("set_key").alias("draw"), entry.alias("x")))["x"].alias("x"))
+    with_hubs = points.select("gram", entry.alias("y")).join(hubs, "gram").where((F.col("x.set_key") != F.col("y.set_key")) & _enough("x", "y", percent))
+    links = stage(_similar(_pairs(with_hubs), segments, percent), "hub-links")
 
-    # What still meets without being connected: the components at an n-gram, then their members.
+    # What still meets without being connected: the components at an n-gram that may hold such
+    # a pair, from the one with fewer members there to the one with more.
     names = components(links).withColumnRenamed("node", "set_key")
     named = stage(points.join(names, "set_key", "left").select("gram", entry.alias("x"), F.coalesce("component", "set_key").alias("component")), "named-points")
-    at = named.select("gram", "component").distinct()
-    apart = at.join(at.withColumnRenamed("component", "other"), "gram").where("component < other")
-    others = named.select("gram", F.col("x").alias("y"), F.col("component").alias("other"))
-    met = apart.join(named, ["gram", "component"]).join(others, ["gram", "other"])
-    return links.union(_similar(_pairs(met, percent), segments, percent))
+    best = F.struct(F.count(F.lit(1)).alias("members"), F.min("x.size").alias("size"), F.max("x.rest").alias("rest"), F.first("component").alias("component"))
+    at = named.groupBy("gram", "component").agg(best.alias("few")).select("gram", "few")
+    fewer = (F.col("few.members") < F.col("many.members")) | (F.col("few.members") == F.col("many.members")) & (F.col("few.component") < F.col("many.component"))
+    apart = at.alias("l").join(at.withColumnRenamed("few", "many").alias("r"), (F.col("l.gram") == F.col("r.gram")) & fewer & _enough("few", "many", percent))
+    apart = apart.select("l.gram", F.col("few.component").alias("component"), F.col("many.component").alias("other"))
+    members = named.select(F.col("gram").alias("_gram"), F.col("x").alias("y"), F.col("component").alias("_other"))
+    met = apart.join(named, ["gram", "component"]).join(members, (F.col("gram") == F.col("_gram")) & (F.col("other") == F.col("_other")) & _enough("x", "y", percent))
+    return links.union(_similar(_pairs(met), segments, percent))
 
 
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -155,11 +165,10 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, text: s
     heads = stage(_sets(base, length, _FIRST), "ngram-heads")
     one = F.min(F.struct("doc_id", "text_key"))
     classes = stage(heads.groupBy("set_key", "size").agg(F.min("doc_id").alias("first_id"), one.alias("one")), "ngram-classes")
-    open_classes = classes.where("size > 0").join(_without_partners(heads, percent), "set_key", "left_anti")
-    wanted = stage(open_classes.select(F.col("one.doc_id").alias("wanted_id"), F.col("one.text_key").alias("wanted_key")), "open-classes")
+    wanted = stage(_with_partners(classes, heads, percent).select(F.col("one.doc_id").alias("wanted_id"), F.col("one.text_key").alias("wanted_key")), "open-classes")
     # One document of each class that is left, read again for its whole set.
     texts = base.join(wanted, F.col("text_key").eqNullSafe(F.col("wanted_key")) & F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
-    sets = stage(_sets(texts, length, 2**FRAGMENT_BITS).select("set_key", "size", "grams").dropDuplicates(["set_key"]), "ngram-sets")
+    sets = stage(_sets(texts, length, 16).select("set_key", "size", "grams").dropDuplicates(["set_key"]), "ngram-sets")
     names = components(linked_sets(sets, percent))
     named = classes.join(names, classes["set_key"] == names["node"], "left").select(
         "set_key", "first_id", F.coalesce("component", "set_key").alias("component")

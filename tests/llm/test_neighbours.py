@@ -54,3 +54,27 @@ def test_walk_takes_cells_in_order():
     sums = [left[c // 7] + right[c % 7] for c in cells]
     assert sorted(cells) == list(range(49)) and sums == sorted(sums, reverse=True)
     assert len(neighbours.walk(left, right, np.full(49, 10), 25)) == 3
+
+
+def test_blocks_share_small_cells_and_split_large_ones():
+    counts = np.array([3, 0, 4, 25, 2, 9, 1, 10])
+    first, blocks = neighbours.deal_cells(counts, 10)
+    assert blocks.tolist() == [1, 1, 1, 3, 1, 1, 1, 1]
+    load = np.zeros(int((first + blocks).max()))
+    for cell, count in enumerate(counts):
+        load[first[cell] : first[cell] + blocks[cell]] += count / blocks[cell]
+    assert load.max() <= 10 and len(load) <= 8
+
+
+def test_ids_that_are_missing_or_shared(spark):
+    rows = made(30) + [(None, [1.0] * 16, 0), (4, [0.5] * 16, 0)]
+    found = run(spark, rows, 3, 4, visit=1.0)
+    assert None not in {f[0] for f in found} | {f[2] for f in found}
+    usable = [(i, np.array(v)) for i, v, _ in rows if i is not None]
+    wanted = [
+        (q, n + 1, i) for q, a in usable if q % 4 == 0
+        for n, (_, i) in enumerate(sorted((-float(a @ b), i) for i, b in usable if i != q)[:3])
+    ]
+    assert sorted(f[:3] for f in found) == sorted(wanted)
+    with pytest.raises(ValueError, match="one length"):
+        run(spark, made(5) + [(9, [1.0], 0)], 3, 1)

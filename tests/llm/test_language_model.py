@@ -73,3 +73,26 @@ def test_empty_and_odd_tables(spark):
     assert language_model.score_documents(make(spark, []), F.lit(False)).count() == 0
     unlearnt = language_model.score_documents(make(spark), F.lit(True)).collect()
     assert len(unlearnt) == len(ROWS) and all(r.n_known == 0 and r.train_tokens == 0 for r in unlearnt)
+
+
+def test_scores_mix_plain_estimates(spark, small_chunks, monkeypatch):
+    learnt = []
+    learn = language_model.learn_weights
+    monkeypatch.setattr(language_model, "learn_weights", lambda histogram: learnt.append(learn(histogram)) or learnt[-1])
+    docs = [*((r[0], r[1]) for r in ROWS), *((i + 100, t) for i, t in texts(150))]
+    frame = spark.createDataFrame(docs, "doc_id bigint, text string").repartition(3)
+    found = sorted(language_model.score_documents(frame, F.col("doc_id") % 5 == 0).select("doc_id", "score").collect())
+    words, pairs = Counter(), Counter()
+    for i, text in docs:
+        if i % 5:
+            own = tokens(text)
+            words.update(own)
+            pairs.update(zip([b"</end>", *own], own))
+    total, even = sum(words.values()), 1 / (len(words) + 1)
+    for r, (_, text) in zip(found, sorted(docs, key=lambda d: d[0])):
+        own, score = tokens(text), 0.0
+        for before, word in zip([b"</end>", *own], own):
+            seen = words[before]
+            pair, single, rest = learnt[0][min(seen.bit_length(), len(learnt[0]) - 1)]
+            score += math.log10(pair * (pairs[before, word] / seen if seen else 0) + single * words[word] / total + rest * even)
+        assert r.score == pytest.approx(score)

@@ -1,5 +1,7 @@
+import math
 import random
 
+import numpy as np
 import pytest
 
 from coffer.llm import toxicity
@@ -54,3 +56,39 @@ def test_repeated_and_unmatched_rows_keep_the_sample_bounded(spark):
     again = toxicity.train(docs, labels.union(labels).union(strangers), toxicity.Settings(sample=100))
     assert once.features.tolist() == again.features.tolist() and once.weights.tolist() == again.weights.tolist()
     assert toxicity.train(docs.union(docs), labels, toxicity.Settings(sample=100)).features.size > 0
+
+
+def plain_ftrl(rows, labels, how):
+    """One coordinate at a time, as the update is usually written."""
+    z, n = {}, {}
+    l1 = how.l1 * len(rows) ** 0.5
+
+    def weight(i):
+        if abs(z.get(i, 0.0)) <= l1:
+            return 0.0
+        sign = 1 if z[i] > 0 else -1
+        return -(z[i] - sign * l1) / ((how.beta + n[i] ** 0.5) / how.alpha + how.l2)
+
+    for _ in range(how.passes):
+        for features, label in zip(rows, labels):
+            w = {i: weight(i) for i in features}
+            gradient = 1 / (1 + math.exp(-sum(w.values()))) - label
+            for i in features:
+                sigma = ((n.get(i, 0.0) + gradient**2) ** 0.5 - n.get(i, 0.0) ** 0.5) / how.alpha
+                z[i] = z.get(i, 0.0) + gradient - sigma * w[i]
+                n[i] = n.get(i, 0.0) + gradient**2
+    return {i: weight(i) for i in z}
+
+
+def test_weights_match_a_plain_training():
+    docs = [(text.encode(), label) for _, text, label in made_up(120, 6)] + [(b"", 0), (b"one", 1), (b"very long " * 20_000, 0)]
+    texts, labels = zip(*docs)
+    how = toxicity.Settings(l1=0.02)
+    rows = [{*toxicity._hashed(t).tolist(), toxicity._INTERCEPT} for t in texts]
+    wanted = plain_ftrl(rows, labels, how)
+    model = toxicity._fit(list(texts), np.array(labels, float), how)
+    found = dict(zip(model.features.tolist(), model.weights.tolist()))
+    # The intercept is moved afterwards to the best cut.
+    found.pop(toxicity._INTERCEPT, None), wanted.pop(toxicity._INTERCEPT)
+    assert found == pytest.approx({i: w for i, w in wanted.items() if w})
+    assert found

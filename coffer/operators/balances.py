@@ -191,3 +191,36 @@ def outsized(entries: DataFrame, factor: int, key: str = "vault_id", text: str =
     return worth.join(medians, F.col(key).eqNullSafe(F.col("_key"))).where(F.col("tenths") > F.col("_median") * factor).select(
         "entry_id", key, (F.col("tenths") / 10).alias("value_euro"), (F.col("_median") / 10).alias("median_euro")
     )
+
+
+def deposit_sessions(entries: DataFrame, gap_minutes: int, least: int, key: str = "vault_id", text: str = "content", event_time: str = "booked_at") -> DataFrame:
+    """Bursts of at least ``least`` entries of a key, each booked at most ``gap_minutes`` after the one before.
+
+    Per burst: key, started_at, ended_at, entries and its coins. Null is one key.
+
+    A key's entries are cut by day, so a busy key spreads over many tasks, and joined to
+    stretches there. Only the first and last stretch of a day can go on in another one, so
+    a key's days are put together from these two, however many entries it has.
+    """
+    micros = F.unix_micros(event_time)
+    gap = gap_minutes * 60_000_000
+    rows = entries.select(key, utc_day(event_time).alias("_day"), micros.alias("_at"), *coin_columns(text))
+    sums = [F.min("_start").alias("_start"), F.max("_end").alias("_end"), *_sums(["entries", *COINS])]
+
+    def stretches(found: DataFrame, within: list[str]) -> DataFrame:
+        """Joins rows with a start and an end that follow each other closely."""
+        order = Window.partitionBy(*within).orderBy("_start", "_end")
+        new = (F.col("_start") - F.lag("_end").over(order) > gap).cast("int")
+        numbered = found.withColumn("_new", F.coalesce(new, F.lit(0)))
+        so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return numbered.withColumn("_nth", F.sum("_new").over(so_far)).groupBy(*within, "_nth").agg(*sums)
+
+    # Entries of one moment are one row, so a moment that many share costs no more than others.
+    moments = rows.groupBy(key, "_day", "_at").agg(F.count(F.lit(1)).alias("entries"), *_sums(COINS))
+    daily = stretches(moments.withColumns({"_start": F.col("_at"), "_end": F.col("_at")}).drop("_at"), [key, "_day"])
+    last = F.max("_nth").over(Window.partitionBy(key, "_day"))
+    daily = stage(daily.withColumn("_edge", (F.col("_nth") == 0) | (F.col("_nth") == last)).drop("_nth"), "daily-stretches")
+    columns = [key, "_start", "_end", "entries", *COINS]
+    joined = stretches(daily.where("_edge").select(*columns), [key]).select(*columns)
+    bursts = daily.where("not _edge").select(*columns).union(joined).where(F.col("entries") >= least)
+    return bursts.select(key, F.timestamp_micros("_start").alias("started_at"), F.timestamp_micros("_end").alias("ended_at"), "entries", *COINS)

@@ -383,3 +383,24 @@ scored AS (
 ranked AS (SELECT *, rank() OVER (ORDER BY round(score, 10) DESC) AS r FROM scored)
 SELECT entry_id, vault_id, content, score FROM ranked JOIN worded USING (entry_id) WHERE r <= {FOUND_NOTES}
 """
+
+
+BURST_GAP_MINUTES = 60
+BURST_ENTRIES = 5
+
+
+def deposit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bursts of five or more deposits of a vault, each at most an hour after the one before; every entry counts once."""
+    first = balances.first_per_entry(tables.entries(spark, tables_dir))
+    return balances.deposit_sessions(first, BURST_GAP_MINUTES, BURST_ENTRIES)
+
+
+DEPOSIT_SESSIONS_SQL = f"""
+WITH f AS (SELECT vault_id, booked_at, {COINS_SQL} FROM ({FIRST_DELIVERIES_SQL}) d),
+n AS (SELECT *, CASE WHEN booked_at - lag(booked_at) OVER w > INTERVAL {BURST_GAP_MINUTES} MINUTE THEN 1 ELSE 0 END AS new
+      FROM f WINDOW w AS (PARTITION BY vault_id ORDER BY booked_at)),
+s AS (SELECT *, sum(new) OVER (PARTITION BY vault_id ORDER BY booked_at) AS nth FROM n)
+SELECT vault_id, min(booked_at) AS started_at, max(booked_at) AS ended_at, count(*) AS entries,
+       CAST(sum(gold) AS BIGINT) AS gold, CAST(sum(silver) AS BIGINT) AS silver, CAST(sum(euro) AS BIGINT) AS euro
+FROM s GROUP BY vault_id, nth HAVING count(*) >= {BURST_ENTRIES}
+"""

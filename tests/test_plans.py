@@ -66,3 +66,22 @@ def test_command_line_writes_each_format(spark, data_dir, tmp_path):
         else:
             back = files.read_csv(spark, out, schema="vault_id BIGINT, gold BIGINT, silver BIGINT, euro BIGINT")
         assert sorted(map(tuple, back.collect()), key=repr) == expected
+
+
+def _steps(plan, name):
+    return sum(line.lstrip(" :+-*").split("(")[0].split(" ")[0] == name for line in plan.splitlines())
+
+
+def test_balances_shuffle_once_and_never_sort(spark, data_dir):
+    plan = _plan(ledger.vault_balances(spark, os.path.join(data_dir, "sf0.01")))
+    assert (_steps(plan, "Exchange"), _steps(plan, "Sort")) == (1, 0)
+
+
+def test_a_coins_leaders_count_that_coin_alone(spark, data_dir, monkeypatch):
+    staged = []
+    monkeypatch.setattr(vaults, "stage", lambda df, name: staged.append(df) or df)
+    for leaders in (vaults.top_name_gold, vaults.top_location_gold):
+        leaders(spark, os.path.join(data_dir, "sf0.01"))
+        plan = _plan(staged.pop())
+        assert "gold" in plan and "silver" not in plan and "euro" not in plan
+        assert _steps(plan, "Sort") <= 2

@@ -56,6 +56,7 @@ PAIRS = {
     "location_monthly_flow": (vaults.location_monthly_flow, vaults.LOCATION_MONTHLY_FLOW_SQL),
     "full_report": (report.full_report, report.FULL_REPORT_SQL),
     "balances_export": (report.balances_export, report.BALANCES_EXPORT_SQL),
+    "deposit_sessions": (ledger.deposit_sessions, ledger.DEPOSIT_SESSIONS_SQL),
     "note_search": (ledger.note_search, ledger.NOTE_SEARCH_SQL),
     "location_cleanup": (vaults.location_cleanup, vaults.LOCATION_CLEANUP_SQL),
     "master_upsert": (upserts.master_upsert, upserts.MASTER_UPSERT_SQL),

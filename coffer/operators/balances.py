@@ -224,3 +224,42 @@ def deposit_sessions(entries: DataFrame, gap_minutes: int, least: int, key: str
     joined = stretches(daily.where("_edge").select(*columns), [key]).select(*columns)
     bursts = daily.where("not _edge").select(*columns).union(joined).where(F.col("entries") >= least)
     return bursts.select(key, F.timestamp_micros("_start").alias("started_at"), F.timestamp_micros("_end").alias("ended_at"), "entries", *COINS)
+
+
+def flow_breaks(entries: DataFrame, days: int, least: float, key: str = "vault_id", text: str = "content", event_time: str = "booked_at") -> DataFrame:
+    """Days from which on a key's usual daily inflow is another one: key, day, before_euro, after_euro, strength.
+
+    Compares the mean inflow of the ``days`` days before with that of as many from the day on,
+    days without entries counting 0. ``strength`` is their difference over its standard error,
+    with a tenth of a euro added for flows that never vary. A break has a strength of at least ``least``, the largest
+    within ``days`` on both sides, the earliest of equal ones. Only days with both spans inside the ledger's can break. A null key has none.
+
+    Entries are summed by day first, so a key has at most two rows for each day it was used.
+    """
+    gold, silver, euro = map(F.col, COINS)
+    counted = entries.select(key, utc_day(event_time).alias("day"), *coin_columns(text))
+    daily = counted.groupBy(key, "day").agg(F.sum(gold * 520 + silver * 52 + euro * 10).alias("tenths"))
+    daily = stage(daily.where(F.col("day").isNotNull()), "daily-inflow")
+    first, last = daily.agg(F.min("day"), F.max("day")).first()
+    # A flow that ends changes on the first day without entries.
+    after = daily.select(key, F.date_add("day", 1).alias("day"), F.lit(0).cast("bigint").alias("tenths"))
+    both = daily.union(after).where(F.col(key).isNotNull()).groupBy(key, "day").agg(F.sum("tenths").cast("double").alias("tenths"))
+    number = F.unix_date("day")
+    in_order = Window.partitionBy(key).orderBy(number)
+
+    def mean(value: Column, low: int, high: int) -> Column:
+        return F.coalesce(F.sum(value).over(in_order.rangeBetween(low, high)), F.lit(0.0)) / days
+
+    flow, square = F.col("tenths"), F.col("tenths") * F.col("tenths")
+    means = both.select(
+        key, "day", mean(flow, -days, -1).alias("_before"), mean(flow, 0, days - 1).alias("_after"),
+        (mean(square, -days, -1) + mean(square, 0, days - 1)).alias("_squares"),
+    )
+    spread = F.col("_squares") - F.col("_before") * F.col("_before") - F.col("_after") * F.col("_after")
+    strength = F.abs(F.col("_after") - F.col("_before")) / (F.sqrt(F.greatest(spread, F.lit(0.0)) / days) + 1)
+    inside = (F.col("day") >= F.date_add(F.lit(first), days)) & (F.col("day") <= F.date_add(F.lit(last), 1 - days))
+    scored = means.where(inside).withColumn("strength", F.round(strength, 6)).where(F.col("strength") >= least)
+    around, earlier = in_order.rangeBetween(-days, days), in_order.rangeBetween(-days, -1)
+    highest = (F.col("strength") == F.col("_most")) & (F.col("strength") > F.coalesce("_earlier", F.lit(0.0)))
+    found = scored.withColumns({"_most": F.max("strength").over(around), "_earlier": F.max("strength").over(earlier)}).where(highest)
+    return found.select(key, "day", (F.col("_before") / 10).alias("before_euro"), (F.col("_after") / 10).alias("after_euro"), "strength")

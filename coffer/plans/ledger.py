@@ -404,3 +404,13 @@ SELECT vault_id, min(booked_at) AS started_at, max(booked_at) AS ended_at, count
        CAST(sum(gold) AS BIGINT) AS gold, CAST(sum(silver) AS BIGINT) AS silver, CAST(sum(euro) AS BIGINT) AS euro
 FROM s GROUP BY vault_id, nth HAVING count(*) >= {BURST_ENTRIES}
 """
+
+
+BREAK_DAYS = 28
+BREAK_STRENGTH = 4.0
+
+
+def flow_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a vault's usual daily inflow changed for the next four weeks; every entry counts once."""
+    first = balances.first_per_entry(tables.entries(spark, tables_dir))
+    return balances.flow_breaks(first, BREAK_DAYS, BREAK_STRENGTH)

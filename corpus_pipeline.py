@@ -17,7 +17,7 @@ from coffer.operators.stage import stage, with_position
 from coffer.sources.tables import read_table
 
 # Executors that have run the earlier stages have less memory left for encoded words.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 150_000
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

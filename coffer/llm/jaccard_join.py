@@ -11,7 +11,7 @@ needs a whole long document. Which pairs are worth counting is found first:
    few n-grams already share one. Classes meet at those, and the places of the shared n-gram
    bound what the pair can still have in common.
 4. First each class is compared with one hub at each such n-gram: the class with the fewest
-   n-grams of its own, in a group of edited copies the one closest to what all were made from.
+   rarer n-grams, in a group of edited copies the one closest to what all were made from.
    This connects a large group without comparing all its pairs. Then all pairs that meet and
    are not connected yet are compared, so no link between groups is lost.
 """
@@ -23,7 +23,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coffer.llm.components import components
@@ -35,6 +35,8 @@ from coffer.operators.stage import stage
 FRAGMENT_BITS = 2
 # The part of the order in which unshared n-grams are looked for first, in sixteenths: more than two similar sets may differ by.
 _FIRST = 5
+# Keys are looked for in a map of two to this power bits before rows are moved to them.
+_MAP_BITS = 24
 
 
 def ngram_set(text: bytes, length: int) -> np.ndarray:
@@ -88,18 +90,32 @@ def _with_partners(classes: DataFrame, heads: DataFrame, percent: int) -> DataFr
     return classes.where("size > 0").join(alone, "set_key", "left").where(few)
 
 
+def _likely(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose 64-bit ``key`` is not the one of a row in ``wanted``.
+
+    One bit of a map stands for many keys, so the rows still need a join, but few are moved
+    for it. The map has at most 2^18 rows however many keys there are.
+    """
+
+    def place(column: str) -> tuple[Column, Column]:
+        bits = F.col(column).bitwiseAND(2**_MAP_BITS - 1)
+        return F.shiftright(bits, 6), F.expr(f"shiftleft(1L, cast(`{column}` & 63 as int))")
+
+    (word, bit), (key_word, key_bit) = place(wanted.columns[0]), place(key)
+    known = wanted.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    return rows.join(F.broadcast(known), (key_word == F.col("_word")) & (key_bit.bitwiseAND(F.col("_bits")) != 0)).select(*rows.columns)
+
+
 def _meeting_points(sets: DataFrame, percent: int) -> DataFrame:
-    """gram, set_key, size, rest, alone: the rarest n-grams of each set, as many as have to hold one that a similar set shares.
+    """gram, set_key, size, rest: the rarest n-grams of each set, as many as have to hold one that a similar set shares.
 
-    ``rest`` is how many n-grams of the set come from this one on, ``alone`` how many no other set has.
+    ``rest`` is how many n-grams of the set come from this one on.
     """
     single = sets.select("set_key", "size", F.explode("grams").alias("gram"))
     counts = single.groupBy("gram").agg(F.count(F.lit(1)).alias("owners"))
-    ordered = single.join(counts, "gram").groupBy("set_key", "size").agg(F.array_sort(F.collect_list(F.struct("owners", "gram"))).alias("ordered"))
-    first = F.slice("ordered", F.lit(1), (F.col("size") - _needed("size", percent) + 1).cast("int"))
-    alone = F.size(F.filter("ordered", lambda e: e["owners"] == 1))
-    placed = ordered.select("set_key", "size", alone.alias("alone"), F.posexplode(first).alias("place", "entry")).where("entry.owners > 1")
-    return placed.select("entry.gram", "set_key", "size", (F.col("size") - F.col("place")).alias("rest"), "alone")
+    place = F.row_number().over(Window.partitionBy("set_key").orderBy("owners", "gram"))
+    placed = single.join(counts, "gram").withColumn("rest", F.col("size") - place + 1)
+    return placed.where((F.col("rest") >= _needed("size", percent)) & (F.col("owners") > 1)).select("gram", "set_key", "size", "rest")
 
 
 def _enough(a: str, b: str, percent: int) -> Column:
@@ -110,14 +126,15 @@ def _enough(a: str, b: str, percent: int) -> Column:
 
 def _pairs(met: DataFrame) -> DataFrame:
     """The distinct pairs a, b of the rows x and y, with their sizes' total."""
-    a, b = F.least("x.set_key", "y.set_key"), F.greatest("x.set_key", "y.set_key")
-    return met.select(a.alias("a"), b.alias("b"), (F.col("x.size") + F.col("y.size")).alias("total")).distinct()
+    a, b = F.col("x.set_key"), F.col("y.set_key")
+    return stage(met.select(a.alias("a"), b.alias("b"), (F.col("x.size") + F.col("y.size")).alias("total")).distinct(), "set-pairs")
 
 
 def _similar(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     """The pairs a, b whose sets are similar: partial overlaps by fragment, summed."""
     left = segments.select(F.col("set_key").alias("a"), "fragment", F.col("grams").alias("left"))
     right = segments.select(F.col("set_key").alias("b"), "fragment", F.col("grams").alias("right"))
+    left, right = _likely(left, "a", pairs.select("a")), _likely(right, "b", pairs.select("b"))
     shared = pairs.join(left, "a").join(right, ["b", "fragment"]).select("a", "b", "total", F.size(F.array_intersect("left", "right")).alias("shared"))
     summed = shared.groupBy("a", "b", "total").agg(F.sum("shared").alias("shared"))
     return summed.where(F.col("shared") * (100 + percent) >= F.col("total") * percent).select("a", "b")
@@ -129,11 +146,10 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     fragments = F.transform(
         F.sequence(F.lit(0), F.lit(2**FRAGMENT_BITS - 1)), lambda i: F.struct(i.alias("fragment"), F.filter("grams", lambda g: _fragment(g) == i).alias("grams"))
     )
-    meeting = sets.join(points.select("set_key").distinct(), "set_key", "left_semi")
-    segments = stage(meeting.select("set_key", F.explode(fragments).alias("cut")).select("set_key", "cut.*").where(F.size("grams") > 0), "ngram-fragments")
+    segments = stage(_likely(sets, "set_key", points.select("set_key")).select("set_key", F.explode(fragments).alias("cut")).select("set_key", "cut.*").where(F.size("grams") > 0), "ngram-fragments")
 
     entry = F.struct("set_key", "size", "rest")
-    hubs = points.groupBy("gram").agg(F.min(F.struct("alone", F.xxhash64("set_key").alias("draw"), entry.alias("x")))["x"].alias("x"))
+    hubs = points.groupBy("gram").agg(F.min(F.struct((F.col("size") - F.col("rest")).alias("rarer"), F.xxhash64("set_key").alias("draw"), entry.alias("x")))["x"].alias("x"))
     with_hubs = points.select("gram", entry.alias("y")).join(hubs, "gram").where((F.col("x.set_key") != F.col("y.set_key")) & _enough("x", "y", percent))
     links = stage(_similar(_pairs(with_hubs), segments, percent), "hub-links")
 
@@ -167,7 +183,7 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, text: s
     classes = stage(heads.groupBy("set_key", "size").agg(F.min("doc_id").alias("first_id"), one.alias("one")), "ngram-classes")
     wanted = stage(_with_partners(classes, heads, percent).select(F.col("one.doc_id").alias("wanted_id"), F.col("one.text_key").alias("wanted_key")), "open-classes")
     # One document of each class that is left, read again for its whole set.
-    texts = base.join(wanted, F.col("text_key").eqNullSafe(F.col("wanted_key")) & F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
+    texts = _likely(base, "text_key", wanted.select("wanted_key")).join(wanted, F.col("text_key").eqNullSafe(F.col("wanted_key")) & F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
     sets = stage(_sets(texts, length, 16).select("set_key", "size", "grams").dropDuplicates(["set_key"]), "ngram-sets")
     names = components(linked_sets(sets, percent))
     named = classes.join(names, classes["set_key"] == names["node"], "left").select(

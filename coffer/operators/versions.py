@@ -46,7 +46,8 @@ def merge_corrections(entries: VersionedTable, balances: VersionedTable, changes
     kept = (~F.coalesce("withdrawn", F.lit(False))).cast("bigint")
     incoming = changes.select("entry_id", "version", "vault_id", kept.alias("entries"), *[(c * kept).alias(n) for c, n in zip(coin_columns("content"), COINS)])
     counted = F.struct(*_COUNTED)
-    rows = incoming.select("entry_id", "version", counted.alias("now"), F.lit(None).cast(incoming.select(counted.alias("x")).schema["x"].dataType).alias("before"), F.lit(batch).alias("batch"))
+    nothing = F.when(F.lit(False), counted)
+    rows = incoming.select("entry_id", "version", counted.alias("now"), nothing.alias("before"), F.lit(batch).alias("batch"))
 
     def newest(found: DataFrame) -> DataFrame:
         stored = F.col("batch") != F.lit(batch)

@@ -42,7 +42,9 @@ def alerter(alerts: str, arrivals: VersionedTable, days: int) -> Callable[[DataF
             seen = seen.union(known.select("vault_id", "at"))
         newest = seen.agg(F.max("at")).first()[0]
         following = F.lead("at").over(Window.partitionBy("vault_id").orderBy("at"))
-        gaps = seen.where("vault_id is not null").distinct().select("vault_id", F.col("at").alias("last_loaded_at"), (F.col("at") + limit).alias("alert_at"), following.alias("resumed_at"))
+        gaps = seen.where("vault_id is not null").distinct().select(
+            "vault_id", F.col("at").alias("last_loaded_at"), (F.col("at") + limit).alias("alert_at"), following.alias("resumed_at")
+        )
         silent = gaps.where((F.col("alert_at") < F.lit(newest)) & (F.col("resumed_at").isNull() | (F.col("resumed_at") > F.col("alert_at"))))
         if before is not None:
             silent = silent.where(F.col("resumed_at").isNotNull() | (F.col("alert_at") >= F.lit(before)))

@@ -143,9 +143,8 @@ def _similar(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
 def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     """Links a, b between the ``set_key`` of similar sets that connect exactly those which chains of similar sets connect."""
     points = stage(_meeting_points(sets, percent), "meeting-points")
-    fragments = F.transform(
-        F.sequence(F.lit(0), F.lit(2**FRAGMENT_BITS - 1)), lambda i: F.struct(i.alias("fragment"), F.filter("grams", lambda g: _fragment(g) == i).alias("grams"))
-    )
+    numbers = F.sequence(F.lit(0), F.lit(2**FRAGMENT_BITS - 1))
+    fragments = F.transform(numbers, lambda i: F.struct(i.alias("fragment"), F.filter("grams", lambda g: _fragment(g) == i).alias("grams")))
     segments = stage(_likely(sets, "set_key", points.select("set_key")).select("set_key", F.explode(fragments).alias("cut")).select("set_key", "cut.*").where(F.size("grams") > 0), "ngram-fragments")
 
     entry = F.struct("set_key", "size", "rest")
@@ -163,7 +162,8 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     apart = at.alias("l").join(at.withColumnRenamed("few", "many").alias("r"), (F.col("l.gram") == F.col("r.gram")) & fewer & _enough("few", "many", percent))
     apart = apart.select("l.gram", F.col("few.component").alias("component"), F.col("many.component").alias("other"))
     members = named.select(F.col("gram").alias("_gram"), F.col("x").alias("y"), F.col("component").alias("_other"))
-    met = apart.join(named, ["gram", "component"]).join(members, (F.col("gram") == F.col("_gram")) & (F.col("other") == F.col("_other")) & _enough("x", "y", percent))
+    pair = (F.col("gram") == F.col("_gram")) & (F.col("other") == F.col("_other")) & _enough("x", "y", percent)
+    met = apart.join(named, ["gram", "component"]).join(members, pair)
     return links.union(_similar(_pairs(met), segments, percent))
 
 
@@ -183,7 +183,9 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, text: s
     classes = stage(heads.groupBy("set_key", "size").agg(F.min("doc_id").alias("first_id"), one.alias("one")), "ngram-classes")
     wanted = stage(_with_partners(classes, heads, percent).select(F.col("one.doc_id").alias("wanted_id"), F.col("one.text_key").alias("wanted_key")), "open-classes")
     # One document of each class that is left, read again for its whole set.
-    texts = _likely(base, "text_key", wanted.select("wanted_key")).join(wanted, F.col("text_key").eqNullSafe(F.col("wanted_key")) & F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
+    # A semi join would be moved ahead of the bit map's filter, and with it all texts.
+    same = (F.col("text_key") == F.col("wanted_key")) & F.col("doc_id").eqNullSafe(F.col("wanted_id"))
+    texts = _likely(base, "text_key", wanted.select("wanted_key")).join(wanted, same)
     sets = stage(_sets(texts, length, 16).select("set_key", "size", "grams").dropDuplicates(["set_key"]), "ngram-sets")
     names = components(linked_sets(sets, percent))
     named = classes.join(names, classes["set_key"] == names["node"], "left").select(

@@ -3,7 +3,8 @@
 The file source records which files each micro-batch read in its checkpoint, so a
 restart resumes with the files not yet processed. Each batch validates its files'
 records and writes valid and bad rows partitioned by source file with dynamic
-partition overwrite, so a replayed batch rewrites the same files' rows.
+partition overwrite, so a replayed batch rewrites the same files' rows. A batch takes all
+files that have landed, up to a total size, so a backlog of many small files takes few batches.
 """
 
 from __future__ import annotations
@@ -30,15 +31,18 @@ def start_file_ingest(
     table: str,
     quarantine: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    bytes_per_batch: int = 4_000_000_000,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Ingest each ``kind`` file landing in ``watched`` into ``table`` and ``quarantine``."""
+    """Ingest each ``kind`` file landing in ``watched`` into ``table`` and ``quarantine``.
+
+    A batch holds whole files, at least one, and otherwise stays within ``bytes_per_batch``.
+    """
     files = delimited.file_lines(
         spark.readStream.format("text")
         .schema("value STRING")
         .option("lineSep", "\n")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .load(watched)
     )
     return (

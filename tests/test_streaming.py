@@ -103,6 +103,24 @@ def test_stream_file_ingest(spark, tmp_path):
     assert read_quarantine(spark, str(out / "q")).count() == 2
 
 
+def test_stream_file_ingest_takes_a_backlog_of_files_in_one_batch(spark, tmp_path):
+    watched = tmp_path / "w" / "ledger"
+    watched.mkdir(parents=True)
+    for n in range(5):
+        (watched / f"f{n}.csv").write_text(f"vaultId,content\n{n},gold\n")
+    out = tmp_path / "out"
+    stream = ingest.start_file_ingest(spark, str(watched), "ledger", str(out / "t"), str(out / "q"), str(out / "ck"))
+    stream.awaitTermination()
+    assert stream.lastProgress["batchId"] == 0
+    assert rows(read_ingested(spark, str(out / "t"), "ledger")) == [(n, "gold", f"ledger/f{n}.csv", 2) for n in range(5)]
+    # A limit that the first file passes: every file is a batch.
+    small = tmp_path / "small"
+    stream = ingest.start_file_ingest(spark, str(watched), "ledger", str(small / "t"), str(small / "q"), str(small / "ck"), bytes_per_batch=1)
+    stream.awaitTermination()
+    assert stream.lastProgress["batchId"] == 4
+    assert read_ingested(spark, str(small / "t"), "ledger").count() == 5
+
+
 def test_state_partitions_apply_to_the_query_only(spark, tmp_path):
     watched = tmp_path / "w"
     spark.createDataFrame(_batches()[0], SCHEMA).coalesce(1).write.parquet(str(watched))

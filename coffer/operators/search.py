@@ -26,17 +26,28 @@ def write_index(notes: DataFrame, path: str, key: str = "entry_id", text: str =
     word the keys of its texts, how often it occurs and how long the text is, in buckets of
     words and ordered within, so a search reads only the row groups of its words.
     """
-    found = notes.withColumn("_words", words_of(text)).where(F.size("_words") > 0)
-    found.select(*notes.columns, F.size("_words").cast("bigint").alias("n_words")).repartitionByRange(key).sortWithinPartitions(key).write.mode(
-        "overwrite"
-    ).parquet(f"{path}/notes")
-    single = found.select(key, F.size("_words").alias("n_words"), F.explode("_words").alias("word"))
-    # A text's words are counted where it lies: its rows are in one task already.
-    counted = single.groupBy(key, "word").agg(F.count(F.lit(1)).alias("occurs"), F.first("n_words").alias("n_words"))
-    # The key spreads a frequent word over several files of its bucket.
-    spread = F.pmod(F.xxhash64(key), F.lit(8))
-    filed = counted.withColumn("bucket", _bucket(F.col("word"))).repartition("bucket", spread).sortWithinPartitions("bucket", "word", key)
-    filed.write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/words")
+    found = notes.withColumn("n_words", F.size(words_of(text)).cast("bigint")).where("n_words > 0")
+    found.repartitionByRange(key).sortWithinPartitions(key).write.mode("overwrite").parquet(f"{path}/notes")
+    # A bucket goes to several tasks by key, and what is still too much for one, as with frequent words, is split again.
+    columns = {"bucket": _bucket(F.col("word")), "_spread": F.pmod(F.xxhash64(key), F.lit(8))}
+    filed = _postings(notes.sparkSession.read.parquet(f"{path}/notes"), key, text).withColumns(columns).hint("rebalance", "bucket", "_spread")
+    filed.sortWithinPartitions("bucket", "word", key).drop("_spread").write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/words")
+
+
+def _postings(notes: DataFrame, key: str, text: str) -> DataFrame:
+    """Each text's different words: key, word, occurs, n_words.
+
+    A text's words are sorted and its runs of equal ones measured, so a task holds the words
+    of one text at a time. Every text has a word; ``explode_outer`` only keeps Spark from
+    testing that again, for which it would sort each text once more per word.
+    """
+    words, starts = F.col("_words"), F.col("_starts")
+    first = F.filter(F.sequence(F.lit(0), F.col("n_words") - 1), lambda i: ~F.get(words, i).eqNullSafe(F.get(words, i - 1)))
+    runs = F.transform(
+        starts, lambda i, nth: F.struct(F.get(words, i).alias("word"), (F.coalesce(F.get(starts, nth + 1), F.col("n_words")) - i).cast("bigint").alias("occurs"))
+    )
+    sorted_words = notes.select(key, F.col("n_words").cast("int").alias("n_words"), F.sort_array(words_of(text)).alias("_words"))
+    return sorted_words.withColumn("_starts", first).select(key, "n_words", F.explode_outer(runs).alias("_run")).select(key, "_run.word", "_run.occurs", "n_words")
 
 
 def search(spark: SparkSession, path: str, query: str, k: int, key: str = "entry_id") -> DataFrame:

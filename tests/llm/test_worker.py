@@ -16,7 +16,9 @@ def test_an_operator_frees_what_another_one_kept():
     assert not toxicity._word_hashes
 
 
-def test_word_stores_are_empty_after_the_next_operator(spark):
+def test_word_stores_are_empty_after_the_next_operator(spark, monkeypatch):
+    # Workers are shared only under equal environments, so all three jobs run in one worker of their own.
+    monkeypatch.setitem(spark.sparkContext.environment, "WORKER_OF", "test_word_stores")
     docs = spark.createDataFrame([(1, "some words"), (2, "more words")], "doc_id bigint, text string").coalesce(1)
     model = toxicity.Model(*(x[:0] for x in bpe.np.ones((2, 1), int)))
     toxicity.with_score(docs, model).collect()

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,20 +35,24 @@ IDS_PER_RANGE = 1_000_000
 def deduper(path: str, ids_per_range: int = IDS_PER_RANGE) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         id_range = F.floor(F.col("entry_id") / ids_per_range)
-        firsts = first_per_entry(batch, ARRIVAL_ORDER)
-        ranges = [r[0] for r in batch.select(id_range).distinct().collect()]
-        kept = stored(batch.sparkSession, path, KEPT_SCHEMA).where((F.col("batch_id") < F.lit(batch_id)) & F.col("id_range").isin(ranges))
-        seen = kept.select("entry_id").join(firsts.select("entry_id"), "entry_id", "left_semi")
-        fresh = firsts.join(seen, "entry_id", "left_anti")
-        (
-            fresh.select("entry_id", "vault_id", "content", "booked_at", "loaded_at")
-            .withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "id_range": id_range})
-            .sortWithinPartitions("id_range", "entry_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id", "id_range")
-            .parquet(path)
-        )
+        # Used three times below, and each use would read all arrived files anew. On disk it takes no memory from the tasks.
+        batch = batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            ranges = [r[0] for r in batch.select(id_range).distinct().collect()]
+            kept = stored(batch.sparkSession, path, KEPT_SCHEMA).where((F.col("batch_id") < F.lit(batch_id)) & F.col("id_range").isin(ranges))
+            seen = kept.select("entry_id").join(batch.select("entry_id"), "entry_id", "left_semi")
+            fresh = first_per_entry(batch, ARRIVAL_ORDER).join(seen, "entry_id", "left_anti")
+            (
+                fresh.select("entry_id", "vault_id", "content", "booked_at", "loaded_at")
+                .withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "id_range": id_range})
+                .sortWithinPartitions("id_range", "entry_id")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id", "id_range")
+                .parquet(path)
+            )
+        finally:
+            batch.unpersist()
 
     return write
 

@@ -151,3 +151,21 @@ def test_stream_dedup_reads_only_the_ranges_of_a_batch(spark, tmp_path):
         write(batch(5, 6, 250, 310), 1)
     kept = spark.read.schema(dedup.KEPT_SCHEMA).parquet(str(path)).where("id_range != 1")
     assert rows(kept.select("entry_id", "batch_id")) == sorted([(5, 0), (250, 0), (251, 0), (6, 1), (310, 1)], key=repr)
+
+
+def test_stream_dedup_reads_a_batch_once(spark, tmp_path):
+    schema = "entry_id BIGINT, vault_id BIGINT, content STRING, booked_at TIMESTAMP, loaded_at TIMESTAMP"
+    context, path, t = spark.sparkContext, str(tmp_path / "kept"), dt.datetime(2026, 1, 1)
+    held, read = context._jsc.getPersistentRDDs().size(), context.accumulator(0)
+
+    def arriving(row):
+        read.add(1)
+        return row
+
+    write = dedup.deduper(path)
+    batches = [[(1, 2, "euro", t, t), (1, None, "gold", t, t), (1, None, "gold", t, t), (2, None, None, None, t)], [(2, 7, "gold", t, t), (3, 1, "", t, t)], []]
+    for n, batch in enumerate(batches):
+        write(spark.createDataFrame(context.parallelize(batch, 2).map(arriving), schema), n)
+    assert read.value == 6
+    assert rows(dedup.kept_rows(spark, path)) == [(1, None, "gold", t, t), (2, None, None, None, t), (3, 1, "", t, t)]
+    assert context._jsc.getPersistentRDDs().size() == held

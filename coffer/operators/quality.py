double_bookings: find repeats with one shuffle of the notes

Symptom: the search moved nine times as many bytes as the ledger holds.
Evidence: over 93 MB of entries Spark wrote 843 MB of shuffle data and read 1040 MB. The notes were shuffled once to find the last booking of each 24-hour slot and again, with a copy of nearly every one, to compare them, and the search's input was computed for each.
Fix: slots are four times as long as the hours searched, and a booking is copied to the next slot only if a repeat can lie there. This needs no grouping beforehand. Coins are counted for the bookings found, not moved along with all.
Effect: at 1 GB of input CPU 660 -> 437 s, shuffle 8.55 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.87 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 3667 -> 1811 s, shuffle 51.65 -> 27.96 GB, spill 0.00 -> 0.00 GB, read 11.27 -> 11.27 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 403 -> 235 MB; with hot keys, at 1 GB of input CPU 835 -> 460 s, shuffle 8.51 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.87 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coffer.functions.text import COINS, coin_columns, plain_form
 
 _MICROS_PER_HOUR = 3_600_000_000
 
+# Length of a slot of double_bookings, in times its ``hours``: one booking in so many moves twice.
+_SLOT_WIDTHS = 4
+
 
 def unmatched(balances: DataFrame, master: DataFrame, key: str = "vault_id") -> DataFrame:
     """Balances whose key equals no master key; the null key matches nothing and is kept."""
@@ -142,18 +145,19 @@ def double_bookings(bookings: DataFrame, hours: int, order: Sequence[str] = ("bo
     Adds ``earlier_entry_id``, the last such booking before it in ``order``, which starts with
     the booking time. Rows without a vault repeat nothing; texts compare exactly.
 
-    A vault's equal notes are cut into slots of ``hours``, so a note that a busy vault repeats
-    for years spreads over many tasks. Each slot also gets the last booking of the slot before.
+    A vault's equal notes are cut into slots by time, so a note that a busy vault repeats for
+    years spreads over many tasks. Slots are a few times ``hours`` long: a booking also goes to
+    the next slot if one within ``hours`` can lie there, which holds for few of them.
     """
-    coins = coin_columns(text)
-    counted = bookings.where(F.col(key).isNotNull()).select("*", *coins).where(" + ".join(COINS) + " > 0")
     width = hours * _MICROS_PER_HOUR
-    slotted = counted.withColumn("_slot", F.floor(F.unix_micros(order[0]) / width))
-    place = list(dict.fromkeys([*order, "entry_id"]))
-    last = slotted.groupBy(key, text, "_slot").agg(F.max(F.struct(*place)).alias("_last"))
-    carried = last.select(key, text, (F.col("_slot") + 1).alias("_slot"), *[F.col(f"_last.{c}").alias(c) for c in place])
-    both = slotted.withColumn("_own", F.lit(True)).unionByName(carried, allowMissingColumns=True)
+    at = F.unix_micros(order[0])
+
+    def slot(time: Column) -> Column:
+        return F.floor(time / (width * _SLOT_WIDTHS))
+
+    coined = bookings.where(F.col(key).isNotNull() & F.col(text).rlike("|".join(COINS)))
+    slotted = coined.select("*", F.explode(F.sequence(slot(at), slot(at + width))).alias("_slot"))
     before = F.lag(F.struct(order[0], "entry_id")).over(Window.partitionBy(key, text, "_slot").orderBy(*order))
-    found = both.withColumn("_before", before).where("_own")
-    near = F.unix_micros(order[0]) - F.unix_micros(F.col(f"_before.{order[0]}")) <= width
-    return found.where(near).select(*bookings.columns, F.col("_before.entry_id").alias("earlier_entry_id"), *COINS)
+    found = slotted.withColumn("_before", before).where(F.col("_slot") == slot(at))
+    near = at - F.unix_micros(F.col(f"_before.{order[0]}")) <= width
+    return found.where(near).select(*bookings.columns, F.col("_before.entry_id").alias("earlier_entry_id"), *coin_columns(text))

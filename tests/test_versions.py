@@ -73,3 +73,24 @@ def test_double_bookings_match_a_plain_search(spark):
             wanted.append((i, vault, earlier[-1]))
     found = quality.double_bookings(spark.createDataFrame(bookings, "entry_id bigint, vault_id bigint, content string, booked_at timestamp"), 24)
     assert rows(found.select("entry_id", "vault_id", "earlier_entry_id")) == sorted(wanted, key=repr)
+
+
+def test_double_bookings_of_odd_rows(spark):
+    # 1970-01-05 is where bookings are cut apart for 24 hours: pairs on both sides of it are found all the same.
+    cut, hour = dt.datetime(1970, 1, 5, tzinfo=dt.timezone.utc), dt.timedelta(hours=1)
+    bookings = [
+        (1, 1, "gold", cut - hour), (2, 1, "gold", cut + 23 * hour), (3, 1, "gold", cut + 47 * hour + dt.timedelta(microseconds=1)),
+        (4, 2, "euro", cut - 24 * hour), (5, 2, "euro", cut), (5, 2, "euro", cut),
+        (6, None, "gold", cut), (7, None, "gold", cut), (8, 1, None, cut), (9, 1, None, cut), (10, 1, "gold", None), (11, 1, "gold", None),
+    ]
+    schema = "entry_id bigint, vault_id bigint, content string, booked_at timestamp"
+    found = quality.double_bookings(spark.createDataFrame(bookings, schema), 24)
+    assert found.columns == ["entry_id", "vault_id", "content", "booked_at", "earlier_entry_id", "gold", "silver", "euro"]
+    assert rows(found.drop("content", "booked_at")) == [(2, 1, 1, 1, 0, 0), (5, 2, 4, 0, 0, 1), (5, 2, 5, 0, 0, 1)]
+    assert quality.double_bookings(spark.createDataFrame([], schema), 24).count() == 0
+
+
+def test_double_bookings_move_their_rows_once(spark):
+    bookings = spark.createDataFrame([], "entry_id bigint, vault_id bigint, content string, booked_at timestamp").repartition(3)
+    plan = quality.double_bookings(bookings, 24)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

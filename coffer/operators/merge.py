@@ -82,21 +82,25 @@ class VersionedTable:
         if grown:
             paths = [None] * count
         bucket = F.pmod(F.xxhash64(key), F.lit(len(paths))).cast("int")
-        incoming = stage(combine(rows).withColumn(_BUCKET, bucket), "merge")
-        touched = [r[0] for r in incoming.select(_BUCKET).distinct().collect()]
-        earlier = stored_rows if grown else read_buckets(spark, [paths[b] for b in touched])
+        incoming, earlier = combine(rows).withColumn(_BUCKET, bucket), stored_rows
+        whole = grown or stored_rows is None
+        if not whole:
+            # Stored, since it is read twice: for the buckets it touches and for its rows.
+            incoming = stage(incoming, "merge")
+            touched = [r[0] for r in incoming.select(_BUCKET).distinct().collect()]
+            earlier = read_buckets(spark, [paths[b] for b in touched])
         merged = incoming
         if earlier is not None:
             merged = combine(incoming.drop(_BUCKET).unionByName(earlier)).withColumn(_BUCKET, bucket)
         path = self._new_path(head)
         merged.repartition(_BUCKET).write.mode("errorifexists").partitionBy(_BUCKET).parquet(path)
-        if grown:
-            touched = [r[0] for r in spark.read.parquet(path).select(_BUCKET).distinct().collect()]
+        if whole:
+            touched = _written_buckets(spark, path)
         for b in touched:
             paths[b] = f"{path}/{_BUCKET}={b}"
         if not any(paths):
             # A first batch without rows: an empty table with its columns.
-            incoming.drop(_BUCKET).write.parquet(f"{path}/empty")
+            spark.createDataFrame([], incoming.drop(_BUCKET).schema).write.parquet(f"{path}/empty")
             paths[0] = f"{path}/empty"
         self._log_commit(spark, batch, head, paths)
         return True
@@ -109,6 +113,12 @@ class VersionedTable:
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
 
 
+def _written_buckets(spark: SparkSession, path: str) -> set[int]:
+    """The buckets that a merge has written under ``path``, by the names of their folders."""
+    files = spark.read.schema(f"{_BUCKET} INT").parquet(path).inputFiles()
+    return {int(f.rsplit("/", 2)[1].removeprefix(f"{_BUCKET}=")) for f in files}
+
+
 def read_buckets(spark: SparkSession, paths: Sequence[str | None] | None) -> DataFrame | None:
     """The rows of the buckets that exist, or None if none does."""
     found = [p for p in paths or [] if p]

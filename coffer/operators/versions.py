@@ -58,8 +58,11 @@ def merge_corrections(entries: VersionedTable, balances: VersionedTable, changes
 
     entries.merge(rows, batch, "entry_id", newest)
     changed = entries.current(changes.sparkSession).where(F.col("batch") == F.lit(batch))
-    gone = changed.where("before is not null").select("before.vault_id", *[(-F.col(f"before.{m}")).alias(m) for m in _MEASURES])
-    merge_sums(balances, changed.select("now.*").union(gone), batch, "vault_id", _MEASURES)
+    # In one pass, what is counted now is added and what it replaced is taken off.
+    signed = changed.withColumn("sign", F.explode(F.array(F.lit(1), F.lit(-1))))
+    moved = signed.withColumn("moved", F.when(F.col("sign") == 1, F.col("now")).otherwise(F.col("before"))).where("moved is not null")
+    moves = moved.select("moved.vault_id", *[(F.col(f"moved.{m}") * F.col("sign")).alias(m) for m in _MEASURES])
+    merge_sums(balances, moves, batch, "vault_id", _MEASURES)
 
 
 def corrected(balances: DataFrame) -> DataFrame:

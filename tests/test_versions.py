@@ -94,3 +94,14 @@ def test_double_bookings_move_their_rows_once(spark):
     bookings = spark.createDataFrame([], "entry_id bigint, vault_id bigint, content string, booked_at timestamp").repartition(3)
     plan = quality.double_bookings(bookings, 24)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_corrections_read_the_stored_entries_once(spark, tmp_path, monkeypatch):
+    entries, stored = VersionedTable(str(tmp_path / "entries"), 2), VersionedTable(str(tmp_path / "balances"), 2)
+    moves = []
+    monkeypatch.setattr(versions, "merge_sums", lambda table, rows, *_: moves.append(rows))
+    for i, change in enumerate([(1, 1, False, None, "gold"), (1, 2, False, 7, "gold euro")]):
+        versions.merge_corrections(entries, stored, spark.createDataFrame([change], CHANGES), f"{i}")
+    assert rows(moves[0]) == [(None, 1, 1, 0, 0)]
+    assert rows(moves[1]) == [(7, 1, 1, 0, 1), (None, -1, -1, 0, 0)]
+    assert moves[1]._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1

@@ -91,7 +91,9 @@ class VersionedTable:
             earlier = read_buckets(spark, [paths[b] for b in touched])
         merged = incoming
         if earlier is not None:
-            merged = combine(incoming.drop(_BUCKET).unionByName(earlier)).withColumn(_BUCKET, bucket)
+            # At most two rows share a key, so rows are dealt out by it first and combined once, not before and after a shuffle.
+            both = incoming.drop(_BUCKET).unionByName(earlier).repartition(key)
+            merged = combine(both).withColumn(_BUCKET, bucket)
         path = self._new_path(head)
         merged.repartition(_BUCKET).write.mode("errorifexists").partitionBy(_BUCKET).parquet(path)
         if whole:
